@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from semlake.operators import catalog
-from semlake.sources import definitions
+from pyspark.sql import functions as F
+
+from semlake.operators import catalog, diagnostics, estate, refresh, semantic, storage
+from semlake.operators import reports as reports_op
+from semlake.sources import definitions, pages
 from semlake.sources.tables import read_table
 
 
@@ -102,3 +105,316 @@ def list_annotations(spark, tables_dir):
 
 def format_expressions(spark, tables_dir):
     return catalog.format_expressions(_models(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- report shredding
+
+def report_summary(spark, tables_dir):
+    """Per report: page, custom visual, theme, image and report-filter counts."""
+    return reports_op.report_summary(_reports(spark, tables_dir))
+
+
+def report_pages(spark, tables_dir):
+    return reports_op.report_pages(_reports(spark, tables_dir))
+
+
+def report_visuals(spark, tables_dir):
+    return reports_op.report_visuals(_reports(spark, tables_dir))
+
+
+def report_filters(spark, tables_dir):
+    return reports_op.report_filters(_reports(spark, tables_dir))
+
+
+def page_filters(spark, tables_dir):
+    return reports_op.page_filters(_reports(spark, tables_dir))
+
+
+def visual_filters(spark, tables_dir):
+    return reports_op.visual_filters(_reports(spark, tables_dir))
+
+
+def visual_objects(spark, tables_dir):
+    return reports_op.visual_objects(_reports(spark, tables_dir))
+
+
+def visual_interactions(spark, tables_dir):
+    return reports_op.visual_interactions(_reports(spark, tables_dir))
+
+
+def report_bookmarks(spark, tables_dir):
+    return reports_op.report_bookmarks(_reports(spark, tables_dir))
+
+
+def custom_visuals(spark, tables_dir):
+    return reports_op.custom_visuals(_reports(spark, tables_dir))
+
+
+def report_themes(spark, tables_dir):
+    return reports_op.report_themes(_reports(spark, tables_dir))
+
+
+def report_images(spark, tables_dir):
+    return reports_op.report_images(_reports(spark, tables_dir))
+
+
+def visual_type_usage(spark, tables_dir):
+    """How often each visual type is used across all reports."""
+    return reports_op.visual_type_usage(reports_op.report_visuals(_reports(spark, tables_dir)))
+
+
+def report_field_lineage(spark, tables_dir):
+    """Fields used by report visuals, checked against each report's bound model."""
+    fields = reports_op.visual_objects(_reports(spark, tables_dir))
+    items = read_table(spark, tables_dir, "catalog_items")
+    return reports_op.report_field_lineage(fields, items, _models(spark, tables_dir))
+
+
+def unused_model_objects(spark, tables_dir):
+    """Model columns and measures that no bound report uses in a visual or filter."""
+    reports = _reports(spark, tables_dir)
+    key = ["report_id", "table_name", "object_name", "object_type"]
+    uses = (reports_op.visual_objects(reports).select(*key)
+            .unionByName(reports_op.report_filters(reports).select(*key))
+            .unionByName(reports_op.page_filters(reports).select(*key))
+            .unionByName(reports_op.visual_filters(reports).select(*key)))
+    items = read_table(spark, tables_dir, "catalog_items")
+    return reports_op.unused_model_objects(_models(spark, tables_dir), uses, items)
+
+
+# ---------------------------------------------------------------- storage diagnostics
+
+def _column_sizes(spark, tables_dir):
+    return storage.column_sizes(read_table(spark, tables_dir, "storage_columns"),
+                                read_table(spark, tables_dir, "storage_segments"),
+                                read_table(spark, tables_dir, "column_dictionaries"))
+
+
+def column_sizes(spark, tables_dir):
+    """Per model column: hierarchy, dictionary, data and total size with residency and temperature."""
+    return _column_sizes(spark, tables_dir).select(
+        "model_id", "column_id", "table_name", "column_name", "hierarchy_size", "dictionary_size",
+        "data_size", "first_segment_size", "total_size", "is_resident", "temperature", "last_accessed")
+
+
+def model_memory(spark, tables_dir):
+    """Per model: column count, total storage and the part held in memory."""
+    return storage.model_memory(_column_sizes(spark, tables_dir))
+
+
+def largest_models(spark, tables_dir):
+    """The twenty models with the largest total column storage."""
+    return storage.largest_models(storage.model_memory(_column_sizes(spark, tables_dir)), 20)
+
+
+def list_columns_extended(spark, tables_dir):
+    """Model columns from the definitions with their storage figures."""
+    listed = catalog.list_columns(_models(spark, tables_dir))
+    return storage.columns_extended(listed, _column_sizes(spark, tables_dir))
+
+
+def hot_columns(spark, tables_dir):
+    """Data columns of each model ranked by temperature, hottest first."""
+    return storage.hot_columns(read_table(spark, tables_dir, "column_dictionaries"))
+
+
+def system_view_query(spark, tables_dir):
+    """Non-row-number data columns with dictionary facts, hottest first."""
+    return storage.system_view_query(read_table(spark, tables_dir, "column_dictionaries"))
+
+
+def resident_columns(spark, tables_dir):
+    """Columns in memory now (the snapshot re-warmed after a refresh)."""
+    return storage.resident_columns(read_table(spark, tables_dir, "column_dictionaries"))
+
+
+def model_memory_by_capacity(spark, tables_dir):
+    """Total and in-memory model storage summed by capacity."""
+    memory = storage.model_memory(_column_sizes(spark, tables_dir))
+    return storage.model_memory_by_capacity(memory, read_table(spark, tables_dir, "catalog_items"),
+                                            read_table(spark, tables_dir, "workspaces"),
+                                            read_table(spark, tables_dir, "capacities"))
+
+
+# ---------------------------------------------------------------- model diagnostics
+
+def lake_mode_models(spark, tables_dir):
+    return diagnostics.lake_mode_models(_models(spark, tables_dir))
+
+
+def model_sql_endpoint(spark, tables_dir):
+    return diagnostics.model_sql_endpoint(_models(spark, tables_dir))
+
+
+def lake_source_tables(spark, tables_dir):
+    return diagnostics.lake_source_tables(_models(spark, tables_dir))
+
+
+def fallback_reasons(spark, tables_dir):
+    return diagnostics.fallback_reasons(read_table(spark, tables_dir, "fallback_status"))
+
+
+def tables_to_frame(spark, tables_dir):
+    """Per model, the tables whose latest fallback capture says they need framing."""
+    return diagnostics.tables_to_frame(read_table(spark, tables_dir, "fallback_status"))
+
+
+def list_synonyms(spark, tables_dir):
+    return diagnostics.list_synonyms(_models(spark, tables_dir))
+
+
+def warm_perspective_columns(spark, tables_dir):
+    return diagnostics.warm_perspective_columns(_models(spark, tables_dir))
+
+
+def relationship_reachability(spark, tables_dir):
+    return diagnostics.relationship_reachability(_models(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- estate
+
+def list_items(spark, tables_dir):
+    """All reports of the estate with their workspace and bound model."""
+    return estate.list_items(read_table(spark, tables_dir, "catalog_items"), "Report")
+
+
+def list_workspaces(spark, tables_dir, names=None):
+    return estate.list_workspaces(read_table(spark, tables_dir, "workspaces"), names)
+
+
+def resolve_ids(spark, tables_dir):
+    """Model names in change requests resolved to model item ids in their workspace."""
+    return estate.resolve_model_ids(read_table(spark, tables_dir, "change_requests"),
+                                    read_table(spark, tables_dir, "catalog_items"))
+
+
+def workspace_capacities(spark, tables_dir):
+    return estate.workspace_capacities(read_table(spark, tables_dir, "workspaces"),
+                                       read_table(spark, tables_dir, "capacities"))
+
+
+def html_table_rows(spark, tables_dir):
+    return pages.html_table_rows(read_table(spark, tables_dir, "limit_pages"))
+
+
+def sku_guardrails(spark, tables_dir):
+    return estate.sku_guardrails(read_table(spark, tables_dir, "limit_pages"))
+
+
+def workspace_guardrails(spark, tables_dir):
+    return estate.workspace_guardrails(read_table(spark, tables_dir, "workspaces"),
+                                       read_table(spark, tables_dir, "capacities"),
+                                       read_table(spark, tables_dir, "limit_pages"))
+
+
+def lakehouse_details(spark, tables_dir):
+    return estate.lakehouse_details(read_table(spark, tables_dir, "service_responses"),
+                                    read_table(spark, tables_dir, "workspaces"))
+
+
+def storage_accounts(spark, tables_dir):
+    return estate.storage_accounts(read_table(spark, tables_dir, "service_responses"))
+
+
+def table_inventory(spark, tables_dir):
+    return estate.table_inventory(read_table(spark, tables_dir, "service_responses"))
+
+
+def estate_item_counts(spark, tables_dir):
+    return estate.estate_item_counts(read_table(spark, tables_dir, "catalog_items"),
+                                     read_table(spark, tables_dir, "workspaces"))
+
+
+# ---------------------------------------------------------------- refresh history
+
+def refresh_request_status(spark, tables_dir):
+    """Current status of every refresh request from its status events."""
+    return refresh.request_status(read_table(spark, tables_dir, "refresh_log"))
+
+
+def refresh_failure_summary(spark, tables_dir):
+    return refresh.failure_summary(refresh.request_status(read_table(spark, tables_dir, "refresh_log")))
+
+
+def refresh_duration_percentiles(spark, tables_dir):
+    return refresh.duration_percentiles(refresh.request_status(read_table(spark, tables_dir, "refresh_log")))
+
+
+# ---------------------------------------------------------------- semantic queries on the star schema
+
+STAR_TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem"]
+
+
+def star_model(spark, tables_dir) -> semantic.SemanticModel:
+    """The order star schema as a semantic model with a ``revenue`` measure.
+
+    revenue = sum of price x (1 - discount), price and discount rounded half
+    up to 2 decimals first and multiplied exactly as decimals.
+    """
+    tables = {t: read_table(spark, tables_dir, t) for t in ("lineitem", "orders", "customer", "nation", "region")}
+    rels = [semantic.Relationship("lineitem", "l_orderkey", "orders", "o_orderkey"),
+            semantic.Relationship("orders", "o_custkey", "customer", "c_custkey"),
+            semantic.Relationship("customer", "c_nationkey", "nation", "n_nationkey"),
+            semantic.Relationship("nation", "n_regionkey", "region", "r_regionkey")]
+
+    def revenue():
+        price = F.col("l_extendedprice").cast("decimal(18,2)")
+        discount = F.col("l_discount").cast("decimal(18,2)")
+        return price * (F.lit(1).cast("decimal(18,2)") - discount)
+
+    return semantic.SemanticModel(tables, rels, {"revenue": semantic.Measure("lineitem", revenue, "sum")})
+
+
+def evaluate_measure(spark, tables_dir):
+    """Revenue by region name and order year along the star schema."""
+    model = star_model(spark, tables_dir)
+    model.tables["orders"] = model.tables["orders"].select(
+        "o_orderkey", "o_custkey", F.year("o_orderdate").cast("int").alias("order_year"))
+    out = semantic.evaluate_measure(model, "revenue", ["region[r_name]", "orders[order_year]"],
+                                    names=["region_name", "order_year"])
+    return out.select("region_name", "order_year", F.col("revenue").cast("decimal(38,4)").alias("revenue"))
+
+
+def summarize_total(spark, tables_dir):
+    """Grand total of revenue under the column name total_revenue."""
+    out = semantic.summarize_total(star_model(spark, tables_dir), "revenue", "total_revenue")
+    return out.select(F.col("total_revenue").cast("decimal(38,4)").alias("total_revenue"))
+
+
+def summarize_columns(spark, tables_dir):
+    return semantic.summarize_columns(read_table(spark, tables_dir, "orders"),
+                                      ["o_orderstatus", "o_orderpriority"], ["order_status", "order_priority"])
+
+
+def top_n(spark, tables_dir):
+    """The ten orders with the highest total price."""
+    order = [F.col("o_totalprice").desc_nulls_last(), F.col("o_orderkey").asc()]
+    return semantic.top_n(read_table(spark, tables_dir, "orders"), 10, order,
+                          ["o_orderkey", "o_custkey", "o_totalprice", "o_orderdate"])
+
+
+def select_columns(spark, tables_dir):
+    return semantic.select_columns(read_table(spark, tables_dir, "customer"),
+                                   {"c_custkey": "customer_key", "c_name": "customer_name",
+                                    "c_mktsegment": "segment"})
+
+
+def filter_rows(spark, tables_dir):
+    """Finished, urgent orders: conjoined equality filters over a projection."""
+    projected = read_table(spark, tables_dir, "orders").select(
+        "o_orderkey", "o_custkey", "o_totalprice", "o_orderdate", "o_orderstatus", "o_orderpriority")
+    return semantic.filter_rows(projected, {"o_orderstatus": "F", "o_orderpriority": "1-URGENT"}).select(
+        "o_orderkey", "o_custkey", "o_totalprice", "o_orderdate")
+
+
+def read_table_preview(spark, tables_dir):
+    """Repeatable preview of the orders table: its first 100 rows by key."""
+    return semantic.read_preview(read_table(spark, tables_dir, "orders"), ["o_orderkey"], 100)
+
+
+def column_statistics(spark, tables_dir):
+    return semantic.column_statistics({t: read_table(spark, tables_dir, t) for t in STAR_TABLES})
+
+
+def column_statistics_approx(spark, tables_dir):
+    return semantic.column_statistics_approx({t: read_table(spark, tables_dir, t) for t in STAR_TABLES})
