@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from semlake.operators import catalog, diagnostics, estate, refresh, semantic, storage
 from semlake.operators import reports as reports_op
+from semlake.plans import changes, maintenance
+from semlake.session import run_dir
 from semlake.sources import definitions, pages
 from semlake.sources.tables import read_table
 
@@ -197,9 +199,17 @@ def column_sizes(spark, tables_dir):
         "data_size", "first_segment_size", "total_size", "is_resident", "temperature", "last_accessed")
 
 
-def model_memory(spark, tables_dir):
-    """Per model: column count, total storage and the part held in memory."""
-    return storage.model_memory(_column_sizes(spark, tables_dir))
+def audit_model_memory(spark, tables_dir, out_dir=None):
+    """Per model: column count, total storage and the part held in memory.
+
+    Writes the per-column size table first, then the per-model table computed
+    from it, both under a fresh run folder; returns the per-model table.
+    """
+    folder = run_dir(spark, "audit_model_memory", out_dir)
+    _column_sizes(spark, tables_dir).write.mode("errorifexists").parquet(f"{folder}/column_sizes")
+    storage.model_memory(spark.read.parquet(f"{folder}/column_sizes")) \
+        .write.mode("errorifexists").parquet(f"{folder}/model_memory")
+    return spark.read.parquet(f"{folder}/model_memory")
 
 
 def largest_models(spark, tables_dir):
@@ -418,3 +428,68 @@ def column_statistics(spark, tables_dir):
 
 def column_statistics_approx(spark, tables_dir):
     return semantic.column_statistics_approx({t: read_table(spark, tables_dir, t) for t in STAR_TABLES})
+
+
+# ---------------------------------------------------------------- change requests (write tables)
+
+def apply_measure_changes(spark, tables_dir, out_dir=None):
+    """Apply add/update measure requests in order; writes changed definitions and rejects.
+
+    Outputs under a fresh run folder: ``changed_definitions`` (re-encoded
+    model definitions with the accepted edits) and ``rejected_requests``.
+    Returns one outcome row per request.
+    """
+    defs = read_table(spark, tables_dir, "item_definitions")
+    models = changes.decodable_models(defs).persist()
+    outcomes = changes.measure_change_outcomes(read_table(spark, tables_dir, "change_requests"), models).persist()
+    folder = run_dir(spark, "apply_measure_changes", out_dir)
+    changes.changed_model_definitions(models, defs, changes.measure_edits(outcomes)) \
+        .write.mode("errorifexists").parquet(f"{folder}/changed_definitions")
+    outcomes.filter(~F.col("outcome").isin("added", "updated")) \
+        .write.mode("errorifexists").parquet(f"{folder}/rejected_requests")
+    return outcomes.select("request_id", "action", "model_id", "outcome")
+
+
+def deploy_model_definitions(spark, tables_dir, out_dir=None):
+    """Build and write create-or-replace envelopes for requested blank models."""
+    envelopes = changes.blank_model_envelopes(read_table(spark, tables_dir, "change_requests")).persist()
+    folder = run_dir(spark, "deploy_model_definitions", out_dir)
+    changes.envelope_rows(envelopes, read_table(spark, tables_dir, "catalog_items")) \
+        .write.mode("errorifexists").parquet(f"{folder}/deployed_definitions")
+    return envelopes.select("workspace_id", "model_name", "compatibility_level", "model_json",
+                            "model_payload", "settings_payload")
+
+
+def rebind_reports(spark, tables_dir, out_dir=None):
+    """Resolve rebind requests, write the new report bindings, return one outcome per request."""
+    items = read_table(spark, tables_dir, "catalog_items")
+    outcomes = changes.rebind_outcomes(read_table(spark, tables_dir, "change_requests"), items).persist()
+    folder = run_dir(spark, "rebind_reports", out_dir)
+    changes.rebound_bindings(outcomes, items).write.mode("errorifexists").parquet(f"{folder}/report_bindings")
+    return outcomes.select("request_id", "report_id", "target_model_id", "outcome")
+
+
+# ---------------------------------------------------------------- maintenance sequences
+
+def frame_fallback_tables(spark, tables_dir, refresh=None, out_dir=None):
+    """Tables to frame per model; with a ``refresh(model_id, tables)`` callable also refreshes them.
+
+    Without a refresher the job only labels captures and lists the targets.
+    """
+    fallback = read_table(spark, tables_dir, "fallback_status")
+    if refresh is None:
+        return diagnostics.tables_to_frame(fallback)
+    folder = run_dir(spark, "frame_fallback_tables", out_dir)
+    return maintenance.frame_fallback_tables(spark, fallback, refresh, f"{folder}/refresh_log",
+                                             labels_path=f"{folder}/fallback_labels")
+
+
+def warm_resident_columns(spark, tables_dir, refresh=None, read=None, log_table=None, out_dir=None):
+    """Columns resident now; with refresh and read callables also refreshes and re-warms them."""
+    dictionaries = read_table(spark, tables_dir, "column_dictionaries")
+    if refresh is None or read is None:
+        return storage.resident_columns(dictionaries)
+    folder = run_dir(spark, "warm_resident_columns", out_dir)
+    snapshot, _ = maintenance.warm_resident_columns(spark, dictionaries, refresh, read,
+                                                    log_table or "refresh_requests", f"{folder}/snapshot")
+    return snapshot

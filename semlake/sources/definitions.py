@@ -41,14 +41,24 @@ def with_main_part(defs: DataFrame) -> DataFrame:
     ).drop("_part")
 
 
-def current_definitions(defs: DataFrame) -> DataFrame:
+def current_definitions(defs: DataFrame, keep_definition: bool = False) -> DataFrame:
     """One row per ``item_id``: its latest fetch, ties to the smallest main payload.
 
     Output columns: item_id, workspace_id, display_name, item_type,
-    fetched_at, part_path, main_payload. Exact repeats collapse to one row.
+    fetched_at, part_path, main_payload (and the whole ``definition`` when
+    ``keep_definition``). Exact repeats collapse to one row.
     """
     rows = with_main_part(defs.select("item_id", "workspace_id", "display_name", "item_type",
                                       "fetched_at", "definition"))
+    return (rows.groupBy("item_id").agg(latest_fetch(keep_definition).alias("r"))
+            .select("item_id", "r.*"))
+
+
+def latest_fetch(keep_definition: bool = False) -> Column:
+    """Aggregate picking the current row of an item (newest fetch, smallest main payload).
+
+    Works in batch and streaming aggregations over rows from ``with_main_part``.
+    """
     key = F.struct(
         (-F.unix_micros("fetched_at")).alias("k1"),
         F.col("main_payload").isNull().alias("k2"),
@@ -57,10 +67,9 @@ def current_definitions(defs: DataFrame) -> DataFrame:
         F.col("display_name").alias("k5"),
         F.col("item_type").alias("k6"),
     )
-    row = F.struct("workspace_id", "display_name", "item_type", "fetched_at", "part_path",
-                   "main_payload")
-    return (rows.groupBy("item_id").agg(F.min_by(row, key).alias("r"))
-            .select("item_id", "r.*"))
+    fields = ["workspace_id", "display_name", "item_type", "fetched_at", "part_path", "main_payload"]
+    row = F.struct(*fields, *(["definition"] if keep_definition else []))
+    return F.min_by(row, key)
 
 
 def decode_payload(payload: Column) -> tuple[Column, Column]:
