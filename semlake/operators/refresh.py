@@ -32,9 +32,12 @@ def distinct_events(log: DataFrame) -> DataFrame:
 
 
 def event_order_key() -> Column:
-    """Ordering of events within a request: status_at, then logged_at, then status rank."""
+    """Ordering of events within a request: status_at, then logged_at, then status rank.
+
+    Remaining columns break full ties so the choice is deterministic (NULL lowest).
+    """
     return F.struct("status_at", "logged_at", status_rank(F.col("status")).alias("rank"),
-                    F.col("message").alias("message"))
+                    "message", "table_name", "partition_name", "model_id", "refresh_type")
 
 
 def request_status(log: DataFrame) -> DataFrame:
