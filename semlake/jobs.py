@@ -174,12 +174,7 @@ def report_field_lineage(spark, tables_dir):
 
 def unused_model_objects(spark, tables_dir):
     """Model columns and measures that no bound report uses in a visual or filter."""
-    reports = _reports(spark, tables_dir)
-    key = ["report_id", "table_name", "object_name", "object_type"]
-    uses = (reports_op.visual_objects(reports).select(*key)
-            .unionByName(reports_op.report_filters(reports).select(*key))
-            .unionByName(reports_op.page_filters(reports).select(*key))
-            .unionByName(reports_op.visual_filters(reports).select(*key)))
+    uses = reports_op.field_uses(_reports(spark, tables_dir))
     items = read_table(spark, tables_dir, "catalog_items")
     return reports_op.unused_model_objects(_models(spark, tables_dir), uses, items)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semlake.functions import schemas
-from semlake.functions.expressions import coalesce_false, filter_columns, size0, strip_outer
+from semlake.functions.expressions import coalesce_false, filter_columns, filter_field, size0, strip_outer
 
 _FILTER_LIST = "array<string>"
 
@@ -212,6 +212,25 @@ def _select_fields(sel: Column) -> Column:
     )
 
 
+_USE = "struct<object_name: string, object_type: string, table_name: string>"
+
+
+def visual_fields(cfg: Column) -> Column:
+    """Model fields a parsed visual config selects: array<struct<object_name, object_type, table_name, sparkline>>.
+
+    The table is the Entity of the ``From`` entry whose Name is the field's source alias.
+    """
+    sv = cfg.getField("singleVisual")
+    from_ = sv.getField("prototypeQuery").getField("From")
+    fields = F.flatten(F.transform(F.coalesce(sv.getField("prototypeQuery").getField("Select"), F.array()),
+                                   _select_fields))
+    return F.transform(fields, lambda fl: F.struct(
+        fl.getField("object_name").alias("object_name"), fl.getField("object_type").alias("object_type"),
+        F.get(F.filter(from_, lambda f: f.getField("Name") == fl.getField("source")), 0)
+        .getField("Entity").alias("table_name"),
+        fl.getField("sparkline").alias("sparkline")))
+
+
 def visual_objects(reports: DataFrame) -> DataFrame:
     """Model fields each visual uses, one row per matching projection slot."""
     sv = F.col("vcfg.singleVisual")
@@ -220,28 +239,55 @@ def visual_objects(reports: DataFrame) -> DataFrame:
         lambda e: F.transform(e.getField("value"), lambda p: F.struct(
             e.getField("key").alias("slot"), p.getField("queryRef").alias("query_ref"),
             coalesce_false(p.getField("active")).alias("active")))))
-    fields = F.flatten(F.transform(F.coalesce(sv.getField("prototypeQuery").getField("Select"), F.array()),
-                                   _select_fields))
     base = (visuals(reports)
             .filter(sv.getField("projections").isNotNull())
-            .select("report_id", "page_id", F.col("vcfg.name").alias("visual_id"),
-                    sv.getField("prototypeQuery").getField("From").alias("from_"),
-                    slots.alias("slots"), F.explode(fields).alias("fld")))
-    table = F.get(F.filter(F.col("from_"), lambda f: f.getField("Name") == F.col("fld.source")), 0) \
-        .getField("Entity")
-    with_table = base.select("report_id", "page_id", "visual_id", "slots", "fld", table.alias("table_name"))
-    ref = F.concat(F.col("table_name"), F.lit("."), F.col("fld.object_name"))
-    return (with_table
+            .select("report_id", "page_id", F.col("vcfg.name").alias("visual_id"), slots.alias("slots"),
+                    F.explode(visual_fields(F.col("vcfg"))).alias("fld")))
+    ref = F.concat(F.col("fld.table_name"), F.lit("."), F.col("fld.object_name"))
+    return (base
             .select("*", F.explode_outer(F.filter("slots", lambda s: s.getField("query_ref") == ref)).alias("slot"))
             .select("report_id", "page_id", "visual_id",
                     F.col("slot.slot").alias("data_point_location"),
                     F.col("fld.object_name").alias("object_name"),
                     F.col("fld.object_type").alias("object_type"),
-                    "table_name",
+                    F.col("fld.table_name").alias("table_name"),
                     coalesce_false(F.col("slot.active")).alias("active"),
                     F.col("fld.sparkline").alias("sparkline")))
 
 
+def _filter_uses(text: Column) -> Column:
+    """Fields bound by the filters in a filters string: array<struct<object_name, object_type, table_name>>."""
+    return F.coalesce(F.transform(_filter_list(text), lambda f: filter_field(F.from_json(f, schemas.FILTER))),
+                      F.array().cast(f"array<{_USE}>"))
+
+
+def field_uses(reports: DataFrame) -> DataFrame:
+    """Every model field a report uses in a visual (with projections) or a report, page or visual filter.
+
+    One pass over the parsed reports: each page row collects the uses of its
+    filters and of every visual container on it (configs parsed once per
+    container inside the row); report filters ride on the first page.
+    Columns: report_id, object_name, object_type, table_name.
+    """
+    empty = F.array().cast(f"array<{_USE}>")
+    containers = F.transform(F.coalesce(F.col("s.visualContainers"), F.array()), lambda vc: F.struct(
+        F.from_json(vc.getField("config"), schemas.VISUAL_CONFIG).alias("cfg"), vc.getField("filters").alias("f")))
+    per_visual = F.flatten(F.transform(containers, lambda c: F.concat(
+        F.when(c.getField("cfg").getField("singleVisual").getField("projections").isNotNull(),
+               F.transform(visual_fields(c.getField("cfg")), lambda u: F.struct(
+                   u.getField("object_name").alias("object_name"), u.getField("object_type").alias("object_type"),
+                   u.getField("table_name").alias("table_name")))).otherwise(empty),
+        _filter_uses(c.getField("f")))))
+    first = F.col("page_ordinal").isNull() | (F.col("page_ordinal") == 0)
+    uses = F.concat(F.when(first, _filter_uses(F.col("report_filters"))).otherwise(empty),
+                    F.when(F.col("s").isNotNull(), _filter_uses(F.col("s.filters"))).otherwise(empty),
+                    per_visual)
+    return (reports.select("report_id", F.col("doc.filters").alias("report_filters"),
+                           F.posexplode_outer("doc.sections").alias("page_ordinal", "s"))
+            .select("report_id", F.explode(uses).alias("u"))
+            .select("report_id", "u.object_name", "u.object_type", "u.table_name"))
+
+
 def visual_interactions(reports: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(n) for n in INTERACTION_TYPES])
     return (pages(reports)
@@ -319,22 +365,26 @@ def visual_type_usage(visual_rows: DataFrame) -> DataFrame:
                  F.bool_or("custom_visual").alias("custom")))
 
 
-def model_fields(models: DataFrame) -> DataFrame:
-    """Fields a report can bind in each model: columns, measures and hierarchy levels.
+def model_fields(models: DataFrame, kinds: tuple[str, ...] = ("Column", "Measure", "Hierarchy")) -> DataFrame:
+    """Fields a report can bind in each model, from one pass over the model tables.
 
     Columns: model_id, table_name, object_name, object_type ('Column',
-    'Measure', or 'Hierarchy' named by level), distinct.
+    'Measure', or 'Hierarchy' named by its level), distinct.
     """
-    tables = models.select("model_id", F.explode("doc.model.tables").alias("t"))
-    cols = tables.select("model_id", F.col("t.name").alias("table_name"),
-                         F.explode("t.columns.name").alias("object_name"), F.lit("Column").alias("object_type"))
-    meas = tables.select("model_id", F.col("t.name").alias("table_name"),
-                         F.explode("t.measures.name").alias("object_name"), F.lit("Measure").alias("object_type"))
-    levels = tables.select("model_id", F.col("t.name").alias("table_name"),
-                           F.explode(F.flatten(F.transform(F.coalesce(F.col("t.hierarchies"), F.array()),
-                                                           lambda h: h.getField("levels").getField("name"))))
-                           .alias("object_name"), F.lit("Hierarchy").alias("object_type"))
-    return cols.unionByName(meas).unionByName(levels).distinct()
+    def named(arr, kind):
+        return F.transform(F.coalesce(arr, F.array().cast("array<string>")),
+                           lambda n: F.struct(n.alias("object_name"), F.lit(kind).alias("object_type")))
+
+    parts = {"Column": named(F.col("t.columns.name"), "Column"),
+             "Measure": named(F.col("t.measures.name"), "Measure"),
+             "Hierarchy": named(F.flatten(F.transform(F.coalesce(F.col("t.hierarchies"), F.array()),
+                                                      lambda h: h.getField("levels").getField("name"))),
+                                "Hierarchy")}
+    return (models.select("model_id", F.explode("doc.model.tables").alias("t"))
+            .select("model_id", F.col("t.name").alias("table_name"),
+                    F.explode(F.concat(*[parts[k] for k in kinds])).alias("o"))
+            .select("model_id", "table_name", "o.object_name", "o.object_type")
+            .distinct())
 
 
 def report_bindings(items: DataFrame) -> DataFrame:
@@ -348,8 +398,7 @@ def report_field_lineage(field_rows: DataFrame, items: DataFrame, models: DataFr
     """Every field a report's visuals use, checked against the report's bound model."""
     fields = (field_rows.groupBy("report_id", "table_name", "object_name", "object_type")
               .agg(F.count_distinct("visual_id").alias("visual_count")))
-    known = models.select(F.col("model_id").alias("bound_model_id")).distinct() \
-        .withColumn("model_known", F.lit(True))
+    known = models.select(F.col("model_id").alias("bound_model_id"), F.lit(True).alias("model_known"))
     found = model_fields(models).select(
         F.col("model_id").alias("bound_model_id"), "table_name", "object_name", "object_type",
         F.lit(True).alias("found"))
@@ -367,13 +416,7 @@ def unused_model_objects(models: DataFrame, uses: DataFrame, items: DataFrame) -
     ``uses`` holds report_id, table_name, object_name, object_type rows from
     visual fields and report, page and visual filters.
     """
-    tables = models.select("model_id", F.explode("doc.model.tables").alias("t"))
-    objects = (tables.select("model_id", F.col("t.name").alias("table_name"),
-                             F.explode("t.columns.name").alias("object_name"), F.lit("Column").alias("object_type"))
-               .unionByName(tables.select("model_id", F.col("t.name").alias("table_name"),
-                                          F.explode("t.measures.name").alias("object_name"),
-                                          F.lit("Measure").alias("object_type")))
-               .distinct())
+    objects = model_fields(models, ("Column", "Measure"))
     bindings = report_bindings(items).filter(F.col("bound_model_id").isNotNull())
     used = (uses.join(bindings, "report_id")
             .select(F.col("bound_model_id").alias("model_id"), "table_name", "object_name", "object_type")

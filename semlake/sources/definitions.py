@@ -72,25 +72,31 @@ def latest_fetch(keep_definition: bool = False) -> Column:
     return F.min_by(row, key)
 
 
-def decode_payload(payload: Column) -> tuple[Column, Column]:
-    """Decode a base64 payload; returns ``(text, error)``.
+def with_decoded(df: DataFrame, payload: str = "main_payload") -> DataFrame:
+    """Add ``decoded`` and ``error`` for the base64 JSON payload in column ``payload``.
 
-    ``error`` is ``not_base64`` unless the payload is canonical base64 (the
-    decoded bytes re-encode to exactly the payload), else ``not_utf8``
-    unless the bytes are valid UTF-8, else ``not_json`` unless the text
-    parses as JSON, else NULL. ``text`` is the decoded text when error is NULL.
+    ``error`` is 'missing_part' when there is no payload, else 'not_base64'
+    unless the payload is canonical base64 (the decoded bytes re-encode to
+    exactly the payload), else 'not_utf8' unless the bytes are valid UTF-8,
+    else 'not_json' unless the text parses as JSON, else NULL. ``decoded``
+    is the text when error is NULL.
+
+    Each step is its own column so every decode runs once per row.
     """
-    raw = F.try_to_binary(payload, F.lit("base64"))
-    reencoded = F.regexp_replace(F.base64(raw), "[\\r\\n]", "")
-    b64_ok = raw.isNotNull() & (reencoded == payload)
-    text = raw.cast("string")
-    utf8_ok = F.is_valid_utf8(text)
-    json_ok = F.try_parse_json(text).isNotNull()
-    error = (F.when(payload.isNull(), F.lit("missing_part"))
-             .when(~b64_ok, F.lit("not_base64"))
-             .when(~utf8_ok, F.lit("not_utf8"))
-             .when(~json_ok, F.lit("not_json")))
-    return F.when(error.isNull(), text), error
+    p = F.col(payload)
+    staged = (df.withColumn("_raw", F.try_to_binary(p, F.lit("base64")))
+              .withColumn("_b64", F.col("_raw").isNotNull()
+                          & (F.regexp_replace(F.base64(F.col("_raw")), "[\\r\\n]", "") == p))
+              .withColumn("_text", F.when(F.col("_b64"), F.col("_raw").cast("string")))
+              .withColumn("_utf8", F.is_valid_utf8(F.col("_text")))
+              .withColumn("_json", F.when(F.col("_utf8"), F.try_parse_json(F.col("_text")).isNotNull())))
+    error = (F.when(p.isNull(), F.lit("missing_part"))
+             .when(~F.col("_b64"), F.lit("not_base64"))
+             .when(~F.col("_utf8"), F.lit("not_utf8"))
+             .when(~F.col("_json"), F.lit("not_json")))
+    return (staged.withColumn("error", error)
+            .withColumn("decoded", F.when(F.col("error").isNull(), F.col("_text")))
+            .drop("_raw", "_b64", "_text", "_utf8", "_json"))
 
 
 def decode_definitions(defs: DataFrame) -> DataFrame:
@@ -100,9 +106,7 @@ def decode_definitions(defs: DataFrame) -> DataFrame:
     part_path, main_payload, decoded, error.
     """
     cur = current_definitions(defs)
-    text, error = decode_payload(F.col("main_payload"))
-    return cur.select("*", F.struct(text.alias("decoded"), error.alias("error")).alias("_d")) \
-        .select(*cur.columns, "_d.decoded", "_d.error")
+    return with_decoded(cur).select(*cur.columns, "decoded", "error")
 
 
 def current_models(defs: DataFrame) -> DataFrame:

@@ -427,3 +427,63 @@ def html_limits(d):
             for sku in cells[0].split("/"):
                 out.append((r["page_id"], i, sku, *[int(x) for x in cells[1:6]]))
     return out
+
+
+def _bindings(d):
+    out = {}
+    for r in rows(d, "catalog_items"):
+        if r["item_type"] == "Report":
+            out[r["item_id"]] = r["model_id"]
+    return out
+
+
+def _model_fields(d, kinds=("Column", "Measure", "Hierarchy")):
+    out = defaultdict(set)
+    for mid, (_, doc) in _model_rows(d):
+        for t in g(doc, "model", "tables") or []:
+            if "Column" in kinds:
+                out[mid] |= {(t.get("name"), c.get("name"), "Column") for c in t.get("columns") or []}
+            if "Measure" in kinds:
+                out[mid] |= {(t.get("name"), c.get("name"), "Measure") for c in t.get("measures") or []}
+            if "Hierarchy" in kinds:
+                out[mid] |= {(t.get("name"), lv.get("name"), "Hierarchy") for h in t.get("hierarchies") or []
+                             for lv in h.get("levels") or []}
+    return out
+
+
+def report_field_lineage(d):
+    visuals = defaultdict(set)
+    for rid, _page, vid, _slot, name, otype, table, _a, _s in visual_objects(d):
+        visuals[(rid, table, name, otype)].add(vid)
+    binding = _bindings(d)
+    fields = _model_fields(d)
+    out = []
+    for (rid, table, name, otype), vids in visuals.items():
+        mid = binding.get(rid)
+        exists = None if mid is None or mid not in fields and mid not in dict(_model_rows(d)) else \
+            (table, name, otype) in fields.get(mid, set())
+        out.append((rid, mid, table, name, otype, len(vids), exists))
+    return out
+
+
+def unused_model_objects(d):
+    uses = defaultdict(set)
+    binding = _bindings(d)
+    for rid, _p, _v, _slot, name, otype, table, _a, _s in visual_objects(d):
+        uses[binding.get(rid)].add((table, name, otype))
+    for row in report_filters(d):
+        uses[binding.get(row[0])].add((row[5], row[3], row[4]))
+    for row in page_filters(d):
+        uses[binding.get(row[0])].add((row[7], row[5], row[6]))
+    for row in visual_filters(d):
+        uses[binding.get(row[0])].add((row[8], row[6], row[7]))
+    bound = defaultdict(set)
+    for rid, mid in binding.items():
+        if mid is not None:
+            bound[mid].add(rid)
+    out = []
+    for mid, objs in _model_fields(d, ("Column", "Measure")).items():
+        for obj in objs:
+            if obj not in uses.get(mid, set()):
+                out.append((mid, obj[0], obj[1], obj[2], len(bound.get(mid, ()))))
+    return out

@@ -31,6 +31,8 @@ CASES = {
     "warm_perspective_columns": brute.warm_perspective_columns,
     "relationship_reachability": brute.relationship_reachability,
     "sku_guardrails": brute.html_limits,
+    "report_field_lineage": brute.report_field_lineage,
+    "unused_model_objects": brute.unused_model_objects,
 }
 
 
