@@ -146,15 +146,20 @@ def list_expressions(models: DataFrame) -> DataFrame:
 
 
 def list_annotations(models: DataFrame) -> DataFrame:
-    model_level = models.select("model_id", F.explode("doc.model.annotations").alias("a")).select(
-        "model_id", F.lit("Model").alias("object_type"), F.lit(None).cast("string").alias("table_name"),
-        F.col("a.name").alias("annotation_name"), F.col("a.value").alias("value"))
-    table_level = (_tables(models)
-                   .select("model_id", F.col("t.name").alias("table_name"),
-                           F.explode("t.annotations").alias("a"))
-                   .select("model_id", F.lit("Table").alias("object_type"), "table_name",
-                           F.col("a.name").alias("annotation_name"), F.col("a.value").alias("value")))
-    return model_level.unionByName(table_level)
+    """Annotations on each model and on its tables, from one pass over the model rows."""
+    ann = "struct<object_type: string, table_name: string, annotation_name: string, value: string>"
+
+    def rows(arr, otype, table):
+        return F.transform(F.coalesce(arr, F.array().cast("array<struct<name: string, value: string>>")),
+                           lambda a: F.struct(F.lit(otype).alias("object_type"), table.alias("table_name"),
+                                              a.getField("name").alias("annotation_name"),
+                                              a.getField("value").alias("value")))
+
+    tables = F.flatten(F.transform(F.coalesce(F.col("doc.model.tables"), F.array()),
+                                   lambda t: rows(t.getField("annotations"), "Table", t.getField("name"))))
+    model_level = rows(F.col("doc.model.annotations"), "Model", F.lit(None).cast("string"))
+    return (models.select("model_id", F.explode(F.concat(model_level, tables).cast(f"array<{ann}>")).alias("a"))
+            .select("model_id", "a.*"))
 
 
 def format_for_display(text):
@@ -163,24 +168,17 @@ def format_for_display(text):
 
 
 def format_expressions(models: DataFrame) -> DataFrame:
-    """Measure expressions and partition queries rewritten for HTML display."""
-    measures = list_measures(models).select(
-        "model_id", "table_name", F.lit("Measure").alias("object_type"),
-        F.col("measure_name").alias("object_name"), format_for_display(F.col("expression")).alias("formatted"))
-    partitions = list_partitions(models).select(
-        "model_id", "table_name", F.lit("Partition").alias("object_type"),
-        F.col("partition_name").alias("object_name"), format_for_display(F.col("query")).alias("formatted"))
-    return measures.unionByName(partitions)
-
-
-def model_objects(models: DataFrame) -> DataFrame:
-    """Every column, measure and hierarchy of every model: model_id, table_name, object_name, object_type."""
-    cols = list_columns(models).select("model_id", "table_name", F.col("column_name").alias("object_name"),
-                                       F.lit("Column").alias("object_type"))
-    meas = list_measures(models).select("model_id", "table_name", F.col("measure_name").alias("object_name"),
-                                        F.lit("Measure").alias("object_type"))
-    hier = (_tables(models)
-            .select("model_id", F.col("t.name").alias("table_name"), F.explode("t.hierarchies").alias("h"))
-            .select("model_id", "table_name", F.col("h.name").alias("object_name"),
-                    F.lit("Hierarchy").alias("object_type")))
-    return cols.unionByName(meas).unionByName(hier)
+    """Measure expressions and partition queries rewritten for HTML display (one pass per table)."""
+    def objects(arr, otype, text_field):
+        return F.transform(F.coalesce(arr, F.array()), lambda o: F.struct(
+            F.lit(otype).alias("object_type"), o.getField("name").alias("object_name"),
+            o.getField(text_field).alias("text")))
+
+    return (models.select("model_id", F.explode("doc.model.tables").alias("t"))
+            .select("model_id", F.col("t.name").alias("table_name"),
+                    F.explode(F.concat(objects(F.col("t.measures"), "Measure", "expression"),
+                                       objects(F.col("t.partitions"), "Partition", "query"))).alias("o"))
+            .select("model_id", "table_name", "o.object_type", "o.object_name",
+                    format_for_display(F.col("o.text")).alias("formatted")))
+
+

@@ -163,15 +163,17 @@ def relationship_reachability(models: DataFrame, checkpoint_every: int = 4) -> D
 
 def object_types(models: DataFrame) -> DataFrame:
     """Per (model, table, name): the bound object's type, Measure before Column before Hierarchy."""
-    tables = models.select("model_id", F.explode("doc.model.tables").alias("t"))
-
-    def names(field: str, rank: int) -> DataFrame:
-        return tables.select("model_id", F.col("t.name").alias("table_name"),
-                             F.explode(f"t.{field}.name").alias("object_name"), F.lit(rank).alias("rank"))
+    def named(arr, rank):
+        return F.transform(F.coalesce(arr, F.array().cast("array<string>")),
+                           lambda n: F.struct(n.alias("object_name"), F.lit(rank).alias("rank")))
 
     kinds = F.array(F.lit("Measure"), F.lit("Column"), F.lit("Hierarchy"))
-    return (names("measures", 0).unionByName(names("columns", 1)).unionByName(names("hierarchies", 2))
-            .groupBy("model_id", "table_name", "object_name").agg(F.min("rank").alias("rank"))
+    return (models.select("model_id", F.explode("doc.model.tables").alias("t"))
+            .select("model_id", F.col("t.name").alias("table_name"),
+                    F.explode(F.concat(named(F.col("t.measures.name"), 0), named(F.col("t.columns.name"), 1),
+                                       named(F.col("t.hierarchies.name"), 2))).alias("o"))
+            .groupBy("model_id", "table_name", F.col("o.object_name").alias("object_name"))
+            .agg(F.min("o.rank").alias("rank"))
             .select("model_id", "table_name", "object_name", F.get(kinds, F.col("rank")).alias("bound_type")))
 
 
