@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semlake.sources.definitions import latest_fetch, with_main_part
+from semlake.streaming.refresh import start_query
 
 CURRENT_COLUMNS = ["item_id", "workspace_id", "display_name", "item_type", "fetched_at", "main_payload"]
 
@@ -30,7 +31,8 @@ def merged_definitions(defs: DataFrame) -> DataFrame:
 
 
 def run_definition_merge(spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int = 1, available_now: bool = True):
+                         max_files_per_trigger: int = 1, available_now: bool = True,
+                         state_partitions: int | None = None):
     """Merge definition files arriving in ``source_dir`` into the current table at ``table_dir``."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
@@ -38,13 +40,9 @@ def run_definition_merge(spark: SparkSession, source_dir: str, schema, table_dir
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
 
-    query = (merged_definitions(stream).writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", checkpoint_dir))
-    query = query.trigger(availableNow=True) if available_now else query
-    handle = query.start()
-    if available_now:
-        handle.awaitTermination()
-    return handle
+    writer = (merged_definitions(stream).writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint_dir))
+    return start_query(spark, writer, available_now, state_partitions)
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -54,6 +54,26 @@ def status_updates(events: DataFrame) -> DataFrame:
                     "l.status", "l.message", "first_status_at", "last_status_at", "event_count"))
 
 
+def start_query(spark: SparkSession, writer, available_now: bool, state_partitions: int | None):
+    """Start a streaming write; ``state_partitions`` sizes its state store on the first start.
+
+    The partition count of stateful operators is fixed in the checkpoint when
+    a query first starts, so it is set only for that moment and restored.
+    With ``available_now`` the call processes everything available and returns.
+    """
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        handle = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    if available_now:
+        handle.awaitTermination()
+    return handle
+
+
 def _batch_writer(table_dir: str):
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
@@ -61,16 +81,13 @@ def _batch_writer(table_dir: str):
 
 
 def run_status_stream(spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 1, available_now: bool = True):
+                      max_files_per_trigger: int = 1, available_now: bool = True,
+                      state_partitions: int | None = None):
     """Start the status job; with ``available_now`` it processes what is there and stops."""
-    query = (status_updates(read_log_stream(spark, source_dir, schema, max_files_per_trigger))
-             .writeStream.outputMode("update").foreachBatch(_batch_writer(table_dir))
-             .option("checkpointLocation", checkpoint_dir))
-    query = query.trigger(availableNow=True) if available_now else query
-    handle = query.start()
-    if available_now:
-        handle.awaitTermination()
-    return handle
+    writer = (status_updates(read_log_stream(spark, source_dir, schema, max_files_per_trigger))
+              .writeStream.outputMode("update").foreachBatch(_batch_writer(table_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    return start_query(spark, writer, available_now, state_partitions)
 
 
 def current_status(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -102,16 +119,13 @@ def failure_alerts(events: DataFrame) -> DataFrame:
 
 
 def run_alert_stream(spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int = 1, available_now: bool = True):
+                     max_files_per_trigger: int = 1, available_now: bool = True,
+                     state_partitions: int | None = None):
     """Start the alert job; alerts are appended once per request into ``table_dir``."""
-    query = (failure_alerts(read_log_stream(spark, source_dir, schema, max_files_per_trigger))
-             .writeStream.outputMode("append").foreachBatch(_batch_writer(table_dir))
-             .option("checkpointLocation", checkpoint_dir))
-    query = query.trigger(availableNow=True) if available_now else query
-    handle = query.start()
-    if available_now:
-        handle.awaitTermination()
-    return handle
+    writer = (failure_alerts(read_log_stream(spark, source_dir, schema, max_files_per_trigger))
+              .writeStream.outputMode("append").foreachBatch(_batch_writer(table_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    return start_query(spark, writer, available_now, state_partitions)
 
 
 def alerts(spark: SparkSession, table_dir: str) -> DataFrame:
