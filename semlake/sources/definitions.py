@@ -41,20 +41,29 @@ def with_main_part(defs: DataFrame) -> DataFrame:
     ).drop("_part")
 
 
-def current_definitions(defs: DataFrame, keep_definition: bool = False) -> DataFrame:
+def current_definitions(defs: DataFrame, keep_definition: bool = False, decode: bool = False) -> DataFrame:
     """One row per ``item_id``: its latest fetch, ties to the smallest main payload.
 
     Output columns: item_id, workspace_id, display_name, item_type,
     fetched_at, part_path, main_payload (and the whole ``definition`` when
-    ``keep_definition``). Exact repeats collapse to one row.
+    ``keep_definition``; ``decoded`` and ``error`` when ``decode``). Exact
+    repeats collapse to one row.
+
+    Decoding happens before the aggregation, once per fetched row, so later
+    filters on ``decoded`` apply to the aggregate's output and never make
+    the optimizer re-run the decode inside a pushed-down filter.
     """
     rows = with_main_part(defs.select("item_id", "workspace_id", "display_name", "item_type",
                                       "fetched_at", "definition"))
-    return (rows.groupBy("item_id").agg(latest_fetch(keep_definition).alias("r"))
+    extra = []
+    if decode:
+        rows = with_decoded(rows)
+        extra = ["decoded", "error"]
+    return (rows.groupBy("item_id").agg(latest_fetch(keep_definition, extra).alias("r"))
             .select("item_id", "r.*"))
 
 
-def latest_fetch(keep_definition: bool = False) -> Column:
+def latest_fetch(keep_definition: bool = False, extra: list[str] | None = None) -> Column:
     """Aggregate picking the current row of an item (newest fetch, smallest main payload).
 
     Works in batch and streaming aggregations over rows from ``with_main_part``.
@@ -68,7 +77,7 @@ def latest_fetch(keep_definition: bool = False) -> Column:
         F.col("item_type").alias("k6"),
     )
     fields = ["workspace_id", "display_name", "item_type", "fetched_at", "part_path", "main_payload"]
-    row = F.struct(*fields, *(["definition"] if keep_definition else []))
+    row = F.struct(*fields, *(["definition"] if keep_definition else []), *(extra or []))
     return F.min_by(row, key)
 
 
@@ -111,7 +120,7 @@ def decode_definitions(defs: DataFrame) -> DataFrame:
 
 def current_models(defs: DataFrame) -> DataFrame:
     """Decodable current semantic models: model_id, model_name, workspace_id, script, doc."""
-    dec = decode_definitions(defs.filter(F.col("item_type") == "SemanticModel"))
+    dec = current_definitions(defs.filter(F.col("item_type") == "SemanticModel"), decode=True)
     return (dec.filter(F.col("decoded").isNotNull())
             .select(F.col("item_id").alias("model_id"), F.col("display_name").alias("model_name"),
                     "workspace_id", F.col("decoded").alias("script"),
@@ -120,7 +129,7 @@ def current_models(defs: DataFrame) -> DataFrame:
 
 def current_reports(defs: DataFrame) -> DataFrame:
     """Decodable current reports: report_id, report_name, workspace_id, doc."""
-    dec = decode_definitions(defs.filter(F.col("item_type") == "Report"))
+    dec = current_definitions(defs.filter(F.col("item_type") == "Report"), decode=True)
     return (dec.filter(F.col("decoded").isNotNull())
             .select(F.col("item_id").alias("report_id"), F.col("display_name").alias("report_name"),
                     "workspace_id", F.from_json("decoded", schemas.REPORT).alias("doc")))
