@@ -5,7 +5,8 @@ task. When one group may hold a large share of all rows, that task becomes
 the job. ``row_number_by_group`` instead range-partitions the rows on the
 full ordering (so a big group is spread over many tasks), numbers rows
 inside each partition, and adds per-(partition, group) offsets computed
-from a small count table.
+from a small count table. The numbered rows are checkpointed once so the
+count table and the rows agree on every position.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from semlake.session import shared_dir
+
 
 def row_number_by_group(df: DataFrame, group_cols: list[str], order: list[Column],
                         name: str = "row_number", num_partitions: int | None = None) -> DataFrame:
@@ -24,9 +27,14 @@ def row_number_by_group(df: DataFrame, group_cols: list[str], order: list[Column
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in group_cols] + list(order)
+    # Positions are fixed once: both branches below must see the same range
+    # bounds and row positions, so the numbered rows are checkpointed (the
+    # folder is the cluster's checkpoint folder).
+    shared_dir(spark)
     ordered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint())
     counts = (ordered.groupBy("_pid", *group_cols)
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))
     # Rows of one group before partition _pid: a running sum over the small count table.

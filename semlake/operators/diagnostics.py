@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from semlake.functions import schemas
 from semlake.functions.expressions import coalesce_false
+from semlake.session import shared_dir
 
 # Reason texts for fallback reason codes 0 to 6, in code order.
 FALLBACK_REASONS = [
@@ -127,6 +128,7 @@ def relationship_reachability(models: DataFrame, checkpoint_every: int = 4) -> D
     bounded by the longest shortest path in any model; lineage is cut with
     ``checkpoint()`` every few rounds.
     """
+    shared_dir(models.sparkSession)
     edges = (models.select("model_id", F.explode("doc.model.relationships").alias("r"))
              .select("model_id", F.col("r.fromTable").alias("src"), F.col("r.toTable").alias("dst"))
              .filter(F.col("src").isNotNull() & F.col("dst").isNotNull())

@@ -27,8 +27,14 @@ def status_rank(status: Column) -> Column:
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
-    """Events with lower-case request ids, exact repeats once."""
-    return log.select(F.lower("request_id").alias("request_id"), *EVENT_COLUMNS[1:]).distinct()
+    """Events with lower-case request ids, exact repeats once.
+
+    Rows are hash-partitioned by request id first: that one shuffle serves
+    both the de-duplication (all columns) and any later per-request
+    aggregation, instead of shuffling the events twice.
+    """
+    return (log.select(F.lower("request_id").alias("request_id"), *EVENT_COLUMNS[1:])
+            .repartition("request_id").distinct())
 
 
 def event_order_key() -> Column:
