@@ -488,3 +488,20 @@ def warm_resident_columns(spark, tables_dir, refresh=None, read=None, log_table=
     snapshot, _ = maintenance.warm_resident_columns(spark, dictionaries, refresh, read,
                                                     log_table or "refresh_requests", f"{folder}/snapshot")
     return snapshot
+
+
+# ---------------------------------------------------------------- further audits
+
+def refresh_arrival_lag(spark, tables_dir):
+    """Per model, how late refresh status events arrive (for sizing streaming state)."""
+    return refresh.arrival_lag(read_table(spark, tables_dir, "refresh_log"))
+
+
+def model_table_sizes(spark, tables_dir):
+    """Storage per model table, with the part held in memory."""
+    return storage.table_sizes(_column_sizes(spark, tables_dir))
+
+
+def definition_fetch_history(spark, tables_dir):
+    """Per item: fetch count, distinct payload versions, first/last fetch and the current decode error."""
+    return definitions.fetch_history(read_table(spark, tables_dir, "item_definitions"))

@@ -93,3 +93,20 @@ def first_failures(log: DataFrame) -> DataFrame:
             .agg(F.min_by(F.struct("model_id", "table_name", "status_at", "message"), key).alias("f"))
             .select("request_id", "f.model_id", "f.table_name", F.col("f.status_at").alias("failed_at"),
                     "f.message"))
+
+
+def arrival_lag(log: DataFrame, late_after_seconds: int = 3600, accuracy: int = 10000) -> DataFrame:
+    """Per model: how late refresh events arrive (logged_at - status_at), for sizing stream state.
+
+    Columns: model_id, events (distinct), p50_lag_seconds, p95_lag_seconds,
+    max_lag_seconds, late_events (lag above ``late_after_seconds``).
+    """
+    lag = (F.unix_micros("logged_at") - F.unix_micros("status_at")) / F.lit(1_000_000.0)
+    events = distinct_events(log).select("model_id", lag.alias("lag"))
+    return (events.groupBy("model_id")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.percentile_approx("lag", [0.5, 0.95], accuracy).alias("p"),
+                 F.max("lag").alias("max_lag_seconds"),
+                 F.count(F.when(F.col("lag") > late_after_seconds, 1)).alias("late_events"))
+            .select("model_id", "events", F.get(F.col("p"), 0).alias("p50_lag_seconds"),
+                    F.get(F.col("p"), 1).alias("p95_lag_seconds"), "max_lag_seconds", "late_events"))

@@ -138,3 +138,23 @@ def current_reports(defs: DataFrame) -> DataFrame:
 def encode_text(text: Column) -> Column:
     """base64 of the UTF-8 bytes of ``text``, on one line (no MIME line breaks)."""
     return F.regexp_replace(F.base64(F.encode(text, "UTF-8")), "[\\r\\n]", "")
+
+
+def fetch_history(defs: DataFrame) -> DataFrame:
+    """Per item: how often it was fetched, how many distinct main payloads, first and last fetch.
+
+    Columns: item_id, item_type, fetches (rows, repeats included),
+    distinct_payloads (distinct non-missing main payloads), first_fetched_at,
+    last_fetched_at, current_error (decode error of the current fetch, NULL
+    when it decodes).
+    """
+    rows = with_main_part(defs.select("item_id", "workspace_id", "display_name", "item_type", "fetched_at",
+                                      "definition"))
+    stats = (rows.groupBy("item_id")
+             .agg(F.count(F.lit(1)).alias("fetches"),
+                  F.count_distinct(F.sha2("main_payload", 256)).alias("distinct_payloads"),
+                  F.min("fetched_at").alias("first_fetched_at"),
+                  F.max("fetched_at").alias("last_fetched_at")))
+    cur = decode_definitions(defs).select("item_id", "item_type", F.col("error").alias("current_error"))
+    return cur.join(stats, "item_id").select("item_id", "item_type", "fetches", "distinct_payloads",
+                                             "first_fetched_at", "last_fetched_at", "current_error")
