@@ -85,9 +85,14 @@ def list_relationships(models: DataFrame) -> DataFrame:
         F.col("r.toTable").alias("to_table"), F.col("r.toColumn").alias("to_column"))
 
 
-def list_roles(models: DataFrame) -> DataFrame:
-    """One row per role and member; a role without members gives one row with NULL member."""
-    return (models.select("model_id", F.explode("doc.model.roles").alias("r"))
+def list_roles(models: DataFrame, include_members: bool = True) -> DataFrame:
+    """Roles of every model; with members, one row per role and member (NULL when none)."""
+    roles = models.select("model_id", F.explode("doc.model.roles").alias("r"))
+    if not include_members:
+        return roles.select("model_id", F.col("r.name").alias("role_name"),
+                            F.col("r.modelPermission").alias("model_permission"),
+                            F.size(F.coalesce(F.col("r.members"), F.array())).alias("member_count"))
+    return (roles
             .select("model_id", F.col("r.name").alias("role_name"),
                     F.col("r.modelPermission").alias("model_permission"),
                     F.explode_outer("r.members").alias("m"))

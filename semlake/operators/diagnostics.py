@@ -90,8 +90,8 @@ def tables_to_frame(fallback: DataFrame) -> DataFrame:
                     F.size("tables").cast("int").alias("table_count")))
 
 
-def warm_perspective_columns(models: DataFrame) -> DataFrame:
-    """Columns of each perspective plus the keys of relationships inside it.
+def warm_perspective_columns(models: DataFrame, add_keys: bool = True) -> DataFrame:
+    """Columns of each perspective, plus (``add_keys``) the keys of relationships inside it.
 
     A relationship is inside a perspective when both its tables have a column
     member there. Computed within each model's row, then exploded.
@@ -110,7 +110,7 @@ def warm_perspective_columns(models: DataFrame) -> DataFrame:
         keys = F.flatten(F.transform(inside, lambda r: F.array(
             F.struct(r.getField("fromTable").alias("table_name"), r.getField("fromColumn").alias("column_name")),
             F.struct(r.getField("toTable").alias("table_name"), r.getField("toColumn").alias("column_name")))))
-        return F.array_distinct(F.concat(cols, keys))
+        return F.array_distinct(F.concat(cols, keys) if add_keys else cols)
 
     return (models.select("model_id", F.col("doc.model.relationships").alias("rels"),
                           F.explode("doc.model.perspectives").alias("p"))

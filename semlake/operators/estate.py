@@ -38,13 +38,37 @@ def resolve_model_ids(requests: DataFrame, items: DataFrame) -> DataFrame:
     distinct matches (0 when none).
     """
     wanted = requests.select("workspace_id", "model_name").distinct()
-    candidates = (items.filter(F.col("item_type") == "SemanticModel")
-                  .select("workspace_id", F.col("display_name").alias("model_name"), "item_id")
-                  .groupBy("workspace_id", "model_name")
-                  .agg(F.min("item_id").alias("model_id"), F.count_distinct("item_id").alias("match_count")))
-    return (wanted.join(candidates, ["workspace_id", "model_name"], "left")
-            .select("workspace_id", "model_name", "model_id",
-                    F.coalesce(F.col("match_count"), F.lit(0)).cast("long").alias("match_count")))
+    return resolve_names_to_ids(wanted, items, "SemanticModel", "model_name", "model_id") \
+        .select("workspace_id", "model_name", "model_id", "match_count")
+
+
+def resolve_names_to_ids(requests: DataFrame, items: DataFrame, item_type: str, name_col: str = "name",
+                         out_col: str = "item_id") -> DataFrame:
+    """Item names of ``requests`` (workspace_id, ``name_col``) resolved to ids of one item type.
+
+    The first match (smallest id) wins; ``match_count`` says how many there were.
+    """
+    candidates = (items.filter(F.col("item_type") == item_type)
+                  .groupBy("workspace_id", F.col("display_name").alias(name_col))
+                  .agg(F.min("item_id").alias(out_col), F.count_distinct("item_id").alias("match_count")))
+    return (requests.join(candidates, ["workspace_id", name_col], "left")
+            .withColumn("match_count", F.coalesce(F.col("match_count"), F.lit(0)).cast("long")))
+
+
+def resolve_ids_to_names(requests: DataFrame, items: DataFrame, id_col: str = "item_id") -> DataFrame:
+    """Item ids of ``requests`` resolved to display name, type and workspace (NULL when unknown)."""
+    names = (items.groupBy(F.col("item_id").alias(id_col))
+             .agg(F.min("display_name").alias("display_name"), F.min("item_type").alias("item_type"),
+                  F.min("workspace_id").alias("item_workspace_id")))
+    return requests.join(names, id_col, "left")
+
+
+def resolve_workspace_names(requests: DataFrame, workspaces: DataFrame, name_col: str = "workspace_name") -> DataFrame:
+    """Workspace names resolved to ids (smallest id when names repeat) with a match count."""
+    ids = (workspaces.groupBy(F.col("workspace_name").alias(name_col))
+           .agg(F.min("workspace_id").alias("workspace_id"), F.count(F.lit(1)).alias("match_count")))
+    return (requests.join(ids, name_col, "left")
+            .withColumn("match_count", F.coalesce(F.col("match_count"), F.lit(0)).cast("long")))
 
 
 def workspace_capacities(workspaces: DataFrame, capacities: DataFrame) -> DataFrame:

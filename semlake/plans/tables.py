@@ -155,18 +155,42 @@ def log_refresh(spark: SparkSession, log_table: str, request_id: str, model_id:
         df.write.format("parquet").saveAsTable(log_table)
 
 
-def refresh_tables(spark: SparkSession, sources: dict[str, DataFrame], log_table: str,
-                   model_id: int | None = None, refresh_type: str = "full") -> str:
-    """Reload whole tables from their sources (overwrite), logging the request.
+REFRESH_TYPES = ("full", "dataOnly", "automatic", "calculate", "clearValues", "defragment")
+
 
-    A failure is logged as 'Failed' and raised as ``RefreshFailed``.
+def refresh_tables(spark: SparkSession, sources: dict[str, DataFrame], log_table: str,
+                   model_id: int | None = None, refresh_type: str = "full",
+                   derived: set[str] | None = None) -> str:
+    """Reload tables from their sources, logging the request and its outcome.
+
+    ``refresh_type``: 'full' and 'dataOnly' overwrite every table from its
+    source; 'automatic' reloads only tables that do not exist yet (created
+    from the source); 'calculate' reloads only the ``derived`` tables;
+    'clearValues' leaves each table empty with its schema; 'defragment'
+    compacts the tables' files. A failure is logged as 'Failed' and raised
+    as ``RefreshFailed``.
     """
+    if refresh_type not in REFRESH_TYPES:
+        raise ValueError(f"refresh_type must be one of {REFRESH_TYPES}, not {refresh_type!r}")
     request_id = str(uuid.uuid4())
     log_refresh(spark, log_table, request_id, model_id, "InProgress", refresh_type)
     try:
         for table, source in sources.items():
+            exists = spark.catalog.tableExists(table)
+            if refresh_type == "automatic":
+                if not exists:
+                    source.write.format("parquet").saveAsTable(table)
+                continue
+            if refresh_type == "calculate" and table not in (derived or set()):
+                continue
+            if refresh_type == "defragment":
+                compact_table(spark, table)
+                continue
             cols = spark.table(table).columns
-            source.select(*cols).write.insertInto(table, overwrite=True)
+            data = source.select(*cols)
+            if refresh_type == "clearValues":
+                data = data.limit(0)
+            data.write.insertInto(table, overwrite=True)
     except Exception as exc:
         log_refresh(spark, log_table, request_id, model_id, "Failed", refresh_type, message=str(exc)[:1000])
         raise RefreshFailed(f"refresh {request_id} failed: {exc}") from exc

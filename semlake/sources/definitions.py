@@ -158,3 +158,11 @@ def fetch_history(defs: DataFrame) -> DataFrame:
     cur = decode_definitions(defs).select("item_id", "item_type", F.col("error").alias("current_error"))
     return cur.join(stats, "item_id").select("item_id", "item_type", "fetches", "distinct_payloads",
                                              "first_fetched_at", "last_fetched_at", "current_error")
+
+
+def envelope(main_path: str, main_text: Column, side_path: str, side_text: Column) -> Column:
+    """A definition envelope struct<parts> with a main part and one side part, both base64 inline."""
+    def part(path: str, text: Column) -> Column:
+        return F.struct(F.lit(path).alias("path"), encode_text(text).alias("payload"),
+                        F.lit("InlineBase64").alias("payloadType"))
+    return F.struct(F.array(part(main_path, main_text), part(side_path, side_text)).alias("parts"))

@@ -283,3 +283,33 @@ def test_measure_groups_sum_to_total_and_path_errors(spark, data_root):
     model.relationships.append(semantic.Relationship("lineitem", "l_orderkey", "customer", "c_custkey"))
     with pytest.raises(ValueError):
         semantic.evaluate_measure(model, "revenue", ["nation[n_name]"])
+
+
+def test_refresh_types(spark, scratch_dir):
+    db = _db(spark, scratch_dir)
+    src = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    spark.createDataFrame([(9, "old")], src.schema).write.format("parquet") \
+        .option("path", f"{scratch_dir}/t").saveAsTable(f"{db}.t")
+    log = f"{db}.log"
+    tables.refresh_tables(spark, {f"{db}.t": src, f"{db}.new": src}, log, refresh_type="automatic")
+    assert spark.table(f"{db}.t").count() == 1 and spark.table(f"{db}.new").count() == 2
+    tables.refresh_tables(spark, {f"{db}.t": src}, log, refresh_type="calculate", derived=set())
+    assert spark.table(f"{db}.t").count() == 1
+    tables.refresh_tables(spark, {f"{db}.t": src}, log, refresh_type="full")
+    assert sorted(r.id for r in spark.table(f"{db}.t").collect()) == [1, 2]
+    tables.refresh_tables(spark, {f"{db}.t": src}, log, refresh_type="clearValues")
+    assert spark.table(f"{db}.t").count() == 0 and spark.table(f"{db}.t").columns == ["id", "v"]
+    with pytest.raises(ValueError):
+        tables.refresh_tables(spark, {f"{db}.t": src}, log, refresh_type="sometimes")
+    statuses = [r.status for r in spark.table(log).collect()]
+    assert statuses.count("Completed") == 4
+
+
+def test_system_views_answer_sql(spark, data_root):
+    from semlake.operators import storage
+
+    d = str(data_root / "sf0.01")
+    storage.register_system_views(spark, d, prefix="sv_")
+    n = spark.sql("SELECT count(*) AS n FROM sv_column_dictionaries WHERE column_type = 'BASIC_DATA' "
+                  "AND NOT is_row_number").first().n
+    assert n == storage.system_view_query(read_table(spark, d, "column_dictionaries")).count()
