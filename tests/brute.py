@@ -487,3 +487,12 @@ def unused_model_objects(d):
             if obj not in uses.get(mid, set()):
                 out.append((mid, obj[0], obj[1], obj[2], len(bound.get(mid, ()))))
     return out
+
+
+def visual_type_usage(d):
+    stats = {}
+    for row in report_visuals(d):
+        rid, vtype, custom = row[0], row[5], row[14]
+        count, reports, is_custom = stats.get(vtype, (0, set(), False))
+        stats[vtype] = (count + 1, reports | {rid}, is_custom or custom)
+    return [(t, c, len(r), cu) for t, (c, r, cu) in stats.items()]

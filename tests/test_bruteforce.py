@@ -33,6 +33,7 @@ CASES = {
     "sku_guardrails": brute.html_limits,
     "report_field_lineage": brute.report_field_lineage,
     "unused_model_objects": brute.unused_model_objects,
+    "visual_type_usage": brute.visual_type_usage,
 }
 
 
@@ -61,3 +62,23 @@ def test_synonyms_match_bruteforce(spark, data_root, folder):
             ts = dt.datetime.fromisoformat(ts[:26].replace("Z", "") if len(ts) > 26 else ts.replace("Z", ""))
         expected.append((*r[:-1], ts))
     assert rows_multiset(got) == rows_multiset(expected), diff(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_columns_extended_is_listing_plus_sizes(spark, data_root, folder):
+    d = str(data_root / folder)
+    listed = {(r.model_id, r.table_name, r.column_name): r.data_type for r in jobs.list_columns(spark, d).collect()}
+    sizes = {(r.model_id, r.table_name, r.column_name): r for r in jobs.column_sizes(spark, d).collect()}
+    got = jobs.list_columns_extended(spark, d).collect()
+    assert len(got) == len(jobs.list_columns(spark, d).collect())
+    for r in got:
+        key = (r.model_id, r.table_name, r.column_name)
+        assert r.data_type == listed[key]
+        s = sizes.get(key)
+        if s is None:
+            assert (r.hierarchy_size, r.dictionary_size, r.data_size, r.total_size) == (0, 0, 0, 0)
+            assert (r.is_resident, r.temperature, r.last_accessed) == (None, None, None)
+        else:
+            assert (r.hierarchy_size, r.dictionary_size, r.data_size, r.total_size, r.is_resident, r.temperature,
+                    r.last_accessed) == (s.hierarchy_size, s.dictionary_size, s.data_size, s.total_size,
+                                         s.is_resident, s.temperature, s.last_accessed)
