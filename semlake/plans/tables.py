@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from semlake.session import session_conf
+
 LOAD_MODES = {"overwrite": "overwrite", "append": "append"}
 LOAD_FORMATS = {".csv": "csv", ".parquet": "parquet"}
 
@@ -202,22 +204,30 @@ def refresh_partitions(spark: SparkSession, table: str, source: DataFrame, parti
                        values: list, log_table: str, model_id: int | None = None) -> str:
     """Reload only the named partitions of ``table`` from ``source``.
 
-    Each named partition is overwritten statically with the source rows of
-    that partition value, so a partition whose source is now empty ends up
-    empty rather than stale. Other partitions are not touched.
+    Partitions that still have source rows are rewritten in one job with
+    dynamic partition overwrite (files are staged and swapped in at commit,
+    so a failed job leaves them as they were). A named partition whose
+    source is now empty is overwritten with nothing, so it ends up empty
+    rather than stale. Other partitions are not touched.
     """
     request_id = str(uuid.uuid4())
     names = ",".join(str(v) for v in values)
     log_refresh(spark, log_table, request_id, model_id, "InProgress", "full", table, names)
-    data_cols = [c for c in spark.table(table).columns if c != partition_col]
+    cols = spark.table(table).columns
+    rows = source.filter(F.col(partition_col).isin(values)).select(*cols)
     view = f"_refresh_source_{uuid.uuid4().hex[:12]}"
-    source.createOrReplaceTempView(view)
     try:
-        for value in values:
-            lit = f"'{value}'" if isinstance(value, str) else str(value)
-            cols = ", ".join(f"`{c}`" for c in data_cols)
-            spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`{partition_col}` = {lit}) "
-                      f"SELECT {cols} FROM {view} WHERE `{partition_col}` = {lit}")
+        present = {r[0] for r in rows.select(partition_col).distinct().toLocalIterator()}
+        with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            rows.write.insertInto(table, overwrite=True)
+        emptied = [v for v in values if v not in present]
+        if emptied:
+            spark.createDataFrame([], rows.schema).createOrReplaceTempView(view)
+            data_cols = ", ".join(f"`{c}`" for c in cols if c != partition_col)
+            for value in emptied:
+                lit = f"'{value}'" if isinstance(value, str) else str(value)
+                spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`{partition_col}` = {lit}) "
+                          f"SELECT {data_cols} FROM {view}")
     except Exception as exc:
         log_refresh(spark, log_table, request_id, model_id, "Failed", "full", table, names, str(exc)[:1000])
         raise RefreshFailed(f"refresh {request_id} failed: {exc}") from exc

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from semlake.operators.refresh import EVENT_COLUMNS, event_order_key
+from semlake.session import session_conf
 
 STATUS_COLUMNS = ["request_id", "model_id", "refresh_type", "table_name", "partition_name", "status", "message",
                   "first_status_at", "last_status_at", "event_count"]
@@ -62,13 +63,9 @@ def start_query(spark: SparkSession, writer, available_now: bool, state_partitio
     With ``available_now`` the call processes everything available and returns.
     """
     writer = writer.trigger(availableNow=True) if available_now else writer
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with session_conf(spark, settings):
         handle = writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if available_now:
         handle.awaitTermination()
     return handle
