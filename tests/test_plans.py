@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from semlake.functions.ranking import row_number_by_group
 from semlake.operators import refresh, semantic
 from semlake.plans import changes, current, maintenance, tables
+from semlake.session import session_conf
 from semlake.sources.tables import read_table
 from semlake.streaming import refresh as refresh_stream
 from tests.builders import T0, definitions as defs_df, envelope
@@ -70,7 +71,9 @@ def test_partition_refresh_touches_only_named_partitions(spark, scratch_dir):
     df.write.format("parquet").partitionBy("status_month").option("path", f"{scratch_dir}/ev").saveAsTable(table)
     source = df.filter("status = 'Completed'").union(
         spark.createDataFrame([(99, 3, "Completed")], df.schema)).filter("status_month != 7")
-    tables.refresh_partitions(spark, table, source, "status_month", [3, 7], f"{db}.refresh_requests")
+    # The session's own overwrite mode must not widen the refresh to other partitions.
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        tables.refresh_partitions(spark, table, source, "status_month", [3, 7], f"{db}.refresh_requests")
     after = spark.table(table)
     assert _multiset(after.filter("status_month = 5")) == _multiset(df.filter("status_month = 5").select(after.columns))
     assert _multiset(after.filter("status_month = 3")) == _multiset(source.filter("status_month = 3")
