@@ -195,21 +195,20 @@ def column_statistics(tables: dict[str, DataFrame]) -> DataFrame:
 def column_statistics_approx(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Estimated cardinality of every column of every table (HyperLogLog++).
 
-    Each row is unpivoted into (column name, 64-bit hash of the value) and
-    one sketch per column is built with ``approx_count_distinct``. Sketches
-    have a fixed size and merge map-side, so memory stays bounded however
-    large the table; ``rsd`` 0.01 keeps estimates well within 5%.
+    Every row is unpivoted into (table, column, 64-bit hash of the value);
+    the cells of all tables go through one aggregation that builds one sketch
+    per column. Sketches have a fixed size and merge map-side, so memory
+    stays bounded however large the tables; ``rsd`` 0.01 keeps estimates
+    well within 5%.
     """
-    parts = []
+    cells = []
     for table, df in tables.items():
-        cells = F.array(*[F.struct(F.lit(name).alias("column_name"),
-                                   F.when(F.col(name).isNotNull(), F.xxhash64(F.col(name))).alias("h"))
-                          for name in df.columns])
-        parts.append(df.select(F.inline(cells))
-                     .groupBy("column_name").agg(F.approx_count_distinct("h", rsd).cast("double")
-                                                 .alias("approx_cardinality"))
-                     .select(F.lit(table).alias("table_name"), "column_name", "approx_cardinality"))
-    return _union(parts)
+        arr = F.array(*[F.struct(F.lit(name).alias("column_name"),
+                                 F.when(F.col(name).isNotNull(), F.xxhash64(F.col(name))).alias("h"))
+                        for name in df.columns])
+        cells.append(df.select(F.lit(table).alias("table_name"), F.inline(arr)))
+    return (_union(cells).groupBy("table_name", "column_name")
+            .agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_cardinality")))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
