@@ -12,19 +12,15 @@ re-running a batch after a failure gives the same files.
 * Status: events are de-duplicated (exact repeats once), then aggregated per
   request in update mode. Each batch writes the requests it changed; the
   current table is the newest row per request (``current_status``).
-* Alerts: a custom stateful operator (``applyInPandasWithState``) emits one
-  alert per request -- the earliest failure in the batch where the first
-  failure arrives -- and remembers that it did.
+* Alerts: each micro-batch takes the earliest failure per request in the
+  batch and keeps only requests that no earlier batch alerted; the alert
+  table is the state, so a request is alerted exactly once.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from semlake.operators.refresh import EVENT_COLUMNS, event_order_key
 from semlake.session import session_conf
@@ -32,8 +28,6 @@ from semlake.session import session_conf
 STATUS_COLUMNS = ["request_id", "model_id", "refresh_type", "table_name", "partition_name", "status", "message",
                   "first_status_at", "last_status_at", "event_count"]
 
-ALERT_SCHEMA = ("request_id string, model_id long, table_name string, failed_at timestamp, message string")
-
 
 def read_log_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
     """The refresh log folder as a stream, oldest files first."""
@@ -95,32 +89,48 @@ def current_status(spark: SparkSession, table_dir: str) -> DataFrame:
             .select("request_id", "r.*"))
 
 
-def failure_alerts(events: DataFrame) -> DataFrame:
-    """Streaming alerts: one row per request, emitted when its first failure arrives."""
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def failure_events(events: DataFrame) -> DataFrame:
+    """Failure events with lower-case request ids."""
+    return (events.filter(F.col("status") == "Failed")
+            .select(F.lower("request_id").alias("request_id"), "model_id", "table_name", "status_at",
+                    "logged_at", "message"))
 
-    def alert_once(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Emit the earliest failure of a request the first time one arrives; never again.
-        rows = pd.concat(list(frames), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values(["status_at", "logged_at", "message"], na_position="last").head(1)
-        state.update((True,))
-        yield first.rename(columns={"status_at": "failed_at"})[
-            ["request_id", "model_id", "table_name", "failed_at", "message"]]
 
-    failed = (events.filter(F.col("status") == "Failed")
-              .select(F.lower("request_id").alias("request_id"), "model_id", "table_name", "status_at",
-                      "logged_at", "message"))
-    return failed.groupBy("request_id").applyInPandasWithState(
-        alert_once, ALERT_SCHEMA, "alerted boolean", "append", GroupStateTimeout.NoTimeout)
+def _alert_writer(spark: SparkSession, table_dir: str):
+    """Write the first alert of requests not alerted by an earlier batch into this batch's folder.
+
+    The alert table itself is the state: a replayed batch sees exactly the
+    batches before it and rewrites its own folder, so alerts are emitted
+    once per request however often events are redelivered.
+    """
+    root = table_dir.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        key = F.struct("status_at", "logged_at", "message")
+        first = (batch.groupBy("request_id")
+                 .agg(F.min_by(F.struct("model_id", "table_name", "status_at", "message"), key).alias("f"))
+                 .select("request_id", "f.model_id", "f.table_name", F.col("f.status_at").alias("failed_at"),
+                         "f.message"))
+        if _path_exists(spark, root):
+            earlier = spark.read.parquet(root).filter(F.col("batch") < batch_id).select("request_id")
+            first = first.join(earlier, "request_id", "left_anti")
+        first.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+
+    return write
 
 
 def run_alert_stream(spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str,
                      max_files_per_trigger: int = 1, available_now: bool = True,
                      state_partitions: int | None = None):
     """Start the alert job; alerts are appended once per request into ``table_dir``."""
-    writer = (failure_alerts(read_log_stream(spark, source_dir, schema, max_files_per_trigger))
-              .writeStream.outputMode("append").foreachBatch(_batch_writer(table_dir))
+    writer = (failure_events(read_log_stream(spark, source_dir, schema, max_files_per_trigger))
+              .writeStream.outputMode("append").foreachBatch(_alert_writer(spark, table_dir))
               .option("checkpointLocation", checkpoint_dir))
     return start_query(spark, writer, available_now, state_partitions)
 

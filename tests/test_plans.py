@@ -244,6 +244,12 @@ def test_alert_stream_emits_once_per_failed_request(spark, data_root, scratch_di
     alerts = refresh_stream.alerts(spark, f"{scratch_dir}/alerts")
     assert alerts.count() == alerts.select("request_id").distinct().count()
     assert _multiset(alerts) == _multiset(refresh.first_failures(log).select(alerts.columns))
+    # Restart from the checkpoint with every failure delivered once more: no second alert.
+    log.filter("status = 'Failed'").coalesce(1).write.parquet(f"{scratch_dir}/src/999")
+    refresh_stream.run_alert_stream(spark, f"{scratch_dir}/src/*", log.schema, f"{scratch_dir}/alerts",
+                                    f"{scratch_dir}/ck", state_partitions=4)
+    again = refresh_stream.alerts(spark, f"{scratch_dir}/alerts")
+    assert _multiset(again) == _multiset(refresh.first_failures(log).select(again.columns))
 
 
 def test_definition_merge_is_order_and_split_independent(spark, data_root, scratch_dir):
