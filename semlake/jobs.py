@@ -428,16 +428,18 @@ def column_statistics_approx(spark, tables_dir):
 # ---------------------------------------------------------------- change requests (write tables)
 
 def apply_measure_changes(spark, tables_dir, out_dir=None):
-    """Apply add/update measure requests in order; writes changed definitions and rejects.
+    """Apply add/update measure requests in order; writes outcomes, changed definitions and rejects.
 
-    Outputs under a fresh run folder: ``changed_definitions`` (re-encoded
-    model definitions with the accepted edits) and ``rejected_requests``.
-    Returns one outcome row per request.
+    Outputs under a fresh run folder: ``outcomes`` (one row per request),
+    ``changed_definitions`` (re-encoded model definitions with the accepted
+    edits) and ``rejected_requests``. Returns the written outcomes.
     """
     defs = read_table(spark, tables_dir, "item_definitions")
-    models = changes.decodable_models(defs).persist()
-    outcomes = changes.measure_change_outcomes(read_table(spark, tables_dir, "change_requests"), models).persist()
+    models = changes.decodable_models(defs)
     folder = run_dir(spark, "apply_measure_changes", out_dir)
+    changes.measure_change_outcomes(read_table(spark, tables_dir, "change_requests"), models) \
+        .write.mode("errorifexists").parquet(f"{folder}/outcomes")
+    outcomes = spark.read.parquet(f"{folder}/outcomes")
     changes.changed_model_definitions(models, defs, changes.measure_edits(outcomes)) \
         .write.mode("errorifexists").parquet(f"{folder}/changed_definitions")
     outcomes.filter(~F.col("outcome").isin("added", "updated")) \
@@ -447,8 +449,10 @@ def apply_measure_changes(spark, tables_dir, out_dir=None):
 
 def deploy_model_definitions(spark, tables_dir, out_dir=None):
     """Build and write create-or-replace envelopes for requested blank models."""
-    envelopes = changes.blank_model_envelopes(read_table(spark, tables_dir, "change_requests")).persist()
     folder = run_dir(spark, "deploy_model_definitions", out_dir)
+    changes.blank_model_envelopes(read_table(spark, tables_dir, "change_requests")) \
+        .write.mode("errorifexists").parquet(f"{folder}/envelopes")
+    envelopes = spark.read.parquet(f"{folder}/envelopes")
     changes.envelope_rows(envelopes, read_table(spark, tables_dir, "catalog_items")) \
         .write.mode("errorifexists").parquet(f"{folder}/deployed_definitions")
     return envelopes.select("workspace_id", "model_name", "compatibility_level", "model_json",
@@ -458,8 +462,10 @@ def deploy_model_definitions(spark, tables_dir, out_dir=None):
 def rebind_reports(spark, tables_dir, out_dir=None):
     """Resolve rebind requests, write the new report bindings, return one outcome per request."""
     items = read_table(spark, tables_dir, "catalog_items")
-    outcomes = changes.rebind_outcomes(read_table(spark, tables_dir, "change_requests"), items).persist()
     folder = run_dir(spark, "rebind_reports", out_dir)
+    changes.rebind_outcomes(read_table(spark, tables_dir, "change_requests"), items) \
+        .write.mode("errorifexists").parquet(f"{folder}/outcomes")
+    outcomes = spark.read.parquet(f"{folder}/outcomes")
     changes.rebound_bindings(outcomes, items).write.mode("errorifexists").parquet(f"{folder}/report_bindings")
     return outcomes.select("request_id", "report_id", "target_model_id", "outcome")
 

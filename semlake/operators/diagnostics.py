@@ -120,24 +120,25 @@ def warm_perspective_columns(models: DataFrame, add_keys: bool = True) -> DataFr
             .distinct())
 
 
-def relationship_reachability(models: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def relationship_reachability(models: DataFrame) -> DataFrame:
     """Tables reachable from each table along relationships, with the fewest hops.
 
     Breadth-first search as repeated joins: each round extends the newest
     paths by one edge and keeps only pairs not reached before. Rounds are
-    bounded by the longest shortest path in any model; lineage is cut with
-    ``checkpoint()`` every few rounds.
+    bounded by the longest shortest path in any model. The edges and each
+    round's new pairs are checkpointed to the shared checkpoint folder, so
+    the plan stays flat and nothing is pinned in executor memory.
     """
     shared_dir(models.sparkSession)
     edges = (models.select("model_id", F.explode("doc.model.relationships").alias("r"))
              .select("model_id", F.col("r.fromTable").alias("src"), F.col("r.toTable").alias("dst"))
              .filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
-             .distinct())
-    edges = edges.persist()
-    reached = (edges.filter(F.col("src") != F.col("dst"))
-               .select("model_id", F.col("src").alias("from_table"), F.col("dst").alias("to_table"),
-                       F.lit(1).alias("hops")))
-    frontier = reached
+             .distinct()
+             .checkpoint())
+    frontier = (edges.filter(F.col("src") != F.col("dst"))
+                .select("model_id", F.col("src").alias("from_table"), F.col("dst").alias("to_table"),
+                        F.lit(1).alias("hops")))
+    reached = frontier
     hops = 1
     while True:
         hops += 1
@@ -149,16 +150,11 @@ def relationship_reachability(models: DataFrame, checkpoint_every: int = 4) -> D
                 .filter(F.col("from_table") != F.col("to_table"))
                 .distinct()
                 .join(reached, ["model_id", "from_table", "to_table"], "left_anti")
-                .withColumn("hops", F.lit(hops)))
-        if hops % checkpoint_every == 0:
-            step = step.checkpoint()
-        else:
-            step = step.persist()
+                .withColumn("hops", F.lit(hops))
+                .checkpoint())
         if step.isEmpty():
             break
         reached = reached.unionByName(step)
-        if hops % checkpoint_every == 0:
-            reached = reached.checkpoint()
         frontier = step
     return reached.select("model_id", "from_table", "to_table", F.col("hops").cast("int").alias("hops"))
 
