@@ -23,6 +23,7 @@ def utc_wall_clock(col: Column) -> Column:
 
 
 def coalesce_false(col: Column) -> Column:
+    """NULL as false."""
     return F.coalesce(col, F.lit(False))
 
 

@@ -50,62 +50,77 @@ def model_script(spark, tables_dir):
 
 
 def list_datasources(spark, tables_dir):
+    """Data sources declared by each model: name, type, connection."""
     return catalog.list_datasources(_models(spark, tables_dir))
 
 
 def list_tables(spark, tables_dir):
+    """Tables of each model with hidden flag (false when absent), data category and description."""
     return catalog.list_tables(_models(spark, tables_dir))
 
 
 def list_columns(spark, tables_dir):
+    """Columns of every model table with their data types; names kept exactly."""
     return catalog.list_columns(_models(spark, tables_dir))
 
 
 def list_partitions(spark, tables_dir):
+    """Partitions of every model table with storage mode and source query."""
     return catalog.list_partitions(_models(spark, tables_dir))
 
 
 def list_measures(spark, tables_dir):
+    """Measures of every model with owning table and expression as stored."""
     return catalog.list_measures(_models(spark, tables_dir))
 
 
 def list_hierarchies(spark, tables_dir):
+    """Hierarchy levels of every model table, with their zero-based position."""
     return catalog.list_hierarchies(_models(spark, tables_dir))
 
 
 def list_relationships(spark, tables_dir):
+    """Relationships of every model as from and to table and column."""
     return catalog.list_relationships(_models(spark, tables_dir))
 
 
 def list_roles(spark, tables_dir):
+    """Security roles of every model, one row per member (NULL member when none)."""
     return catalog.list_roles(_models(spark, tables_dir))
 
 
 def list_row_security(spark, tables_dir):
+    """Row filter expression of every role and table in every model."""
     return catalog.list_row_security(_models(spark, tables_dir))
 
 
 def list_calculation_items(spark, tables_dir):
+    """Items of every calculation group, with their zero-based position."""
     return catalog.list_calculation_items(_models(spark, tables_dir))
 
 
 def list_perspectives(spark, tables_dir):
+    """Members of every perspective: table, object name and object type."""
     return catalog.list_perspectives(_models(spark, tables_dir))
 
 
 def list_translations(spark, tables_dir):
+    """Translated captions of model objects per culture."""
     return catalog.list_translations(_models(spark, tables_dir))
 
 
 def list_expressions(spark, tables_dir):
+    """Shared expressions (parameters and source queries) of every model."""
     return catalog.list_expressions(_models(spark, tables_dir))
 
 
 def list_annotations(spark, tables_dir):
+    """Annotations on models and on their tables."""
     return catalog.list_annotations(_models(spark, tables_dir))
 
 
 def format_expressions(spark, tables_dir):
+    """Measure expressions and partition queries rewritten for HTML display."""
     return catalog.format_expressions(_models(spark, tables_dir))
 
 
@@ -117,46 +132,57 @@ def report_summary(spark, tables_dir):
 
 
 def report_pages(spark, tables_dir):
+    """One row per report page: size, type, visibility, background, wallpaper, alignment, counts."""
     return reports_op.report_pages(_reports(spark, tables_dir))
 
 
 def report_visuals(spark, tables_dir):
+    """One row per visual container: type, title, position, flags, field count, alt text, slicer type."""
     return reports_op.report_visuals(_reports(spark, tables_dir))
 
 
 def report_filters(spark, tables_dir):
+    """Report-level filters of every report with the model field each binds."""
     return reports_op.report_filters(_reports(spark, tables_dir))
 
 
 def page_filters(spark, tables_dir):
+    """Page-level filters of every report page with the model field each binds."""
     return reports_op.page_filters(_reports(spark, tables_dir))
 
 
 def visual_filters(spark, tables_dir):
+    """Visual-level filters with the bound field and the visual's own title."""
     return reports_op.visual_filters(_reports(spark, tables_dir))
 
 
 def visual_objects(spark, tables_dir):
+    """Model fields each visual uses, per projection slot, with active and sparkline flags."""
     return reports_op.visual_objects(_reports(spark, tables_dir))
 
 
 def visual_interactions(spark, tables_dir):
+    """Visual-to-visual interaction settings per page with their type names."""
     return reports_op.visual_interactions(_reports(spark, tables_dir))
 
 
 def report_bookmarks(spark, tables_dir):
+    """Bookmarks with their active page and each visual's hidden state."""
     return reports_op.report_bookmarks(_reports(spark, tables_dir))
 
 
 def custom_visuals(spark, tables_dir):
+    """Custom visuals each report declares and whether any of its visuals uses them."""
     return reports_op.custom_visuals(_reports(spark, tables_dir))
 
 
 def report_themes(spark, tables_dir):
+    """Theme files packaged with each report."""
     return reports_op.report_themes(_reports(spark, tables_dir))
 
 
 def report_images(spark, tables_dir):
+    """Image files packaged with each report."""
     return reports_op.report_images(_reports(spark, tables_dir))
 
 
@@ -244,18 +270,22 @@ def model_memory_by_capacity(spark, tables_dir):
 # ---------------------------------------------------------------- model diagnostics
 
 def lake_mode_models(spark, tables_dir):
+    """Whether each model reads lake tables directly (any DirectLake partition)."""
     return diagnostics.lake_mode_models(_models(spark, tables_dir))
 
 
 def model_sql_endpoint(spark, tables_dir):
+    """SQL endpoint host and database id of lake-mode models, from their DatabaseQuery."""
     return diagnostics.model_sql_endpoint(_models(spark, tables_dir))
 
 
 def lake_source_tables(spark, tables_dir):
+    """Table, partition and source of every DirectLake partition."""
     return diagnostics.lake_source_tables(_models(spark, tables_dir))
 
 
 def fallback_reasons(spark, tables_dir):
+    """Every fallback capture labelled with its reason text."""
     return diagnostics.fallback_reasons(read_table(spark, tables_dir, "fallback_status"))
 
 
@@ -265,14 +295,17 @@ def tables_to_frame(spark, tables_dir):
 
 
 def list_synonyms(spark, tables_dir):
+    """Linguistic synonyms per culture, entity and lower-cased term, with the bound object's type."""
     return diagnostics.list_synonyms(_models(spark, tables_dir))
 
 
 def warm_perspective_columns(spark, tables_dir):
+    """Columns to warm per perspective, including keys of relationships inside it."""
     return diagnostics.warm_perspective_columns(_models(spark, tables_dir))
 
 
 def relationship_reachability(spark, tables_dir):
+    """Tables reachable from each model table along relationships, with fewest hops."""
     return diagnostics.relationship_reachability(_models(spark, tables_dir))
 
 
@@ -284,6 +317,7 @@ def list_items(spark, tables_dir):
 
 
 def list_workspaces(spark, tables_dir, names=None):
+    """Workspaces sorted by name then id, optionally only those named in ``names``."""
     return estate.list_workspaces(read_table(spark, tables_dir, "workspaces"), names)
 
 
@@ -294,38 +328,46 @@ def resolve_ids(spark, tables_dir):
 
 
 def workspace_capacities(spark, tables_dir):
+    """Workspaces with their capacity's SKU, region and state (capacity ids compared ignoring case)."""
     return estate.workspace_capacities(read_table(spark, tables_dir, "workspaces"),
                                        read_table(spark, tables_dir, "capacities"))
 
 
 def html_table_rows(spark, tables_dir):
+    """Cells of the first HTML table of each stored limits page, named by header."""
     return pages.html_table_rows(read_table(spark, tables_dir, "limit_pages"))
 
 
 def sku_guardrails(spark, tables_dir):
+    """Capacity limits per SKU from the stored limits pages."""
     return estate.sku_guardrails(read_table(spark, tables_dir, "limit_pages"))
 
 
 def workspace_guardrails(spark, tables_dir):
+    """For each workspace on a capacity, the limits row of its SKU from the latest page."""
     return estate.workspace_guardrails(read_table(spark, tables_dir, "workspaces"),
                                        read_table(spark, tables_dir, "capacities"),
                                        read_table(spark, tables_dir, "limit_pages"))
 
 
 def lakehouse_details(spark, tables_dir):
+    """Lakehouse properties flattened, with the SQL endpoint connection expression."""
     return estate.lakehouse_details(read_table(spark, tables_dir, "service_responses"),
                                     read_table(spark, tables_dir, "workspaces"))
 
 
 def storage_accounts(spark, tables_dir):
+    """Dataflow storage accounts listed by the tenant."""
     return estate.storage_accounts(read_table(spark, tables_dir, "service_responses"))
 
 
 def table_inventory(spark, tables_dir):
+    """Lakehouse tables from every page of the table listings."""
     return estate.table_inventory(read_table(spark, tables_dir, "service_responses"))
 
 
 def estate_item_counts(spark, tables_dir):
+    """Distinct items of each type per workspace."""
     return estate.estate_item_counts(read_table(spark, tables_dir, "catalog_items"),
                                      read_table(spark, tables_dir, "workspaces"))
 
@@ -338,10 +380,12 @@ def refresh_request_status(spark, tables_dir):
 
 
 def refresh_failure_summary(spark, tables_dir):
+    """Per model and month of first status: requests completed, failed and unfinished."""
     return refresh.failure_summary(refresh.request_status(read_table(spark, tables_dir, "refresh_log")))
 
 
 def refresh_duration_percentiles(spark, tables_dir):
+    """Approximate median and 95th percentile of completed refresh durations per model."""
     return refresh.duration_percentiles(refresh.request_status(read_table(spark, tables_dir, "refresh_log")))
 
 
@@ -387,6 +431,7 @@ def summarize_total(spark, tables_dir):
 
 
 def summarize_columns(spark, tables_dir):
+    """Distinct (order status, order priority) combinations present in orders."""
     return semantic.summarize_columns(read_table(spark, tables_dir, "orders"),
                                       ["o_orderstatus", "o_orderpriority"], ["order_status", "order_priority"])
 
@@ -399,6 +444,7 @@ def top_n(spark, tables_dir):
 
 
 def select_columns(spark, tables_dir):
+    """Customers projected to key, name and segment under new names."""
     return semantic.select_columns(read_table(spark, tables_dir, "customer"),
                                    {"c_custkey": "customer_key", "c_name": "customer_name",
                                     "c_mktsegment": "segment"})
@@ -418,10 +464,12 @@ def read_table_preview(spark, tables_dir):
 
 
 def column_statistics(spark, tables_dir):
+    """Exact cardinality and NULL count of every star-schema column, highest first."""
     return semantic.column_statistics({t: read_table(spark, tables_dir, t) for t in STAR_TABLES})
 
 
 def column_statistics_approx(spark, tables_dir):
+    """Estimated cardinality of every star-schema column (HyperLogLog++)."""
     return semantic.column_statistics_approx({t: read_table(spark, tables_dir, t) for t in STAR_TABLES})
 
 

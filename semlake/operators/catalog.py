@@ -20,6 +20,7 @@ def _tables(models: DataFrame) -> DataFrame:
 
 
 def list_models(models: DataFrame) -> DataFrame:
+    """Models with default mode, lake behaviour and compatibility level."""
     return models.select(
         "model_id", "model_name",
         F.col("doc.model.defaultMode").alias("default_mode"),
@@ -29,16 +30,19 @@ def list_models(models: DataFrame) -> DataFrame:
 
 
 def model_script(models: DataFrame) -> DataFrame:
+    """The decoded definition text of each model, unchanged."""
     return models.select("model_id", "script")
 
 
 def list_datasources(models: DataFrame) -> DataFrame:
+    """One row per data source of each model."""
     return models.select("model_id", F.explode("doc.model.dataSources").alias("d")).select(
         "model_id", F.col("d.name").alias("datasource_name"),
         F.col("d.type").alias("datasource_type"), F.col("d.connection").alias("connection"))
 
 
 def list_tables(models: DataFrame) -> DataFrame:
+    """One row per model table; hidden defaults to false."""
     return _tables(models).select(
         "model_id", F.col("t.name").alias("table_name"),
         coalesce_false(F.col("t.isHidden")).alias("hidden"),
@@ -47,6 +51,7 @@ def list_tables(models: DataFrame) -> DataFrame:
 
 
 def list_columns(models: DataFrame) -> DataFrame:
+    """One row per column of each model table."""
     return (_tables(models)
             .select("model_id", F.col("t.name").alias("table_name"), F.explode("t.columns").alias("c"))
             .select("model_id", "table_name", F.col("c.name").alias("column_name"),
@@ -54,6 +59,7 @@ def list_columns(models: DataFrame) -> DataFrame:
 
 
 def list_partitions(models: DataFrame) -> DataFrame:
+    """One row per partition of each model table."""
     return (_tables(models)
             .select("model_id", F.col("t.name").alias("table_name"),
                     F.explode("t.partitions").alias("p"))
@@ -62,6 +68,7 @@ def list_partitions(models: DataFrame) -> DataFrame:
 
 
 def list_measures(models: DataFrame) -> DataFrame:
+    """One row per measure of each model table."""
     return (_tables(models)
             .select("model_id", F.col("t.name").alias("table_name"), F.explode("t.measures").alias("m"))
             .select("model_id", "table_name", F.col("m.name").alias("measure_name"),
@@ -69,6 +76,7 @@ def list_measures(models: DataFrame) -> DataFrame:
 
 
 def list_hierarchies(models: DataFrame) -> DataFrame:
+    """One row per level of each hierarchy, with its zero-based position."""
     return (_tables(models)
             .select("model_id", F.col("t.name").alias("table_name"),
                     F.explode("t.hierarchies").alias("h"))
@@ -80,6 +88,7 @@ def list_hierarchies(models: DataFrame) -> DataFrame:
 
 
 def list_relationships(models: DataFrame) -> DataFrame:
+    """One row per relationship of each model."""
     return models.select("model_id", F.explode("doc.model.relationships").alias("r")).select(
         "model_id", F.col("r.fromTable").alias("from_table"), F.col("r.fromColumn").alias("from_column"),
         F.col("r.toTable").alias("to_table"), F.col("r.toColumn").alias("to_column"))
@@ -101,6 +110,7 @@ def list_roles(models: DataFrame, include_members: bool = True) -> DataFrame:
 
 
 def list_row_security(models: DataFrame) -> DataFrame:
+    """One row per table permission of each role."""
     return (models.select("model_id", F.explode("doc.model.roles").alias("r"))
             .select("model_id", F.col("r.name").alias("role_name"),
                     F.explode("r.tablePermissions").alias("p"))
@@ -109,6 +119,7 @@ def list_row_security(models: DataFrame) -> DataFrame:
 
 
 def list_calculation_items(models: DataFrame) -> DataFrame:
+    """One row per calculation item, with its zero-based position."""
     return (_tables(models)
             .select("model_id", F.col("t.name").alias("table_name"),
                     F.posexplode("t.calculationGroup.calculationItems").alias("item_ordinal", "i"))
@@ -138,6 +149,7 @@ def list_perspectives(models: DataFrame) -> DataFrame:
 
 
 def list_translations(models: DataFrame) -> DataFrame:
+    """One row per translation of each culture."""
     return (models.select("model_id", F.explode("doc.model.cultures").alias("c"))
             .select("model_id", F.col("c.name").alias("culture_name"),
                     F.explode("c.translations").alias("t"))
@@ -146,6 +158,7 @@ def list_translations(models: DataFrame) -> DataFrame:
 
 
 def list_expressions(models: DataFrame) -> DataFrame:
+    """One row per shared expression of each model."""
     return models.select("model_id", F.explode("doc.model.expressions").alias("e")).select(
         "model_id", F.col("e.name").alias("expression_name"), F.col("e.expression").alias("expression"))
 

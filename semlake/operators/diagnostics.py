@@ -63,6 +63,7 @@ def lake_source_tables(models: DataFrame) -> DataFrame:
 
 
 def fallback_label(code):
+    """Reason text of a fallback code; NULL for unknown codes."""
     names = F.array(*[F.lit(n) for n in FALLBACK_REASONS])
     return F.when(code.between(0, len(FALLBACK_REASONS) - 1), F.get(names, code))
 

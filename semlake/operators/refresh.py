@@ -23,6 +23,7 @@ EVENT_COLUMNS = ["request_id", "model_id", "status_at", "logged_at", "table_name
 
 
 def status_rank(status: Column) -> Column:
+    """Position of a status in the tie-break order (0 for unknown)."""
     return F.coalesce(F.array_position(F.array(*[F.lit(s) for s in STATUS_ORDER]), status), F.lit(0))
 
 

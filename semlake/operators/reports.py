@@ -50,6 +50,7 @@ def visuals(reports: DataFrame) -> DataFrame:
 
 
 def report_summary(reports: DataFrame) -> DataFrame:
+    """Per report: page, custom visual, theme, image and report-filter counts (never NULL)."""
     def package_items(kind: int) -> Column:
         return F.aggregate(
             F.filter(F.coalesce(F.col("doc.resourcePackages"), F.array()),
@@ -82,6 +83,7 @@ def _fill(fill: Column) -> tuple[Column, Column]:
 
 
 def report_pages(reports: DataFrame) -> DataFrame:
+    """Per page: size, type, visibility, background, wallpaper, alignment, visual and filter counts."""
     w, h, opt = F.col("s.width"), F.col("s.height"), F.col("s.displayOption")
     page_type = (F.when((opt == 3) & (w == 320) & (h == 240), F.lit("Tooltip"))
                  .when((w == 816) & (h == 1056), F.lit("Letter"))
@@ -121,6 +123,7 @@ def _visual_title() -> Column:
 
 
 def report_visuals(reports: DataFrame) -> DataFrame:
+    """Per visual container: type, title, position, flags, field count, alt text, slicer type."""
     sv = F.col("vcfg.singleVisual")
     vtype = _visual_type()
     hidden = F.coalesce(F.col("vcfg.singleVisualGroup.isHidden"),
@@ -157,12 +160,14 @@ def report_visuals(reports: DataFrame) -> DataFrame:
 
 
 def report_filters(reports: DataFrame) -> DataFrame:
+    """Report-level filters; a malformed element keeps its row with NULL fields."""
     return (reports.select("report_id", F.explode(_filter_list(F.col("doc.filters"))).alias("f"))
             .select("report_id", F.from_json("f", schemas.FILTER).alias("f"))
             .select("report_id", *filter_columns(F.col("f"))))
 
 
 def page_filters(reports: DataFrame) -> DataFrame:
+    """Page-level filters of every page."""
     return (pages(reports)
             .select("report_id", F.col("s.name").alias("page_id"), F.col("s.displayName").alias("page_name"),
                     F.explode(_filter_list(F.col("s.filters"))).alias("f"))
@@ -171,6 +176,7 @@ def page_filters(reports: DataFrame) -> DataFrame:
 
 
 def visual_filters(reports: DataFrame) -> DataFrame:
+    """Visual-level filters with the title of the same container."""
     return (visuals(reports)
             .select("report_id", "page_id", "page_name", F.col("vcfg.name").alias("visual_id"),
                     _visual_title().alias("visual_title"),
@@ -289,6 +295,7 @@ def field_uses(reports: DataFrame) -> DataFrame:
 
 
 def visual_interactions(reports: DataFrame) -> DataFrame:
+    """Page interactions; unknown or missing type ids give a NULL type name."""
     names = F.array(*[F.lit(n) for n in INTERACTION_TYPES])
     return (pages(reports)
             .select("report_id", F.col("s.name").alias("page_id"), F.col("s.displayName").alias("page_name"),
@@ -330,6 +337,7 @@ def report_bookmarks(reports: DataFrame) -> DataFrame:
 
 
 def custom_visuals(reports: DataFrame) -> DataFrame:
+    """Declared custom visuals and whether a visual of the same report uses each."""
     types = F.flatten(F.transform(
         F.coalesce(F.col("doc.sections"), F.array()),
         lambda s: F.transform(F.coalesce(s.getField("visualContainers"), F.array()),
@@ -348,10 +356,12 @@ def _package_items(reports: DataFrame, kind: int, prefix: str) -> DataFrame:
 
 
 def report_themes(reports: DataFrame) -> DataFrame:
+    """Items of resource packages of type 2."""
     return _package_items(reports, 2, "theme")
 
 
 def report_images(reports: DataFrame) -> DataFrame:
+    """Items of resource packages of type 1."""
     return _package_items(reports, 1, "image")
 
 

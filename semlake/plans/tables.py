@@ -78,6 +78,7 @@ def _folder_bytes(spark: SparkSession, path: str) -> int:
 
 
 def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()
     return next(r.data_type for r in rows if r.col_name == "Location")
 

@@ -23,6 +23,7 @@ MAIN_PART = {"Report": "report.json", "SemanticModel": "model.bim"}
 
 
 def main_part_path(item_type: Column) -> Column:
+    """Path of the main definition part for an item type."""
     expr = None
     for kind, path in MAIN_PART.items():
         expr = (F.when(item_type == kind, F.lit(path)) if expr is None
