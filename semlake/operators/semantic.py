@@ -48,11 +48,18 @@ class Measure:
     agg: str = "sum"
 
 
+@dataclass
+class Ratio:
+    """A measure defined as one measure divided by another (NULL when the denominator is 0 or NULL)."""
+    numerator: str
+    denominator: str
+
+
 @dataclass
 class SemanticModel:
     tables: dict[str, DataFrame]
     relationships: list[Relationship] = field(default_factory=list)
-    measures: dict[str, Measure] = field(default_factory=dict)
+    measures: dict[str, Measure | Ratio] = field(default_factory=dict)
 
     def path(self, start: str, goal: str) -> list[Relationship]:
         """The unique relationship path from ``start`` to ``goal``; error when none or several."""
@@ -87,41 +94,53 @@ def parse_column_ref(ref: str) -> tuple[str, str]:
 
 
 _ADDITIVE = {"sum": (F.sum, F.sum), "count": (F.count, F.sum), "min": (F.min, F.min), "max": (F.max, F.max)}
+_AGG = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "count_distinct": F.count_distinct, "avg": F.avg}
 
 
-def evaluate_measure(model: SemanticModel, measure: str, columns: list[str],
-                     names: list[str] | None = None, measure_name: str | None = None) -> DataFrame:
-    """One measure grouped by table-qualified columns.
+def evaluate_measures(model: SemanticModel, measures: list[str], columns: list[str],
+                      names: list[str] | None = None) -> DataFrame:
+    """Measures of one table grouped by table-qualified columns, in one pass over the table.
 
-    ``names`` renames the group columns; ``measure_name`` names the result.
+    Only the tables the columns need are joined, along the relationships
+    outward from the measures' table (left joins: rows whose chain breaks
+    keep NULL attributes). When every base measure is additive, the table is
+    pre-aggregated by its foreign keys before the first join. Ratio
+    measures are computed from their aggregated parts.
     """
-    m = model.measures[measure]
+    base: list[str] = []
+    for name in measures:
+        m = model.measures[name]
+        for part in ((m.numerator, m.denominator) if isinstance(m, Ratio) else (name,)):
+            if part not in base:
+                base.append(part)
+    owners = {model.measures[b].table for b in base}
+    if len(owners) != 1:
+        raise ValueError(f"measures {measures} span tables {sorted(owners)}")
+    fact_name = owners.pop()
     refs = [parse_column_ref(c) for c in columns]
     names = names or [c for _, c in refs]
-    out_name = measure_name or measure
-    fact = model.tables[m.table]
 
     # Every relationship needed, in breadth order, each joined once.
     needed: list[Relationship] = []
     for table, _ in refs:
-        for rel in model.path(m.table, table):
+        for rel in model.path(fact_name, table):
             if rel not in needed:
                 needed.append(rel)
-    local = [(c, n) for (t, c), n in zip(refs, names) if t == m.table]
-    first_hop = [r for r in needed if r.from_table == m.table]
-
-    value = m.value().alias("_v")
-    if m.agg in _ADDITIVE and needed:
-        partial, final = _ADDITIVE[m.agg]
-        keys = sorted({r.from_column for r in first_hop} | {c for c, _ in local})
-        current = fact.groupBy(*keys).agg(partial(value).alias("_v"))
-        final_agg = final("_v")
+    local = [c for t, c in refs if t == fact_name]
+    first_hop = [r for r in needed if r.from_table == fact_name]
+
+    fact = model.tables[fact_name]
+    values = [model.measures[b].value().alias(f"_v{i}") for i, b in enumerate(base)]
+    if needed and all(model.measures[b].agg in _ADDITIVE for b in base):
+        keys = sorted({r.from_column for r in first_hop} | set(local))
+        current = fact.groupBy(*keys).agg(*[_ADDITIVE[model.measures[b].agg][0](v).alias(f"_v{i}")
+                                            for i, (b, v) in enumerate(zip(base, values))])
+        finals = [_ADDITIVE[model.measures[b].agg][1](f"_v{i}") for i, b in enumerate(base)]
     else:
-        current = fact.select("*", value)
-        final_agg = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max,
-                     "count_distinct": F.count_distinct, "avg": F.avg}[m.agg]("_v")
+        current = fact.select("*", *values)
+        finals = [_AGG[model.measures[b].agg](f"_v{i}") for i, b in enumerate(base)]
 
-    aliases = {m.table: "t0"}
+    aliases = {fact_name: "t0"}
     current = current.alias("t0")
     for i, rel in enumerate(needed, start=1):
         alias = f"t{i}"
@@ -130,15 +149,33 @@ def evaluate_measure(model: SemanticModel, measure: str, columns: list[str],
         current = current.join(right, cond, "left")
         aliases[rel.to_table] = alias
     group = [F.col(f"{aliases[t]}.{c}").alias(n) for (t, c), n in zip(refs, names)]
-    return current.groupBy(*group).agg(final_agg.alias(out_name))
+    out = current.groupBy(*group).agg(*[f.alias(b) for f, b in zip(finals, base)])
+    result = []
+    for name in measures:
+        m = model.measures[name]
+        if isinstance(m, Ratio):
+            den = F.col(m.denominator)
+            result.append(F.when(den != 0, F.col(m.numerator) / den).alias(name))
+        else:
+            result.append(F.col(name))
+    return out.select(*names, *result)
+
+
+def evaluate_measure(model: SemanticModel, measure: str, columns: list[str],
+                     names: list[str] | None = None, measure_name: str | None = None) -> DataFrame:
+    """One measure grouped by table-qualified columns (see ``evaluate_measures``)."""
+    out = evaluate_measures(model, [measure], columns, names)
+    return out.withColumnRenamed(measure, measure_name) if measure_name else out
 
 
 def summarize_total(model: SemanticModel, measure: str, name: str) -> DataFrame:
     """Grand total of a measure in one row under ``name``."""
     m = model.measures[measure]
-    agg = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max,
-           "count_distinct": F.count_distinct, "avg": F.avg}[m.agg]
-    return model.tables[m.table].agg(agg(m.value()).alias(name))
+    if isinstance(m, Ratio):
+        num, den = model.measures[m.numerator], model.measures[m.denominator]
+        parts = model.tables[num.table].agg(_AGG[num.agg](num.value()).alias("n"), _AGG[den.agg](den.value()).alias("d"))
+        return parts.select(F.when(F.col("d") != 0, F.col("n") / F.col("d")).alias(name))
+    return model.tables[m.table].agg(_AGG[m.agg](m.value()).alias(name))
 
 
 def summarize_columns(df: DataFrame, columns: list[str], names: list[str] | None = None) -> DataFrame:

@@ -322,3 +322,29 @@ def test_system_views_answer_sql(spark, data_root):
     n = spark.sql("SELECT count(*) AS n FROM sv_column_dictionaries WHERE column_type = 'BASIC_DATA' "
                   "AND NOT is_row_number").first().n
     assert n == storage.system_view_query(read_table(spark, d, "column_dictionaries")).count()
+
+
+def test_several_measures_in_one_pass(spark, data_root):
+    from semlake import jobs
+
+    d = str(data_root / "sf0.01")
+    model = jobs.star_model(spark, d)
+    model.measures["lines"] = semantic.Measure("lineitem", lambda: F.lit(1), "count")
+    model.measures["orders"] = semantic.Measure("lineitem", lambda: F.col("l_orderkey"), "count_distinct")
+    model.measures["revenue_per_line"] = semantic.Ratio("revenue", "lines")
+    out = semantic.evaluate_measures(model, ["revenue", "lines", "orders", "revenue_per_line"],
+                                     ["region[r_name]"], names=["region_name"])
+    li = read_table(spark, d, "lineitem")
+    assert out.agg(F.sum("lines")).first()[0] == li.count()
+    by_region = {r.region_name: r for r in out.collect()}
+    joined = (li.join(read_table(spark, d, "orders"), li.l_orderkey == F.col("o_orderkey"), "left")
+              .join(read_table(spark, d, "customer"), F.col("o_custkey") == F.col("c_custkey"), "left")
+              .join(read_table(spark, d, "nation"), F.col("c_nationkey") == F.col("n_nationkey"), "left")
+              .join(read_table(spark, d, "region"), F.col("n_regionkey") == F.col("r_regionkey"), "left"))
+    expected = {r.r_name: r for r in joined.groupBy("r_name").agg(
+        F.count_distinct("l_orderkey").alias("orders"), F.count(F.lit(1)).alias("lines")).collect()}
+    for region, r in by_region.items():
+        assert (r.orders, r.lines) == (expected[region].orders, expected[region].lines)
+        assert abs(float(r.revenue_per_line) - float(r.revenue) / r.lines) < 1e-6
+    single = semantic.evaluate_measure(model, "revenue", ["region[r_name]"], names=["region_name"]).collect()
+    assert {r.region_name: r.revenue for r in single} == {k: v.revenue for k, v in by_region.items()}
