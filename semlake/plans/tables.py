@@ -83,6 +83,31 @@ def table_location(spark: SparkSession, table: str) -> str:
     return next(r.data_type for r in rows if r.col_name == "Location")
 
 
+def table_file_stats(spark: SparkSession, database: str) -> DataFrame:
+    """Per catalog table of ``database``: data files, rows and bytes, from the files' metadata.
+
+    Reads only the hidden ``_metadata`` column, so no data column is decoded.
+    Columns: table_name, file_count, row_count, size_bytes.
+    """
+    parts = []
+    for t in spark.catalog.listTables(database):
+        if t.isTemporary:
+            continue
+        files = (spark.table(f"{database}.{t.name}")
+                 .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
+                 .groupBy("path").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("size")))
+        parts.append(files.agg(F.count(F.lit(1)).alias("file_count"), F.sum("rows").alias("row_count"),
+                               F.sum("size").alias("size_bytes"))
+                     .select(F.lit(t.name).alias("table_name"), "file_count", "row_count", "size_bytes"))
+    schema = "table_name string, file_count long, row_count long, size_bytes long"
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def compact_table(spark: SparkSession, table: str, target_file_bytes: int = 128 * 1024 * 1024,
                   new_location: str | None = None) -> dict:
     """Rewrite ``table`` into fewer, larger files and repoint it; rows are unchanged.

@@ -57,6 +57,8 @@ def test_compaction_keeps_rows_and_reduces_files(spark, data_root, scratch_dir):
     log = read_table(spark, str(data_root / "sf0.01"), "refresh_log")
     log.repartition(50).write.format("parquet").option("path", f"{scratch_dir}/log").saveAsTable(f"{db}.log")
     before = _multiset(spark.table(f"{db}.log"))
+    stats = tables.table_file_stats(spark, db).first()
+    assert (stats.table_name, stats.file_count, stats.row_count) == ("log", 50, sum(before.values()))
     out = tables.compact_tables(spark, db).collect()
     assert len(out) == 1 and out[0].files_before == 50 and out[0].files_after < 50
     assert out[0].row_count == sum(before.values())
