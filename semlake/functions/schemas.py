@@ -15,10 +15,10 @@ No schema is inferred. Conventions that keep loosely typed documents usable:
   the level that needs them.
 """
 
-# Reference to a model field: {Property, Expression: {SourceRef: {Entity?, Source?}}}
+# A model field: {Property, Expression: {SourceRef: {Entity?, Source?}}}
 REF = "struct<Property: string, Expression: struct<SourceRef: struct<Entity: string, Source: string>>>"
 
-# Hierarchy level reference.
+# A hierarchy level of a model field.
 LEVEL = (
     "struct<Level: string, Expression: struct<Hierarchy: struct<Hierarchy: string, "
     "Expression: struct<SourceRef: struct<Entity: string, Source: string>>>>>"

@@ -28,6 +28,7 @@ def _models(spark, *docs):
 # ---------------------------------------------------------------- decoding
 
 def test_decode_errors_and_round_trip(spark):
+    # Deliberately corrupted payloads, made up for this test.
     rows = [
         envelope(1, "Report", {"sections": []}),
         envelope(2, "Report", {}, raw_payload="not base64!"),
