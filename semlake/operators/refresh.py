@@ -30,12 +30,11 @@ def status_rank(status: Column) -> Column:
 def distinct_events(log: DataFrame) -> DataFrame:
     """Events with lower-case request ids, exact repeats once.
 
-    Rows are hash-partitioned by request id first: that one shuffle serves
-    both the de-duplication (all columns) and any later per-request
-    aggregation, instead of shuffling the events twice.
+    The de-duplication is a partial (map-side) aggregation, so an event
+    delivered very many times is collapsed before any shuffle; per-request
+    aggregation then shuffles only distinct events.
     """
-    return (log.select(F.lower("request_id").alias("request_id"), *EVENT_COLUMNS[1:])
-            .repartition("request_id").distinct())
+    return log.select(F.lower("request_id").alias("request_id"), *EVENT_COLUMNS[1:]).distinct()
 
 
 def event_order_key() -> Column:
