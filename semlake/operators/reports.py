@@ -428,7 +428,9 @@ def unused_model_objects(models: DataFrame, uses: DataFrame, items: DataFrame) -
     """
     objects = model_fields(models, ("Column", "Measure"))
     bindings = report_bindings(items).filter(F.col("bound_model_id").isNotNull())
-    used = (uses.join(bindings, "report_id")
+    # Uses repeat heavily within a report: collapse them (map-side) before the join.
+    used = (uses.select("report_id", "table_name", "object_name", "object_type").distinct()
+            .join(bindings, "report_id")
             .select(F.col("bound_model_id").alias("model_id"), "table_name", "object_name", "object_type")
             .distinct())
     counts = bindings.groupBy(F.col("bound_model_id").alias("model_id")) \
