@@ -38,3 +38,18 @@ def test_measure_scans_only_needed_tables_and_columns(spark, data_root):
 def test_model_filter_reaches_the_scan(spark, data_root):
     plan = _plan(jobs.list_models(spark, str(data_root / "sf0.001")))
     assert "EqualTo(item_type,SemanticModel)" in plan
+
+
+def test_aggregations_combine_map_side_before_shuffling(spark, data_root):
+    d = str(data_root / "sf0.001")
+    # Current fetch per item: a partial min_by runs before the shuffle on item_id.
+    assert "partial_min_by" in _plan(jobs.list_models(spark, d))
+    # Revenue: the fact table is pre-aggregated by order key, then again after the joins.
+    assert _plan(jobs.evaluate_measure(spark, d)).count("partial_sum") >= 2
+    # Request status: events are de-duplicated, then reduced per request, both with partial steps.
+    plan = _plan(jobs.refresh_request_status(spark, d))
+    assert "partial_max_by" in plan and plan.count("HashAggregate") >= 2
+    # Sketches merge map-side.
+    assert "partial_approx_count_distinct" in _plan(jobs.column_statistics_approx(spark, d))
+    assert "partial_percentile_approx" in _plan(jobs.refresh_duration_percentiles(spark, d))
+
