@@ -17,6 +17,22 @@ from pyspark.sql import functions as F
 from semlake.session import shared_dir
 
 
+def positioned(df: DataFrame, group_cols: list[str], order: list[Column],
+               num_partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned on (group, order), with their partition (_pid) and position (_mid).
+
+    The result is checkpointed so every later use sees the same positions.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc() for c in group_cols] + list(order)
+    shared_dir(spark)
+    return (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .checkpoint())
+
+
 def row_number_by_group(df: DataFrame, group_cols: list[str], order: list[Column],
                         name: str = "row_number", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... within each group of ``group_cols`` in ``order``.
@@ -24,17 +40,7 @@ def row_number_by_group(df: DataFrame, group_cols: list[str], order: list[Column
     ``order`` must be a total order within a group (break every tie), or the
     numbering of tied rows is arbitrary.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc() for c in group_cols] + list(order)
-    # Positions are fixed once: both branches below must see the same range
-    # bounds and row positions, so the numbered rows are checkpointed (the
-    # folder is the cluster's checkpoint folder).
-    shared_dir(spark)
-    ordered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint())
+    ordered = positioned(df, group_cols, order, num_partitions)
     counts = (ordered.groupBy("_pid", *group_cols)
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")))
     # Rows of one group before partition _pid: a running sum over the small count table.

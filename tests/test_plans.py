@@ -279,6 +279,10 @@ def test_row_number_by_group_matches_window_with_a_hot_group(spark):
     got = row_number_by_group(df, ["g"], order, num_partitions=8)
     want = df.withColumn("row_number", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert _multiset(got.select(*want.columns)) == _multiset(want)
+    # The hot group (key 0, two thirds of the rows) is spread over several partitions.
+    from semlake.functions.ranking import positioned
+    spread = positioned(df, ["g"], order, num_partitions=8).filter("g = 0").select("_pid").distinct().count()
+    assert spread > 1
 
 
 def test_measure_groups_sum_to_total_and_path_errors(spark, data_root):
