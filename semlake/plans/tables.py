@@ -52,8 +52,9 @@ def load_table(spark: SparkSession, source: str, table: str, mode: str = "Overwr
     if LOAD_FORMATS[ext] == "parquet":
         df = spark.read.parquet(source)
     else:
-        reader = spark.read.option("header", True).option("sep", ",").option("multiLine", True) \
-            .option("escape", '"')
+        reader = (spark.read.option("header", True).option("sep", ",").option("multiLine", True)
+                  .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
         if exists:
             reader = reader.schema(spark.table(table).schema)
         else:

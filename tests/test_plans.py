@@ -35,15 +35,24 @@ def _multiset(df):
 
 def test_load_parquet_then_csv_and_refusals(spark, data_root, scratch_dir):
     items = read_table(spark, str(data_root / "sf0.001"), "catalog_items")
+    # Odd rows made up for the test: padded names, empty and NULL text, quotes, commas, line breaks.
+    odd = spark.createDataFrame([(1, 2, "  padded  ", "Report", None, ""), (3, 4, 'say "hi", then\nbye', "Lakehouse", 7, None)],
+                                items.schema)
+    items = items.unionByName(odd)
     items.coalesce(1).write.parquet(f"{scratch_dir}/pq")
-    items.coalesce(1).write.option("header", True).option("escape", '"').csv(f"{scratch_dir}/csv")
+    (items.coalesce(1).write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch_dir}/csv"))
     pq_file = spark.read.parquet(f"{scratch_dir}/pq").inputFiles()[0]
     csv_file = spark.read.csv(f"{scratch_dir}/csv").inputFiles()[0]
     table = f"{_db(spark, scratch_dir)}.items"
     tables.load_table(spark, pq_file, table)
     loaded = tables.load_table(spark, csv_file, table, "Append")
     assert loaded.schema == items.schema
-    doubled = Counter({k: 2 * v for k, v in _multiset(items).items()})
+    # An empty CSV field loads as NULL, so the made-up empty description comes back NULL once.
+    expected = Counter({k: 2 * v for k, v in _multiset(items).items()})
+    expected[(1, 2, "  padded  ", "Report", None, "")] -= 1
+    expected[(1, 2, "  padded  ", "Report", None, None)] += 1
+    doubled = +expected
     assert _multiset(loaded) == doubled
     with pytest.raises(ValueError):
         tables.load_table(spark, pq_file, table, "Merge")
