@@ -496,3 +496,35 @@ def visual_type_usage(d):
         count, reports, is_custom = stats.get(vtype, (0, set(), False))
         stats[vtype] = (count + 1, reports | {rid}, is_custom or custom)
     return [(t, c, len(r), cu) for t, (c, r, cu) in stats.items()]
+
+
+def apply_measure_changes(d):
+    """Sequential simulation: requests applied one by one to a mutable set of measure names."""
+    models = {}
+    for mid, (row, doc) in current(d, "SemanticModel").items():
+        tables = {t.get("name") for t in g(doc, "model", "tables") or []}
+        names = {m.get("name") for t in g(doc, "model", "tables") or [] for m in t.get("measures") or []}
+        models[mid] = (row["workspace_id"], row["display_name"], tables, names)
+    reqs = sorted((r for r in rows(d, "change_requests") if r["action"] in ("add_measure", "update_measure")),
+                  key=lambda r: (r["requested_at"], r["request_id"]))
+    out = []
+    for r in reqs:
+        cands = [mid for mid, (ws, name, _, _) in models.items()
+                 if ws == r["workspace_id"] and name == r["model_name"]]
+        if not cands:
+            out.append((r["request_id"], r["action"], None, "model_not_found"))
+            continue
+        mid = min(cands)
+        _, _, tables, names = models[mid]
+        if r["action"] == "add_measure":
+            if r["object_name"] in names:
+                outcome = "measure_exists"
+            elif r["table_name"] not in tables:
+                outcome = "table_not_found"
+            else:
+                names.add(r["object_name"])
+                outcome = "added"
+        else:
+            outcome = "updated" if r["object_name"] in names else "no_match"
+        out.append((r["request_id"], r["action"], mid, outcome))
+    return out

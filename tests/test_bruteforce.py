@@ -34,6 +34,7 @@ CASES = {
     "report_field_lineage": brute.report_field_lineage,
     "unused_model_objects": brute.unused_model_objects,
     "visual_type_usage": brute.visual_type_usage,
+    "apply_measure_changes": brute.apply_measure_changes,
 }
 
 
