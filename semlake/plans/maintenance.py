@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from semlake.operators.diagnostics import fallback_reasons, tables_to_frame
 from semlake.operators.storage import resident_columns
 from semlake.plans.tables import RefreshFailed, log_refresh
+from semlake.session import shared_dir
 
 Refresh = Callable[[int, list], None]
 Reader = Callable[[int, str], DataFrame]
@@ -38,7 +39,8 @@ def frame_fallback_tables(spark: SparkSession, fallback: DataFrame, refresh: Ref
     """
     if labels_path:
         fallback_reasons(fallback).write.mode("errorifexists").parquet(labels_path)
-    targets = tables_to_frame(fallback).persist()
+    shared_dir(spark)
+    targets = tables_to_frame(fallback).checkpoint()
     for row in targets.select("model_id", F.split("tables_to_frame", ", ").alias("tables")).toLocalIterator():
         run_refresh(spark, row.model_id, list(row.tables), refresh, log_table)
     return targets
