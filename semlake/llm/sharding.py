@@ -17,7 +17,7 @@ on the corpus.
 from __future__ import annotations
 
 from bisect import bisect_right
-from itertools import accumulate, groupby
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -91,12 +91,11 @@ def minimax_cuts(rows: DataFrame, shards: int) -> list[int]:
         if not unsure:
             ends = _fill(sums, enough, shards, beyond=0)
             return [ranges[end - 1].high for end in ends if 0 < end < len(ranges)]
-        inside = F.lit(False)
-        for _, run in groupby(sorted(unsure), key=lambda i, n=iter(range(len(ranges))): i - next(n)):
-            members = list(run)
-            inside = inside | F.col("hash").between(ranges[members[0]].low, ranges[members[-1]].high)
+        # Bounds only close in, so ranges that are still unsure come from the last pass.
+        parts = [ranges[i].low >> (64 - bits) for i in sorted(unsure)]
+        inside = rows.filter(F.shiftright("hash", 64 - bits).isin(parts))
         bits = min(64, bits + MORE_BITS)
-        ranges = sorted([r for i, r in enumerate(ranges) if i not in unsure] + _range_sums(rows.filter(inside), bits))
+        ranges = sorted([r for i, r in enumerate(ranges) if i not in unsure] + _range_sums(inside, bits))
 
 
 def _oversized(rows: DataFrame, shards: int) -> list[int]:

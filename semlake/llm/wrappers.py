@@ -49,8 +49,8 @@ TEMPLATE_WORDS = frozenset(
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: Pages of a host from which on equal text in a slot counts as template.
 FEWEST_PAGES = 3
-#: Parts of the longest sequence that is looked for twice in a row.
-LONGEST_REPEAT = 64
+#: A sequence of up to 32 parts that follows itself, with a character for each part.
+REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
 
 
 class Block(NamedTuple):
@@ -71,7 +71,7 @@ def blocks(html: str) -> tuple[list[Block], list[str]]:
 
     A slot is ``#`` and the elements that are open there.
     """
-    found, stream, open_, text = [], [], [], []
+    found, stream, open_, names, text = [], [], [], [], []
     at = 0
 
     def end_block() -> None:
@@ -84,7 +84,7 @@ def blocks(html: str) -> tuple[list[Block], list[str]]:
     def close(index: int) -> None:
         for label in reversed(open_[index:]):
             stream.append("/" + label)
-        del open_[index:]
+        del open_[index:], names[index:]
 
     for match in TOKEN.finditer(html):
         text.append(html[at:match.start()])
@@ -94,7 +94,6 @@ def blocks(html: str) -> tuple[list[Block], list[str]]:
             text.append(" " * (name == "br"))
             continue
         end_block()
-        names = [label.partition(".")[0] for label in open_]
         if match["close"]:
             if name in names:
                 close(len(names) - 1 - names[::-1].index(name))
@@ -105,6 +104,7 @@ def blocks(html: str) -> tuple[list[Block], list[str]]:
         stream.append(label)
         if name not in EMPTY:
             open_.append(label)
+            names.append(name)
     text.append(html[at:])
     end_block()
     close(0)
@@ -113,18 +113,14 @@ def blocks(html: str) -> tuple[list[Block], list[str]]:
 
 def folded(parts: list) -> list:
     """``parts`` with each run of parts that follow themselves as one repeated group."""
-    result: list = []
-    for part in parts:
-        result.append(part)
-        for size in range(1, min(len(result) - 1, LONGEST_REPEAT) + 1):
-            tail = result[-size:]
-            if result[-size - 1] == ("+", *tail):
-                del result[-size:]
-                break
-            if result[-2 * size:-size] == tail:
-                result[-2 * size:] = [("+", *tail)]
-                break
-    return result
+    codes = {part: chr(number) for number, part in enumerate(dict.fromkeys(parts))}
+    stream = "".join(map(codes.__getitem__, parts))
+    result, at = [], 0
+    for run in REPEAT.finditer(stream):
+        start, end = run.span(1)
+        result += [*parts[at:start], ("+", *parts[start:end])]
+        at = run.end()
+    return result + parts[at:]
 
 
 def aligned(wrapper: list, page: list) -> list:
