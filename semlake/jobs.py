@@ -559,3 +559,21 @@ def model_table_sizes(spark, tables_dir):
 def definition_fetch_history(spark, tables_dir):
     """Per item: fetch count, distinct payload versions, first/last fetch and the current decode error."""
     return definitions.fetch_history(read_table(spark, tables_dir, "item_definitions"))
+
+
+def resolve_names(spark, tables_dir):
+    """Names and workspaces of the models in the refresh log, and the ids each workspace name leads back to."""
+    return estate.resolve_names(*[read_table(spark, tables_dir, name) for name in ("refresh_log", "catalog_items", "workspaces")])
+
+
+def table_freshness(spark, tables_dir):
+    """When each model table was last loaded in full, judged by its stalest partition."""
+    return refresh.table_freshness(list_partitions(spark, tables_dir), refresh_request_status(spark, tables_dir))
+
+
+def guardrail_headroom(spark, tables_dir):
+    """How close each lake-mode model comes to the limits of its workspace's capacity."""
+    lake = lake_mode_models(spark, tables_dir).filter("is_direct_lake").select("model_id")
+    items = read_table(spark, tables_dir, "catalog_items").select(F.col("item_id").alias("model_id"), "workspace_id").distinct()
+    return storage.guardrail_headroom(lake.join(items, "model_id"), workspace_guardrails(spark, tables_dir),
+                                      read_table(spark, tables_dir, "storage_segments"), audit_model_memory(spark, tables_dir))

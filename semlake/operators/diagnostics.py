@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from semlake.functions.json import parse_json
 from semlake.functions import schemas
 from semlake.functions.expressions import coalesce_false
 from semlake.session import shared_dir
@@ -84,11 +85,15 @@ def latest_fallback(fallback: DataFrame) -> DataFrame:
 
 def tables_to_frame(fallback: DataFrame) -> DataFrame:
     """Per model, the tables whose latest capture says they need framing."""
+    return framing_lists(fallback).select("model_id", F.array_join("tables", ", ").alias("tables_to_frame"),
+                                          F.size("tables").cast("int").alias("table_count"))
+
+
+def framing_lists(fallback: DataFrame) -> DataFrame:
+    """The same as lists: a table's name may itself hold a comma."""
     need = latest_fallback(fallback).filter(F.col("fallback_reason_id").isin(FRAMING_REASONS))
     return (need.groupBy("model_id")
-            .agg(F.array_sort(F.collect_set("table_name")).alias("tables"))
-            .select("model_id", F.array_join("tables", ", ").alias("tables_to_frame"),
-                    F.size("tables").cast("int").alias("table_count")))
+            .agg(F.array_sort(F.collect_set("table_name")).alias("tables")))
 
 
 def warm_perspective_columns(models: DataFrame, add_keys: bool = True) -> DataFrame:
@@ -182,17 +187,17 @@ def list_synonyms(models: DataFrame) -> DataFrame:
     Terms equal after lower-casing merge within an entity; each property
     takes its last given value in list order (``max_by`` over the position).
     """
-    ling = (models.select("model_id", F.explode("doc.model.cultures").alias("c"))
-            .select("model_id", F.from_json("c.linguisticMetadata.content", schemas.LINGUISTIC).alias("l"))
-            .select("model_id", F.col("l.Language").alias("culture_name"),
+    ling = (models.select("model_id", F.posexplode("doc.model.cultures").alias("culture", "c"))
+            .select("model_id", "culture", parse_json("c.linguisticMetadata.content", schemas.LINGUISTIC).alias("l"))
+            .select("model_id", "culture", F.col("l.Language").alias("culture_name"),
                     F.explode("l.Entities").alias("entity_key", "e")))
     binding = F.col("e.Definition.Binding")
-    terms = (ling.select("model_id", "culture_name", "entity_key",
+    terms = (ling.select("model_id", "culture", "culture_name", "entity_key",
                          binding.getField("ConceptualEntity").alias("table_name"),
                          binding.getField("ConceptualProperty").alias("property"),
                          F.posexplode("e.Terms").alias("pos", "tm"))
              .select("*", F.posexplode(F.map_entries("tm")).alias("ipos", "kv"))
-             .select("model_id", "culture_name", "entity_key", "table_name", "property",
+             .select("model_id", "culture", "culture_name", "entity_key", "table_name", "property",
                      F.struct("pos", "ipos").alias("at"),
                      F.lower(F.col("kv.key")).alias("synonym"), F.col("kv.value").alias("v")))
 
@@ -200,7 +205,7 @@ def list_synonyms(models: DataFrame) -> DataFrame:
         value = F.col(f"v.{field}")
         return F.max_by(value, F.when(value.isNotNull(), F.col("at"))).alias(field)
 
-    merged = (terms.groupBy("model_id", "culture_name", "entity_key", "table_name", "property", "synonym")
+    merged = (terms.groupBy("model_id", "culture", "culture_name", "entity_key", "table_name", "property", "synonym")
               .agg(last_given("Type"), last_given("State"), last_given("Weight"), last_given("LastModified")))
     types = object_types(models)
     out = merged.join(types, (merged.model_id == types.model_id) & (merged.table_name == types.table_name)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from semlake.functions.json import is_json, parse_json
 from semlake.functions import schemas
 from semlake.sources.pages import limits_rows
 
@@ -71,6 +72,19 @@ def resolve_workspace_names(requests: DataFrame, workspaces: DataFrame, name_col
             .withColumn("match_count", F.coalesce(F.col("match_count"), F.lit(0)).cast("long")))
 
 
+def resolve_names(log: DataFrame, items: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """Per model of a refresh log: its name and workspace, and what that workspace's name leads back to."""
+    models = items.filter(F.col("item_type") == "SemanticModel")
+    named = resolve_ids_to_names(log.select("model_id").distinct(), models, "model_id")
+    with_names = named.select("model_id", F.col("display_name").alias("model_name"), F.col("item_workspace_id").alias("workspace_id")).join(
+        workspaces.select("workspace_id", "workspace_name"), "workspace_id", "left")
+    back = resolve_workspace_names(with_names.select("workspace_name").distinct(), workspaces).select(
+        F.col("workspace_name").alias("name"), F.col("workspace_id").alias("first_workspace_id"), F.col("match_count").alias("workspace_matches"))
+    return with_names.join(back, F.col("workspace_name") == F.col("name"), "left").select(
+        "model_id", "model_name", "workspace_id", "workspace_name",
+        F.coalesce("workspace_matches", F.lit(0)).cast("long").alias("workspace_matches"), "first_workspace_id")
+
+
 def workspace_capacities(workspaces: DataFrame, capacities: DataFrame) -> DataFrame:
     """Workspaces with their capacity's SKU, region and state; unassigned ones drop out."""
     caps = capacities.select(F.upper("capacity_id").alias("_key"), "capacity_id", "sku", "region",
@@ -109,7 +123,7 @@ def estate_item_counts(items: DataFrame, workspaces: DataFrame) -> DataFrame:
 def ok_bodies(responses: DataFrame, endpoint: str) -> DataFrame:
     """Responses of one endpoint with status 200 and a body that parses as JSON."""
     return responses.filter((F.col("endpoint") == endpoint) & (F.col("status_code") == 200)
-                            & F.try_parse_json("body").isNotNull())
+                            & is_json("body"))
 
 
 def lakehouse_details(responses: DataFrame, workspaces: DataFrame) -> DataFrame:
@@ -119,7 +133,7 @@ def lakehouse_details(responses: DataFrame, workspaces: DataFrame) -> DataFrame:
               .agg(F.min_by(F.struct("workspace_id", "body"),
                             F.struct((-F.unix_micros("fetched_at")).alias("t"), "response_id")).alias("r"))
               .select(F.col("item_id").alias("lakehouse_id"), "r.workspace_id",
-                      F.from_json("r.body", schemas.LAKEHOUSE_BODY).alias("b")))
+                      parse_json("r.body", schemas.LAKEHOUSE_BODY).alias("b")))
     sql = F.col("b.properties.sqlEndpointProperties")
     conn, eid = sql.getField("connectionString"), sql.getField("id")
     expression = F.format_string('let\n\tdatabase = Sql.Database("%s", "%s")\nin\n\tdatabase', conn, eid)
@@ -136,7 +150,7 @@ def lakehouse_details(responses: DataFrame, workspaces: DataFrame) -> DataFrame:
 def storage_accounts(responses: DataFrame) -> DataFrame:
     """Dataflow storage accounts, one row per entry of each listing body."""
     return (ok_bodies(responses, "dataflow_storage_accounts")
-            .select("response_id", F.explode(F.from_json("body", schemas.STORAGE_ACCOUNTS_BODY)
+            .select("response_id", F.explode(parse_json("body", schemas.STORAGE_ACCOUNTS_BODY)
                                              .getField("value")).alias("a"))
             .select("response_id", F.col("a.id").try_cast("long").alias("account_id"),
                     F.col("a.name").alias("account_name"), F.col("a.isEnabled").alias("is_enabled")))
@@ -146,7 +160,7 @@ def table_inventory(responses: DataFrame) -> DataFrame:
     """Lakehouse tables from every page of the table listings, distinct."""
     return (ok_bodies(responses, "lakehouse_tables")
             .select("workspace_id", F.col("item_id").alias("lakehouse_id"),
-                    F.explode(F.from_json("body", schemas.TABLE_LISTING_BODY).getField("data")).alias("t"))
+                    F.explode(parse_json("body", schemas.TABLE_LISTING_BODY).getField("data")).alias("t"))
             .select("workspace_id", "lakehouse_id", F.col("t.name").alias("table_name"),
                     F.col("t.type").alias("table_type"), F.col("t.location").alias("location"),
                     F.col("t.format").alias("format"))

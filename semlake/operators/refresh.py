@@ -88,13 +88,37 @@ def duration_percentiles(status: DataFrame, accuracy: int = 10000) -> DataFrame:
 def first_failures(log: DataFrame) -> DataFrame:
     """One alert per request that has a failure event: its earliest failure."""
     failed = distinct_events(log).filter(F.col("status") == "Failed")
-    key = F.struct("status_at", "logged_at", F.col("message"))
+    key = F.struct("status_at", "logged_at", "message", "table_name", "model_id")
     return (failed.groupBy("request_id")
             .agg(F.min_by(F.struct("model_id", "table_name", "status_at", "message"), key).alias("f"))
             .select("request_id", "f.model_id", "f.table_name", F.col("f.status_at").alias("failed_at"),
                     "f.message"))
 
 
+#: Refreshes that load data.
+LOADING_TYPES = ("full", "automatic", "dataOnly")
+
+
+def table_freshness(partitions: DataFrame, status: DataFrame) -> DataFrame:
+    """Per model table, when the stalest of its partitions was last loaded.
+
+    A completed load of a whole model or table counts for all of its partitions.
+    """
+    loads = (status.filter((F.col("status") == "Completed") & F.col("refresh_type").isin(*LOADING_TYPES))
+             .groupBy("model_id", "table_name", F.when(F.col("table_name").isNotNull(), F.col("partition_name")).alias("partition_name"))
+             .agg(F.max("last_status_at").alias("loaded_at")))
+    whole = loads.filter("table_name is null").select("model_id", F.col("loaded_at").alias("by_model"))
+    tables = loads.filter("table_name is not null and partition_name is null").select("model_id", "table_name", F.col("loaded_at").alias("by_table"))
+    single = loads.filter("partition_name is not null").withColumnRenamed("loaded_at", "by_partition")
+    rows = (partitions.select("model_id", "table_name", "partition_name").join(whole, "model_id", "left")
+            .join(tables, ["model_id", "table_name"], "left").join(single, ["model_id", "table_name", "partition_name"], "left")
+            .withColumn("loaded_at", F.greatest("by_model", "by_table", "by_partition")))
+    never = F.count(F.when(F.col("loaded_at").isNull(), 1))
+    return rows.groupBy("model_id", "table_name").agg(
+        F.count("*").alias("partition_count"), never.alias("never_loaded"),
+        F.when(never == 0, F.min("loaded_at")).alias("loaded_at"))
+
+
 def arrival_lag(log: DataFrame, late_after_seconds: int = 3600, accuracy: int = 10000) -> DataFrame:
     """Per model: how late refresh events arrive (logged_at - status_at), for sizing stream state.
 

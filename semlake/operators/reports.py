@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from semlake.functions.json import parse_json
 from semlake.functions import schemas
 from semlake.functions.expressions import coalesce_false, filter_columns, filter_field, size0, strip_outer
 
@@ -29,7 +30,7 @@ INTERACTION_TYPES = ["blank", "Filter", "Highlight", "None"]
 
 def _filter_list(text: Column) -> Column:
     """Parse a filters string into a list of raw element texts (a bad element stays a row)."""
-    return F.from_json(text, _FILTER_LIST)
+    return parse_json(text, _FILTER_LIST)
 
 
 def pages(reports: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def pages(reports: DataFrame) -> DataFrame:
     return (reports
             .select("report_id", "report_name", F.col("doc.publicCustomVisuals").alias("custom_visuals"),
                     F.posexplode("doc.sections").alias("page_ordinal", "s"))
-            .withColumn("cfg", F.from_json("s.config", schemas.PAGE_CONFIG)))
+            .withColumn("cfg", parse_json("s.config", schemas.PAGE_CONFIG)))
 
 
 def visuals(reports: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def visuals(reports: DataFrame) -> DataFrame:
             .select("report_id", "custom_visuals", F.col("s.name").alias("page_id"),
                     F.col("s.displayName").alias("page_name"),
                     F.posexplode("s.visualContainers").alias("visual_ordinal", "vc"))
-            .withColumn("vcfg", F.from_json("vc.config", schemas.VISUAL_CONFIG)))
+            .withColumn("vcfg", parse_json("vc.config", schemas.VISUAL_CONFIG)))
 
 
 def report_summary(reports: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def report_visuals(reports: DataFrame) -> DataFrame:
 def report_filters(reports: DataFrame) -> DataFrame:
     """Report-level filters; a malformed element keeps its row with NULL fields."""
     return (reports.select("report_id", F.explode(_filter_list(F.col("doc.filters"))).alias("f"))
-            .select("report_id", F.from_json("f", schemas.FILTER).alias("f"))
+            .select("report_id", parse_json("f", schemas.FILTER).alias("f"))
             .select("report_id", *filter_columns(F.col("f"))))
 
 
@@ -171,7 +172,7 @@ def page_filters(reports: DataFrame) -> DataFrame:
     return (pages(reports)
             .select("report_id", F.col("s.name").alias("page_id"), F.col("s.displayName").alias("page_name"),
                     F.explode(_filter_list(F.col("s.filters"))).alias("f"))
-            .select("report_id", "page_id", "page_name", F.from_json("f", schemas.FILTER).alias("f"))
+            .select("report_id", "page_id", "page_name", parse_json("f", schemas.FILTER).alias("f"))
             .select("report_id", "page_id", "page_name", *filter_columns(F.col("f"))))
 
 
@@ -182,7 +183,7 @@ def visual_filters(reports: DataFrame) -> DataFrame:
                     _visual_title().alias("visual_title"),
                     F.explode(_filter_list(F.col("vc.filters"))).alias("f"))
             .select("report_id", "page_id", "page_name", "visual_id", "visual_title",
-                    F.from_json("f", schemas.FILTER).alias("f"))
+                    parse_json("f", schemas.FILTER).alias("f"))
             .select("report_id", "page_id", "page_name", "visual_id", *filter_columns(F.col("f")),
                     "visual_title"))
 
@@ -241,7 +242,7 @@ def visual_objects(reports: DataFrame) -> DataFrame:
     """Model fields each visual uses, one row per matching projection slot."""
     sv = F.col("vcfg.singleVisual")
     slots = F.flatten(F.transform(
-        F.map_entries(sv.getField("projections")),
+        F.filter(F.map_entries(sv.getField("projections")), lambda e: e.getField("value").isNotNull()),
         lambda e: F.transform(e.getField("value"), lambda p: F.struct(
             e.getField("key").alias("slot"), p.getField("queryRef").alias("query_ref"),
             coalesce_false(p.getField("active")).alias("active")))))
@@ -263,7 +264,7 @@ def visual_objects(reports: DataFrame) -> DataFrame:
 
 def _filter_uses(text: Column) -> Column:
     """Fields bound by the filters in a filters string: array<struct<object_name, object_type, table_name>>."""
-    return F.coalesce(F.transform(_filter_list(text), lambda f: filter_field(F.from_json(f, schemas.FILTER))),
+    return F.coalesce(F.transform(_filter_list(text), lambda f: filter_field(parse_json(f, schemas.FILTER))),
                       F.array().cast(f"array<{_USE}>"))
 
 
@@ -277,7 +278,7 @@ def field_uses(reports: DataFrame) -> DataFrame:
     """
     empty = F.array().cast(f"array<{_USE}>")
     containers = F.transform(F.coalesce(F.col("s.visualContainers"), F.array()), lambda vc: F.struct(
-        F.from_json(vc.getField("config"), schemas.VISUAL_CONFIG).alias("cfg"), vc.getField("filters").alias("f")))
+        parse_json(vc.getField("config"), schemas.VISUAL_CONFIG).alias("cfg"), vc.getField("filters").alias("f")))
     per_visual = F.flatten(F.transform(containers, lambda c: F.concat(
         F.when(c.getField("cfg").getField("singleVisual").getField("projections").isNotNull(),
                F.transform(visual_fields(c.getField("cfg")), lambda u: F.struct(
@@ -300,18 +301,18 @@ def visual_interactions(reports: DataFrame) -> DataFrame:
     return (pages(reports)
             .select("report_id", F.col("s.name").alias("page_id"), F.col("s.displayName").alias("page_name"),
                     F.explode("cfg.relationships").alias("r"))
-            .select("report_id", "page_id", "page_name", F.from_json("r", schemas.INTERACTION).alias("r"))
+            .select("report_id", "page_id", "page_name", parse_json("r", schemas.INTERACTION).alias("r"))
             .select("report_id", "page_id", "page_name",
                     F.col("r.source").alias("source_visual_id"),
                     F.col("r.target").alias("target_visual_id"),
-                    F.col("r.type").try_cast("int").alias("type_id"))
+                    F.col("r.type").try_cast("double").try_cast("int").alias("type_id"))
             .withColumn("type", F.when(F.col("type_id").between(0, 3),
                                        F.get(names, F.col("type_id")))))
 
 
 def report_bookmarks(reports: DataFrame) -> DataFrame:
     """One row per bookmark and visual; a bookmark without visuals gives one row."""
-    cfg = F.from_json("doc.config", schemas.REPORT_CONFIG)
+    cfg = parse_json("doc.config", schemas.REPORT_CONFIG)
     visuals_of = F.flatten(F.transform(
         F.map_values(F.coalesce(F.col("b.explorationState.sections"),
                                 F.create_map().cast("map<string,struct<visualContainers:map<string,"

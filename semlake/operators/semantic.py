@@ -23,7 +23,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_QUALIFIED = re.compile(r"^'?(?P<table>[^'\[]+)'?\[(?P<column>[^\]]+)\]$")
+_QUALIFIED = re.compile(r"^(?:'(?P<quoted>(?:[^']|'')+)'|(?P<plain>[^'\[]+))\[(?P<column>.+)\]$")
 
 
 @dataclass(frozen=True)
@@ -86,11 +86,11 @@ class SemanticModel:
 
 
 def parse_column_ref(ref: str) -> tuple[str, str]:
-    """``'Table'[Column]`` or ``Table[Column]`` -> (table, column)."""
+    """``'Table'[Column]`` or ``Table[Column]`` -> (table, column); a quote inside a quoted name is doubled."""
     m = _QUALIFIED.match(ref.strip())
     if not m:
         raise ValueError(f"not a table-qualified column: {ref!r}")
-    return m.group("table"), m.group("column")
+    return m["plain"] or m["quoted"].replace("''", "'"), m["column"]
 
 
 _ADDITIVE = {"sum": (F.sum, F.sum), "count": (F.count, F.sum), "min": (F.min, F.min), "max": (F.max, F.max)}

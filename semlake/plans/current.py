@@ -1,13 +1,10 @@
 """Current-definitions table: fetched definitions merged by item, newest fetch winning.
 
-The merge is a streaming aggregation over the fetched definitions: per
-``item_id`` the state store keeps the best row so far (newest ``fetched_at``,
-ties to the smallest main payload). That choice is associative and
-commutative, so merging the same input again, in any split into batches and
-any order, gives the same table, and an older fetch never replaces a newer
-one. Each micro-batch writes the items it touched into its own folder
-(``batch=<id>``, overwritten on replay); the table is the newest row per item
-across batches. A stopped merge resumes from its checkpoint.
+Which fetch of an item is current (the newest, ties to the smallest main payload) can be
+decided in any order and in any grouping. So each micro-batch writes the best fetch
+of the items in it to a folder of its own (``batch=<id>``, overwritten on replay), and reading the
+table decides among the batches. No payload is kept in a state store. Merging the same input again changes
+nothing, and a stopped merge resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -15,38 +12,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semlake.sources.definitions import latest_fetch, with_main_part
-from semlake.streaming.refresh import start_query
+from semlake.sources.definitions import current_definitions, latest_fetch
+from semlake.streaming.refresh import read_log_stream, start_query
 
 CURRENT_COLUMNS = ["item_id", "workspace_id", "display_name", "item_type", "fetched_at", "main_payload"]
 
 
 def merged_definitions(defs: DataFrame) -> DataFrame:
-    """Per item, the best fetch among ``defs`` (batch or streaming DataFrame)."""
-    rows = with_main_part(defs.select("item_id", "workspace_id", "display_name", "item_type", "fetched_at",
-                                      "definition"))
-    return (rows.groupBy("item_id").agg(latest_fetch().alias("r"))
-            .select("item_id", "r.workspace_id", "r.display_name", "r.item_type", "r.fetched_at",
-                    "r.main_payload"))
+    """Per item, the best fetch among ``defs``."""
+    return current_definitions(defs).select(CURRENT_COLUMNS)
 
 
 def run_definition_merge(spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int = 1, available_now: bool = True,
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
                          state_partitions: int | None = None):
     """Merge definition files arriving in ``source_dir`` into the current table at ``table_dir``."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
+    stream = read_log_stream(spark, source_dir, schema, max_files_per_trigger)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
+        merged_definitions(df).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
 
-    writer = (merged_definitions(stream).writeStream.outputMode("update").foreachBatch(write)
+    writer = (stream.writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
     return start_query(spark, writer, available_now, state_partitions)
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-definitions table: newest merged row per item."""
-    updates = spark.read.parquet(table_dir)
-    return (updates.groupBy("item_id").agg(F.max_by(F.struct(*CURRENT_COLUMNS[1:]), "batch").alias("r"))
-            .select("item_id", "r.*"))
+    """The current-definitions table: the best fetch of each item over all batches."""
+    return (spark.read.parquet(table_dir).groupBy("item_id").agg(latest_fetch(CURRENT_COLUMNS[1:]).alias("r"))
+            .select("item_id", *[f"r.{name}" for name in CURRENT_COLUMNS[1:]]))

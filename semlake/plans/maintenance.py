@@ -19,7 +19,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semlake.operators.diagnostics import fallback_reasons, tables_to_frame
+from semlake.operators.diagnostics import fallback_reasons, framing_lists
 from semlake.operators.storage import resident_columns
 from semlake.plans.tables import RefreshFailed, log_refresh
 from semlake.session import shared_dir
@@ -40,10 +40,11 @@ def frame_fallback_tables(spark: SparkSession, fallback: DataFrame, refresh: Ref
     if labels_path:
         fallback_reasons(fallback).write.mode("errorifexists").parquet(labels_path)
     shared_dir(spark)
-    targets = tables_to_frame(fallback).checkpoint()
-    for row in targets.select("model_id", F.split("tables_to_frame", ", ").alias("tables")).toLocalIterator():
+    targets = framing_lists(fallback).checkpoint()
+    for row in targets.toLocalIterator():
         run_refresh(spark, row.model_id, list(row.tables), refresh, log_table)
-    return targets
+    return targets.select("model_id", F.array_join("tables", ", ").alias("tables_to_frame"),
+                          F.size("tables").cast("int").alias("table_count"))
 
 
 def run_refresh(spark: SparkSession, model_id: int, tables: list, refresh: Refresh, log_table: str) -> str:
@@ -53,7 +54,7 @@ def run_refresh(spark: SparkSession, model_id: int, tables: list, refresh: Refre
     try:
         refresh(model_id, tables)
     except Exception as exc:
-        log_refresh(spark, log_table, request_id, model_id, "Failed", "full", message=str(exc)[:1000])
+        log_refresh(spark, log_table, request_id, model_id, "Failed", "full", message=str(exc))
         raise RefreshFailed(f"refresh of model {model_id} failed: {exc}") from exc
     log_refresh(spark, log_table, request_id, model_id, "Completed", "full")
     return request_id

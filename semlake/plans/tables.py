@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +33,30 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _replace(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Replace the whole content of ``table``, also partitions that ``rows`` has nothing for."""
+    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        rows.write.insertInto(table, overwrite=True)
+
+
+def _literal(value) -> str:
+    """A partition value as a SQL literal of its type."""
+    if isinstance(value, datetime):
+        return f"TIMESTAMP '{value}'"
+    if isinstance(value, date):
+        return f"DATE '{value}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
 def load_table(spark: SparkSession, source: str, table: str, mode: str = "Overwrite",
                location: str | None = None) -> DataFrame:
     """Load one ``.csv`` (header row, comma delimiter) or ``.parquet`` file into ``table``.
 
     ``mode`` is 'Overwrite' (default) or 'Append'; anything else, or another
     file extension, raises ``ValueError`` before the table is touched. CSV is
-    read with the schema of the existing table when there is one; an empty
+    read with the schema of the existing table, or as text for a new one; an empty
     CSV field loads as NULL. ``location`` places a new table's files.
     """
     write_mode = LOAD_MODES.get(str(mode).lower())
@@ -57,12 +74,13 @@ def load_table(spark: SparkSession, source: str, table: str, mode: str = "Overwr
                   .option("ignoreTrailingWhiteSpace", False))
         if exists:
             reader = reader.schema(spark.table(table).schema)
-        else:
-            reader = reader.option("inferSchema", True)
         df = reader.csv(source)
     if exists:
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in spark.table(table).schema])
-        df.write.insertInto(table, overwrite=(write_mode == "overwrite"))
+        if write_mode == "overwrite":
+            _replace(spark, table, df)
+        else:
+            df.write.insertInto(table)
     else:
         writer = df.write.format("parquet").mode(write_mode)
         if location:
@@ -219,9 +237,9 @@ def refresh_tables(spark: SparkSession, sources: dict[str, DataFrame], log_table
             data = source.select(*cols)
             if refresh_type == "clearValues":
                 data = data.limit(0)
-            data.write.insertInto(table, overwrite=True)
+            _replace(spark, table, data)
     except Exception as exc:
-        log_refresh(spark, log_table, request_id, model_id, "Failed", refresh_type, message=str(exc)[:1000])
+        log_refresh(spark, log_table, request_id, model_id, "Failed", refresh_type, message=str(exc))
         raise RefreshFailed(f"refresh {request_id} failed: {exc}") from exc
     log_refresh(spark, log_table, request_id, model_id, "Completed", refresh_type)
     return request_id
@@ -252,11 +270,10 @@ def refresh_partitions(spark: SparkSession, table: str, source: DataFrame, parti
             spark.createDataFrame([], rows.schema).createOrReplaceTempView(view)
             data_cols = ", ".join(f"`{c}`" for c in cols if c != partition_col)
             for value in emptied:
-                lit = f"'{value}'" if isinstance(value, str) else str(value)
-                spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`{partition_col}` = {lit}) "
+                spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (`{partition_col}` = {_literal(value)}) "
                           f"SELECT {data_cols} FROM {view}")
     except Exception as exc:
-        log_refresh(spark, log_table, request_id, model_id, "Failed", "full", table, names, str(exc)[:1000])
+        log_refresh(spark, log_table, request_id, model_id, "Failed", "full", table, names, str(exc))
         raise RefreshFailed(f"refresh {request_id} failed: {exc}") from exc
     finally:
         spark.catalog.dropTempView(view)

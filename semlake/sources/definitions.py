@@ -5,11 +5,11 @@ An item definition row holds ``definition.parts``: a list of
 The main part is ``report.json`` for reports and ``model.bim`` for semantic
 models (the first such part in list order when several exist).
 
-Choosing the current definition is one aggregation on ``item_id`` with a
-``min_by`` over an ordering key (newest fetch, then smallest main payload,
-a missing part last). It is a partial (map-side) aggregation, so an item
-fetched very many times is reduced before the shuffle rather than sent to
-one task.
+Choosing the current definition is one aggregation on ``item_id``: the
+smallest struct of an ordering key and the row (newest fetch, then smallest
+main payload, a missing part last). It combines map-side, so an item fetched
+very many times is reduced before the shuffle rather than sent to one task.
+Decoding comes after it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from semlake.functions.json import is_json, parse_json
 from semlake.functions import schemas
 
 MAIN_PART = {"Report": "report.json", "SemanticModel": "model.bim"}
@@ -48,38 +49,26 @@ def current_definitions(defs: DataFrame, keep_definition: bool = False, decode:
     Output columns: item_id, workspace_id, display_name, item_type,
     fetched_at, part_path, main_payload (and the whole ``definition`` when
     ``keep_definition``; ``decoded`` and ``error`` when ``decode``). Exact
-    repeats collapse to one row.
-
-    Decoding happens before the aggregation, once per fetched row, so later
-    filters on ``decoded`` apply to the aggregate's output and never make
-    the optimizer re-run the decode inside a pushed-down filter.
+    repeats collapse to one row. Only the chosen fetch of each item is decoded.
     """
-    rows = with_main_part(defs.select("item_id", "workspace_id", "display_name", "item_type",
-                                      "fetched_at", "definition"))
-    extra = []
-    if decode:
-        rows = with_decoded(rows)
-        extra = ["decoded", "error"]
-    return (rows.groupBy("item_id").agg(latest_fetch(keep_definition, extra).alias("r"))
-            .select("item_id", "r.*"))
+    rows = with_main_part(defs.select("item_id", *FETCH_COLUMNS[:4], "definition"))
+    columns = [*FETCH_COLUMNS, *(["definition"] if keep_definition else [])]
+    current = (rows.groupBy("item_id").agg(latest_fetch(columns).alias("r"))
+               .select("item_id", *[f"r.{name}" for name in columns]))
+    return with_decoded(current) if decode else current
+
+
+#: What is kept of a fetch besides its item.
+FETCH_COLUMNS = ["workspace_id", "display_name", "item_type", "fetched_at", "part_path", "main_payload"]
 
 
-def latest_fetch(keep_definition: bool = False, extra: list[str] | None = None) -> Column:
-    """Aggregate picking the current row of an item (newest fetch, smallest main payload).
+def latest_fetch(columns: list[str]) -> Column:
+    """Aggregate picking the current fetch of an item: the newest, then the smallest main payload.
 
-    Works in batch and streaming aggregations over rows from ``with_main_part``.
+    The smallest of structs that begin with this order; each holds its payload once.
     """
-    key = F.struct(
-        (-F.unix_micros("fetched_at")).alias("k1"),
-        F.col("main_payload").isNull().alias("k2"),
-        F.col("main_payload").alias("k3"),
-        F.col("workspace_id").alias("k4"),
-        F.col("display_name").alias("k5"),
-        F.col("item_type").alias("k6"),
-    )
-    fields = ["workspace_id", "display_name", "item_type", "fetched_at", "part_path", "main_payload"]
-    row = F.struct(*fields, *(["definition"] if keep_definition else []), *(extra or []))
-    return F.min_by(row, key)
+    order = [(-F.unix_micros("fetched_at")).alias("newest"), F.col("main_payload").isNull().alias("missing"), "main_payload"]
+    return F.min(F.struct(*order, *[name for name in columns if name != "main_payload"]))
 
 
 def with_decoded(df: DataFrame, payload: str = "main_payload") -> DataFrame:
@@ -91,15 +80,16 @@ def with_decoded(df: DataFrame, payload: str = "main_payload") -> DataFrame:
     else 'not_json' unless the text parses as JSON, else NULL. ``decoded``
     is the text when error is NULL.
 
-    Each step is its own column so every decode runs once per row.
+    Each step is its own column so every decode runs once per row. The first has a
+    condition that Spark can't foresee, so that no later filter moves below the decode and repeats it.
     """
     p = F.col(payload)
-    staged = (df.withColumn("_raw", F.try_to_binary(p, F.lit("base64")))
+    staged = (df.withColumn("_raw", F.when(F.spark_partition_id() >= 0, F.try_to_binary(p, F.lit("base64"))))
               .withColumn("_b64", F.col("_raw").isNotNull()
                           & (F.regexp_replace(F.base64(F.col("_raw")), "[\\r\\n]", "") == p))
               .withColumn("_text", F.when(F.col("_b64"), F.col("_raw").cast("string")))
               .withColumn("_utf8", F.is_valid_utf8(F.col("_text")))
-              .withColumn("_json", F.when(F.col("_utf8"), F.try_parse_json(F.col("_text")).isNotNull())))
+              .withColumn("_json", F.when(F.col("_utf8"), is_json("_text"))))
     error = (F.when(p.isNull(), F.lit("missing_part"))
              .when(~F.col("_b64"), F.lit("not_base64"))
              .when(~F.col("_utf8"), F.lit("not_utf8"))
@@ -125,7 +115,7 @@ def current_models(defs: DataFrame) -> DataFrame:
     return (dec.filter(F.col("decoded").isNotNull())
             .select(F.col("item_id").alias("model_id"), F.col("display_name").alias("model_name"),
                     "workspace_id", F.col("decoded").alias("script"),
-                    F.from_json("decoded", schemas.MODEL).alias("doc")))
+                    parse_json("decoded", schemas.MODEL).alias("doc")))
 
 
 def current_reports(defs: DataFrame) -> DataFrame:
@@ -133,7 +123,7 @@ def current_reports(defs: DataFrame) -> DataFrame:
     dec = current_definitions(defs.filter(F.col("item_type") == "Report"), decode=True)
     return (dec.filter(F.col("decoded").isNotNull())
             .select(F.col("item_id").alias("report_id"), F.col("display_name").alias("report_name"),
-                    "workspace_id", F.from_json("decoded", schemas.REPORT).alias("doc")))
+                    "workspace_id", parse_json("decoded", schemas.REPORT).alias("doc")))
 
 
 def encode_text(text: Column) -> Column:

@@ -29,10 +29,12 @@ STATUS_COLUMNS = ["request_id", "model_id", "refresh_type", "table_name", "parti
                   "first_status_at", "last_status_at", "event_count"]
 
 
-def read_log_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """The refresh log folder as a stream, oldest files first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", False).parquet(source_dir))
+def read_log_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of files as a stream, oldest files first; a batch takes all new files unless limited."""
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def status_updates(events: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def _batch_writer(table_dir: str):
 
 
 def run_status_stream(spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 1, available_now: bool = True,
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
                       state_partitions: int | None = None):
     """Start the status job; with ``available_now`` it processes what is there and stops."""
     writer = (status_updates(read_log_stream(spark, source_dir, schema, max_files_per_trigger))
@@ -103,30 +105,35 @@ def failure_events(events: DataFrame) -> DataFrame:
 
 
 def _alert_writer(spark: SparkSession, table_dir: str):
-    """Write the first alert of requests not alerted by an earlier batch into this batch's folder.
+    """Write the earliest failure of each request in the batch, and whether it raises the alert.
 
-    The alert table itself is the state: a replayed batch sees exactly the
-    batches before it and rewrites its own folder, so alerts are emitted
-    once per request however often events are redelivered.
+    The first batch with a failure of a request raises its alert; later ones can only correct
+    its details. A replayed batch sees exactly the batches before it and rewrites its own folder, so
+    an alert is raised once however often events are redelivered.
     """
     root = table_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        key = F.struct("status_at", "logged_at", "message")
-        first = (batch.groupBy("request_id")
-                 .agg(F.min_by(F.struct("model_id", "table_name", "status_at", "message"), key).alias("f"))
-                 .select("request_id", "f.model_id", "f.table_name", F.col("f.status_at").alias("failed_at"),
-                         "f.message"))
+        first = earliest_failure(batch)
+        raised = F.lit(True)
         if _path_exists(spark, root):
-            earlier = spark.read.parquet(root).filter(F.col("batch") < batch_id).select("request_id")
-            first = first.join(earlier, "request_id", "left_anti")
-        first.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+            earlier = (spark.read.parquet(root).filter(F.col("batch") < batch_id)
+                       .select("request_id", F.lit(True).alias("known")).distinct())
+            first = first.join(earlier, "request_id", "left")
+            raised = F.col("known").isNull()
+        first.withColumn("raised", raised).drop("known").write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     return write
 
 
+def earliest_failure(failures: DataFrame) -> DataFrame:
+    """Per request, its failure with the least status_at; ties by arrival, message, table and model."""
+    order = ["status_at", "logged_at", "message", "table_name", "model_id"]
+    return failures.groupBy("request_id").agg(F.min(F.struct(*order)).alias("f")).select("request_id", "f.*")
+
+
 def run_alert_stream(spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int = 1, available_now: bool = True,
+                     max_files_per_trigger: int | None = None, available_now: bool = True,
                      state_partitions: int | None = None):
     """Start the alert job; alerts are appended once per request into ``table_dir``."""
     writer = (failure_events(read_log_stream(spark, source_dir, schema, max_files_per_trigger))
@@ -136,5 +143,6 @@ def run_alert_stream(spark: SparkSession, source_dir: str, schema, table_dir: st
 
 
 def alerts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All alerts written so far."""
-    return spark.read.parquet(table_dir).drop("batch")
+    """One alert per failed request, with the details of its earliest failure so far."""
+    return earliest_failure(spark.read.parquet(table_dir)).select(
+        "request_id", "model_id", "table_name", F.col("status_at").alias("failed_at"), "message")

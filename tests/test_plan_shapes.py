@@ -43,7 +43,7 @@ def test_model_filter_reaches_the_scan(spark, data_root):
 def test_aggregations_combine_map_side_before_shuffling(spark, data_root):
     d = str(data_root / "sf0.001")
     # Current fetch per item: a partial min_by runs before the shuffle on item_id.
-    assert "partial_min_by" in _plan(jobs.list_models(spark, d))
+    assert "partial_min(" in _plan(jobs.list_models(spark, d))
     # Revenue: the fact table is pre-aggregated by order key, then again after the joins.
     assert _plan(jobs.evaluate_measure(spark, d)).count("partial_sum") >= 2
     # Request status: events are de-duplicated, then reduced per request, both with partial steps.
