@@ -22,6 +22,8 @@ from semlake.llm.intermediate import written
 WEIGHTS = (5, 2, 1)
 #: How many times a source may be repeated.
 MOST_EPOCHS = 3
+#: A mix has a weight for each source, so there are few; more than this is an error.
+MOST_SOURCES = 100_000
 #: The keys of a source are summed over 2**12 ranges first.
 RANGE_BITS = 12
 
@@ -56,7 +58,10 @@ def _plan(sized: DataFrame, weights: tuple[float, ...]) -> DataFrame:
 
     Only one row per source reaches the driver.
     """
-    sizes = {row["source"]: row["size"] for row in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    totals = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(MOST_SOURCES + 1).collect()
+    if len(totals) > MOST_SOURCES:
+        raise ValueError(f"more than {MOST_SOURCES} sources to mix")
+    sizes = {row["source"]: row["size"] for row in totals}
     wanted = targets(sizes, weights)
     rows = []
     for name, size in sizes.items():
@@ -81,9 +86,12 @@ def _plan(sized: DataFrame, weights: tuple[float, ...]) -> DataFrame:
 
 
 def _copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """``rows`` (with ``source`` and ``key``) and how often the mix takes each."""
+    """``rows`` (with ``source`` and ``key``) and how often the mix takes each.
+
+    The plan has at most ``MOST_SOURCES`` rows, so it goes to every task, and a large source stays spread.
+    """
     named = plan.withColumnRenamed("source", "plan_source")
-    return rows.join(named, F.col("source").eqNullSafe(F.col("plan_source"))).withColumn(
+    return rows.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("plan_source"))).withColumn(
         "copies", F.col("epochs") + F.coalesce((F.col("key") <= F.col("last_key")).cast("int"), F.lit(0)))
 
 

@@ -64,7 +64,7 @@ def document_token_counts(spark: SparkSession, folder: str, separator: int, widt
         "file", "ends", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"),
         (F.coalesce(F.max(last_end).over(before), F.lit(-1)) + 1).alias("begun"))
     starts = F.concat(F.array("begun"), F.transform("ends", lambda end: end + 1))
-    each = stitched.select("file", "earlier", starts.alias("starts"), F.posexplode("ends").alias("n", "end"))
-    first = F.element_at("starts", F.col("n") + 1)
-    return each.select("file", (F.col("earlier") + F.col("n")).alias("position"), first.alias("first_token"),
-                       (F.col("end") - first).alias("n_tokens"))
+    found = F.zip_with("ends", F.slice(starts, 1, F.size("ends")), lambda end, start: F.struct(
+        start.alias("first_token"), (end - start).alias("n_tokens")))
+    return stitched.select("file", "earlier", F.posexplode(found).alias("n", "document")).select(
+        "file", (F.col("earlier") + F.col("n")).alias("position"), "document.*")
