@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Encoded pre-tokens that a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Characters of the texts that a worker encodes at once.
-PORTION_CHARS = 8_000_000
+PORTION_CHARS = 4_000_000
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 

@@ -1,8 +1,8 @@
-"""Intermediate tables: cutting lineage with files that every executor can read."""
+"""How corpus jobs run: intermediate tables, and the size of batches that Python workers get."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from semlake.session import run_dir
 
@@ -16,3 +16,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Documents that a Python worker gets at once; Spark's default suits narrow rows.
+DOCUMENTS_AT_ONCE = 1000
+
+
+def use_document_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in smaller batches, unless it has a setting of its own.
+
+    Spark reads the setting when a query starts, after the function that built it has returned, so it stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, DOCUMENTS_AT_ONCE)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semlake.llm import byte_bpe, mixing, passages, quality, repetition, sharding, simhash, vector_search, wrappers
+from semlake.llm.intermediate import use_document_batches
 from semlake.sources.tables import read_table
 
 
@@ -19,14 +20,20 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def _texts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table with long texts."""
+    use_document_batches(spark)
+    return read_table(spark, tables_dir, name)
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in 40 shards of nearly equal bytes."""
-    return sharding.shard_by_bytes(read_table(spark, tables_dir, "documents"))
+    return sharding.shard_by_bytes(_texts(spark, tables_dir, "documents"))
 
 
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
-    return wrappers.extract_main_text(read_table(spark, tables_dir, "pages"))
+    return wrappers.extract_main_text(_texts(spark, tables_dir, "pages"))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,29 +43,29 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count, and digests of the ids and of the decoded text, for every document."""
-    return byte_bpe.token_digests(read_table(spark, tables_dir, "documents"), rank_file())
+    return byte_bpe.token_digests(_texts(spark, tables_dir, "documents"), rank_file())
 
 
 def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether it passes the quality rules."""
-    return repetition.repetition_measures(read_table(spark, tables_dir, "documents"))
+    return repetition.repetition_measures(_texts(spark, tables_dir, "documents"))
 
 
 def repeated_passage_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages that occur again in the corpus."""
-    return passages.passage_removals(read_table(spark, tables_dir, "documents"))
+    return passages.passage_removals(_texts(spark, tables_dir, "documents"))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix by source weights takes from each document."""
-    return mixing.mixture(read_table(spark, tables_dir, "documents"))
+    return mixing.mixture(_texts(spark, tables_dir, "documents"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels that aren't held out."""
-    return quality.quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return quality.quality_scores(_texts(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return simhash.near_duplicate_groups(_texts(spark, tables_dir, "documents"))
