@@ -183,12 +183,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.filter(F.octet_length("text") >= PASSAGE)
     parsed = written(texts.select(_row_id(), "text").mapInPandas(
         _parse, "row long, first long, last long, trigger long, phrase long"), "phrases")
-    triggers = parsed.groupBy("trigger").agg(F.count("*").alias("n"), F.min("phrase").alias("a"), F.max("phrase").alias("b"))
-    shared = written(parsed.join(triggers.filter("n > 1").select("trigger", (F.col("a") != F.col("b")).alias("edge")),
-                                 "trigger"), "shared_phrases")
-    places = written(shared.filter("edge").groupBy("trigger", "phrase").agg(
-        F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("place")), "edge_phrases")
-    again = shared.filter("edge").join(places.filter("n > 1").select("trigger", "phrase"), ["trigger", "phrase"])
+    dictionary = written(parsed.groupBy("trigger", "phrase").agg(
+        F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("place")), "phrase_dictionary")
+    again = parsed.join(dictionary.filter("n > 1").select("trigger", "phrase"), ["trigger", "phrase"])
+    edges = dictionary.groupBy("trigger").agg(F.count("*").alias("phrases")).filter("phrases > 1").select("trigger")
+    places = written(dictionary.join(edges, "trigger").select("trigger", "place"), "edge_phrases")
 
     tasks = F.lit(places.count() // TASK_PHRASES + 1)
     crowded = places.groupBy("trigger").count().filter(F.col("count") > TASK_PHRASES).select("trigger", F.lit(True).alias("crowded"))
@@ -204,7 +203,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     equal = suffixes.groupBy("suffix").count().filter("count > 1").select("suffix")
     more = suffixes.join(equal, "suffix").select("row", "first", F.col("first").alias("last"))
     runs = ["row", "first", "last"]
-    return shared.filter("not edge").select(runs).unionByName(again.select(runs)).unionByName(found).unionByName(more)
+    return again.select(runs).unionByName(found).unionByName(more)
 
 
 def _keep(text: bytes, runs: list | None) -> tuple[bytes, int]:
