@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from semlake.operators import catalog, diagnostics, estate, refresh, semantic, storage
 from semlake.operators import reports as reports_op
-from semlake.plans import changes, maintenance
+from semlake.plans import changes, maintenance, model_refresh
 from semlake.session import run_dir
 from semlake.sources import definitions, pages
 from semlake.sources.tables import read_table
@@ -299,11 +299,6 @@ def list_synonyms(spark, tables_dir):
     return diagnostics.list_synonyms(_models(spark, tables_dir))
 
 
-def warm_perspective_columns(spark, tables_dir):
-    """Columns to warm per perspective, including keys of relationships inside it."""
-    return diagnostics.warm_perspective_columns(_models(spark, tables_dir))
-
-
 def relationship_reachability(spark, tables_dir):
     """Tables reachable from each model table along relationships, with fewest hops."""
     return diagnostics.relationship_reachability(_models(spark, tables_dir))
@@ -520,31 +515,59 @@ def rebind_reports(spark, tables_dir, out_dir=None):
 
 # ---------------------------------------------------------------- maintenance sequences
 
+def refresh_models(spark, tables_dir, out_dir=None):
+    """Reload every table of every model from its lakehouse table; rows loaded and refused per partition."""
+    return model_refresh.refresh_models(spark, _models(spark, tables_dir), read_table(spark, tables_dir, "lakehouse_rows"),
+                                        run_dir(spark, "refresh_models", out_dir))
+
+
+def _reload(spark, tables_dir, store, tables):
+    model_refresh.refresh_models(spark, _models(spark, tables_dir), read_table(spark, tables_dir, "lakehouse_rows"), store,
+                                 only=tables.select("model_id", "table_name").distinct())
+
+
 def frame_fallback_tables(spark, tables_dir, refresh=None, out_dir=None):
-    """Tables to frame per model; with a ``refresh(model_id, tables)`` callable also refreshes them.
+    """Reload exactly the tables whose latest fallback capture says they need framing; returns them per model.
 
-    Without a refresher the job only labels captures and lists the targets.
+    Tables are loaded from the lakehouse rows, or by a ``refresh(model_id, tables)`` callable where one is given.
     """
     fallback = read_table(spark, tables_dir, "fallback_status")
-    if refresh is None:
-        return diagnostics.tables_to_frame(fallback)
     folder = run_dir(spark, "frame_fallback_tables", out_dir)
-    return maintenance.frame_fallback_tables(spark, fallback, refresh, f"{folder}/refresh_log",
-                                             labels_path=f"{folder}/fallback_labels")
+    if refresh is not None:
+        return maintenance.frame_fallback_tables(spark, fallback, refresh, f"{folder}/refresh_log",
+                                                 labels_path=f"{folder}/fallback_labels")
+    diagnostics.fallback_reasons(fallback).write.parquet(f"{folder}/fallback_labels")
+    _reload(spark, tables_dir, folder, diagnostics.framing_lists(fallback).select("model_id", F.explode("tables").alias("table_name")))
+    return diagnostics.tables_to_frame(fallback)
 
 
 def warm_resident_columns(spark, tables_dir, refresh=None, read=None, log_table=None, out_dir=None):
-    """Columns resident now; with refresh and read callables also refreshes and re-warms them."""
+    """Save which columns are in memory, refresh their models, then read those columns again; returns them.
+
+    With ``refresh`` and ``read`` callables these do the work, else the lakehouse rows are loaded.
+    """
     dictionaries = read_table(spark, tables_dir, "column_dictionaries")
-    if refresh is None or read is None:
-        return storage.resident_columns(dictionaries)
     folder = run_dir(spark, "warm_resident_columns", out_dir)
-    snapshot, _ = maintenance.warm_resident_columns(spark, dictionaries, refresh, read,
-                                                    log_table or "refresh_requests", f"{folder}/snapshot")
+    if refresh is not None and read is not None:
+        return maintenance.warm_resident_columns(spark, dictionaries, refresh, read, log_table or "refresh_requests",
+                                                 f"{folder}/snapshot")[0]
+    storage.resident_columns(dictionaries).write.parquet(f"{folder}/snapshot")
+    snapshot = spark.read.parquet(f"{folder}/snapshot")
+    models = _models(spark, tables_dir).join(snapshot.select("model_id").distinct(), "model_id", "left_semi")
+    model_refresh.refresh_models(spark, models, read_table(spark, tables_dir, "lakehouse_rows"), folder)
+    model_refresh.warm_columns(spark, snapshot, folder)
     return snapshot
 
 
-# ---------------------------------------------------------------- further audits
+def warm_perspective_columns(spark, tables_dir, out_dir=None):
+    """Load the tables of all perspectives and read their columns, with the keys of relationships inside; returns them."""
+    folder = run_dir(spark, "warm_perspective_columns", out_dir)
+    diagnostics.warm_perspective_columns(_models(spark, tables_dir)).write.parquet(f"{folder}/columns")
+    columns = spark.read.parquet(f"{folder}/columns")
+    _reload(spark, tables_dir, folder, columns)
+    model_refresh.warm_columns(spark, columns, folder)
+    return columns
+
 
 def refresh_arrival_lag(spark, tables_dir):
     """Per model, how late refresh status events arrive (for sizing streaming state)."""
