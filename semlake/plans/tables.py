@@ -132,7 +132,7 @@ def compact_table(spark: SparkSession, table: str, target_file_bytes: int = 128
     """Rewrite ``table`` into fewer, larger files and repoint it; rows are unchanged.
 
     The number of output files is the table's size over ``target_file_bytes``
-    (at least one). Data goes to a new folder next to the old one, then the
+    (at least one, and at least one per partition of a partitioned table). Data goes to a new folder next to the old one, then the
     catalog entry is switched with ``ALTER TABLE ... SET LOCATION``.
     """
     df = spark.table(table)
@@ -142,11 +142,13 @@ def compact_table(spark: SparkSession, table: str, target_file_bytes: int = 128
     n_files = max(1, math.ceil(size / target_file_bytes))
     target = new_location or f"{location.rstrip('/')}_compacted_{uuid.uuid4().hex[:12]}"
     partition_cols = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    writer = df.repartition(n_files, *partition_cols) if partition_cols else df.repartition(n_files)
-    out = writer.write.mode("errorifexists").format("parquet")
+    # Rebalancing splits a large partition over several tasks, each with a file of about the target size.
+    dealt = df.hint("rebalance", *[F.col(c) for c in partition_cols]) if partition_cols else df.repartition(n_files)
+    out = dealt.write.mode("errorifexists").format("parquet")
     if partition_cols:
         out = out.partitionBy(*partition_cols)
-    out.save(target)
+    with session_conf(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_file_bytes)}):
+        out.save(target)
     spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{target}'")
     if partition_cols:
         spark.sql(f"MSCK REPAIR TABLE {_quote(table)}")

@@ -177,6 +177,18 @@ def test_rebind_outcomes_and_bindings(spark):
     assert bindings == {1: 61, 2: 51}
 
 
+def test_compaction_splits_a_large_partition(spark, scratch_dir):
+    rows = spark.range(200_000, numPartitions=8).select(
+        F.xxhash64("id").alias("value"), F.when(F.col("id") % 1000 == 0, "small").otherwise("large").alias("part"))
+    table = f"compacted_{uuid.uuid4().hex[:12]}"
+    rows.write.format("parquet").partitionBy("part").option("path", f"{scratch_dir}/table").saveAsTable(table)
+    result = tables.compact_table(spark, table, target_file_bytes=500_000)
+    files = spark.table(table).groupBy("part").agg(F.count_distinct("_metadata.file_path").alias("n"), F.count("*").alias("rows"))
+    found = {r.part: (r.n, r.rows) for r in files.collect()}
+    assert found["small"] == (1, 200) and found["large"][1] == 199_800
+    assert 1 < found["large"][0] < 8 and result["row_count"] == 200_000
+
+
 # ---------------------------------------------------------------- maintenance sequences
 
 def test_frame_refreshes_exactly_the_listed_tables(spark, scratch_dir):
