@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from semlake.operators import catalog, diagnostics, estate, refresh, semantic, storage
+from semlake.operators import catalog, diagnostics, estate, references, refresh, semantic, storage
 from semlake.operators import reports as reports_op
-from semlake.plans import changes, maintenance, model_refresh
+from semlake.plans import changes, maintenance, model_refresh, retry
 from semlake.session import run_dir
 from semlake.sources import definitions, pages
 from semlake.sources.tables import read_table
@@ -600,3 +600,20 @@ def guardrail_headroom(spark, tables_dir):
     items = read_table(spark, tables_dir, "catalog_items").select(F.col("item_id").alias("model_id"), "workspace_id").distinct()
     return storage.guardrail_headroom(lake.join(items, "model_id"), workspace_guardrails(spark, tables_dir),
                                       read_table(spark, tables_dir, "storage_segments"), audit_model_memory(spark, tables_dir))
+
+
+def removable_columns(spark, tables_dir):
+    """Columns that neither reports nor their own model need, with the storage that dropping them frees."""
+    return references.removable_columns(unused_model_objects(spark, tables_dir), _models(spark, tables_dir),
+                                        _column_sizes(spark, tables_dir))
+
+
+def warm_columns_report(spark, tables_dir):
+    """Per table, the resident columns that its lakehouse rows have and lack, and the rows read."""
+    return model_refresh.warm_columns_report(resident_columns(spark, tables_dir), read_table(spark, tables_dir, "lakehouse_rows"))
+
+
+def retry_failed_refreshes(spark, tables_dir, store=None):
+    """Reload what failed refreshes left stale, in one request per model; ``store`` holds the rows (by default a new folder)."""
+    return retry.reload(spark, retry.stale_scopes(refresh_request_status(spark, tables_dir)),
+                        read_table(spark, tables_dir, "lakehouse_rows"), store or run_dir(spark, "retry_failed_refreshes"))

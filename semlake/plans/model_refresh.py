@@ -34,6 +34,11 @@ LOADS = ("model_id long, table_name string, partition_name string, loaded_rows l
          "refresh_id string, loaded_at timestamp")
 
 
+def lakehouse_table(table_name: Column) -> Column:
+    """The lakehouse table behind a model table."""
+    return F.concat(F.lit("dbo."), F.replace(table_name, F.lit(" "), F.lit("_")))
+
+
 def _typed(value: Column, data_type: Column) -> Column:
     """A cell's text as a value of the declared type; NULL when it doesn't fit."""
     typed = F
@@ -66,7 +71,7 @@ def load_rows(partitions: DataFrame, lakehouse_rows: DataFrame) -> DataFrame:
                         F.when(F.size(reasons) > 0, F.array_join(reasons, "; ")).alias("reason"))
 
 
-def _log(targets: DataFrame, store: str, refresh_id: str, status: str, message: str | None = None) -> None:
+def log_requests(targets: DataFrame, store: str, refresh_id: str, status: str, message: str | None = None) -> None:
     """One status event for the request of each model."""
     events = targets.select("model_id").distinct().withColumns({
         "request_id": F.concat(F.lit(refresh_id + "-"), F.col("model_id")), "status_at": F.current_timestamp(),
@@ -90,7 +95,7 @@ def refresh_models(spark: SparkSession, models: DataFrame, lakehouse_rows: DataF
         partitions = partitions.join(only, ["model_id", "table_name"], "left_semi")
     partitions = partitions.checkpoint()
     targets = partitions if only is None else only
-    _log(targets, store, refresh_id, "InProgress")
+    log_requests(targets, store, refresh_id, "InProgress")
     try:
         (load_rows(partitions, lakehouse_rows)
          .withColumns({"refresh_id": F.lit(refresh_id), "status": F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")})
@@ -103,9 +108,9 @@ def refresh_models(spark: SparkSession, models: DataFrame, lakehouse_rows: DataF
          .withColumns({"refresh_id": F.lit(refresh_id), "loaded_at": F.current_timestamp()})
          .write.mode("append").parquet(f"{store}/loads"))
     except Exception as exc:
-        _log(targets, store, refresh_id, "Failed", str(exc))
+        log_requests(targets, store, refresh_id, "Failed", str(exc))
         raise RefreshFailed(f"refresh {refresh_id} failed: {exc}") from exc
-    _log(targets, store, refresh_id, "Completed")
+    log_requests(targets, store, refresh_id, "Completed")
     loads = spark.read.schema(LOADS).parquet(f"{store}/loads")
     return loads.filter(F.col("refresh_id") == refresh_id).drop("refresh_id", "loaded_at")
 
@@ -141,3 +146,27 @@ def warm_columns(spark: SparkSession, columns: DataFrame, store: str) -> DataFra
             .sortWithinPartitions("model_id", "table_name").persist())
     kept.count()
     return kept
+
+
+def warm_columns_report(resident: DataFrame, lakehouse_rows: DataFrame) -> DataFrame:
+    """Read the resident columns of each model table from its lakehouse rows, and report what was found.
+
+    ``resident`` lists columns (model_id, table_name, column_name). One row per table: the columns that its rows
+    have (``columns_read``) and lack (``columns_missed``), how many rows were read, and whether all columns were
+    found (``covered``). Tasks go through their rows table by table.
+    """
+    listed = resident.groupBy("model_id", "table_name").agg(F.collect_set("column_name").alias("names")).withColumn(
+        "source_table", lakehouse_table(F.col("table_name")))
+    read = (lakehouse_rows.join(listed, ["model_id", "source_table"])
+            .select("model_id", "table_name", F.filter("cells", lambda cell: F.array_contains("names", cell["name"])).alias("cells"))
+            .sortWithinPartitions("model_id", "table_name"))
+    # One more entry without a name counts the row itself.
+    names = F.concat(F.coalesce("cells.name", F.array()), F.array(F.lit(None).cast("string")))
+    found = read.select("model_id", "table_name", F.explode(names).alias("name")).groupBy("model_id", "table_name").agg(
+        F.collect_set("name").alias("found"), F.count_if(F.col("name").isNull()).alias("n"))
+    joined = listed.join(found, ["model_id", "table_name"], "left").withColumn("found", F.coalesce("found", F.array()))
+    text = lambda columns: F.array_join(F.array_sort(columns), ", ")
+    missed = F.array_except("names", "found")
+    return joined.select(
+        "model_id", "table_name", text(F.col("found")).alias("columns_read"), text(missed).alias("columns_missed"),
+        F.when(F.size("found") > 0, F.col("n")).otherwise(0).cast("long").alias("rows_read"), (F.size(missed) == 0).alias("covered"))

@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem", "item_definitions",
           "storage_columns", "storage_segments", "column_dictionaries", "fallback_status", "refresh_log",
-          "workspaces", "catalog_items", "service_responses", "change_requests", "capacities", "limit_pages"]
+          "workspaces", "catalog_items", "service_responses", "change_requests", "capacities", "limit_pages",
+          "lakehouse_rows"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
