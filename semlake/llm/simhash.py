@@ -185,6 +185,16 @@ def link_fingerprints(values: DataFrame, most_bits: int = MOST_BITS) -> DataFram
     return placed.groupBy("task", "slice").applyInPandas(_links_within(most_bits), "a long, b long")
 
 
+def _least_of_groups(prints: DataFrame, order: Column, most_bits: int) -> DataFrame:
+    """Each distinct ``value`` with the smallest ``order`` of all rows that links lead to, as ``least``."""
+    distinct = prints.groupBy("value").agg(F.min(order).alias("first"))
+    components = connected_components(link_fingerprints(distinct.select("value"), most_bits))
+    reached = distinct.join(components.withColumnRenamed("node", "value"), "value", "left").withColumn(
+        "component", F.coalesce("component", "value"))
+    smallest = reached.groupBy("component").agg(F.min("first").alias("least"))
+    return reached.join(smallest, "component").select("value", "least")
+
+
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
     """Each document's fingerprint and the smallest ``doc_id`` that links lead to.
 
@@ -194,21 +204,20 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 4, most_bits
     other. Repeated rows stay; an id that repeats counts as one document where its texts agree.
     """
     prints = written(docs.select("doc_id", fingerprints(F.col("text"), words_per_shingle).alias("value")), "fingerprints")
-    distinct = prints.groupBy("value").agg(F.min("doc_id").alias("first_id"))
-    components = connected_components(link_fingerprints(distinct.select("value"), most_bits))
-    reached = distinct.join(components.withColumnRenamed("node", "value"), "value", "left").withColumn(
-        "component", F.coalesce("component", "value"))
-    smallest = reached.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = reached.join(smallest, "component").select("value", "component_id")
+    groups = _least_of_groups(prints, F.col("doc_id"), most_bits).withColumnRenamed("least", "component_id")
     return prints.join(groups, "value").select(
         "doc_id", F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with one document left of each group: the one with the smallest id.
+    """``docs`` with exactly one row left of each group: the one with the smallest id.
 
-    Documents without an id stay.
+    Rows without an id come last. Repeated rows are copies like any other, and rows that share an id
+    but not a group don't affect each other.
     """
-    groups = near_duplicate_groups(docs, words_per_shingle, most_bits)
-    dropped = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    value = fingerprints(F.col("text"), words_per_shingle)
+    rows = written(docs.select(F.struct(*docs.columns).alias("doc"), value.alias("value"), F.xxhash64(*docs.columns).alias("content"))
+                   .withColumn("row", F.monotonically_increasing_id()), "numbered_documents")
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "content", "row")
+    kept = _least_of_groups(rows, order, most_bits).select("least.row").distinct()
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from semlake.llm import simhash
+from semlake.llm.passages import drop_repeated_passages
 from semlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
 
@@ -58,6 +59,19 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_keeps_its_whole_text(spark):
+    """Repeated rows, copies without an id and ids with several texts, all made up for the test."""
+    rng = random.Random(5)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = drop_near_duplicates(docs)
+    expected = {(1, a), (None, b), (2, c), (3, d), (4, "")}
+    for left in (kept, drop_repeated_passages(kept)):
+        found = [tuple(row) for row in left.select("doc_id", "text").collect()]
+        assert len(found) == len(expected) and set(found) == expected
+
+
 @pytest.mark.parametrize("task_size", [20_000, 60])
 def test_crowded_fingerprints_lose_no_link(spark, monkeypatch, task_size):
     """Many fingerprints around few centres, also when they must be cut into slices."""
