@@ -99,34 +99,44 @@ def _distinct(rows: DataFrame, most_ids: int) -> DataFrame:
     def fewer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys = batch["vector"].map(lambda v: (v + 0.0).tobytes())
-            ids = batch.sort_values("id").groupby(keys, sort=False)["id"].agg(lambda own: own.head(most_ids).tolist())
+            ids = batch.sort_values("id").groupby(keys, sort=False)["id"].agg(lambda own: own.drop_duplicates().head(most_ids).tolist())
             first = batch.assign(key=keys).drop_duplicates("key").set_index("key")["vector"]
             yield pd.DataFrame({"vector": first, "ids": ids.reindex(first.index)}).reset_index(drop=True)
 
     kind = rows.schema["vector"].dataType.simpleString()
     some = rows.mapInPandas(fewer, f"vector {kind}, ids array<long>")
-    return some.groupBy("vector").agg(F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, most_ids).alias("ids"))
+    return some.groupBy("vector").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))), 1, most_ids).alias("ids"))
 
 
 def _rank(neighbours: int):
-    """The nearest vectors of one part of a leaf, for every query that opened it."""
+    """The nearest ids of one part of a leaf, for every query that opened it.
+
+    An id can have several vectors; the nearest of them counts.
+    """
     def rank(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(members) and len(queries):
             vectors = np.stack(members["vector"]).astype(np.float64)
-            ids = members["ids"].tolist()
-            few = min(neighbours + 1, len(vectors))
+            owned = members["ids"].explode().astype(np.int64).to_numpy()
+            member = np.repeat(np.arange(len(members)), members["ids"].str.len())
+            order = owned.argsort(kind="stable")
+            owned, member = owned[order], member[order]
+            ids, firsts, sizes = np.unique(owned, return_index=True, return_counts=True)
+            few = min(neighbours + 1, len(ids))
             for at in range(0, len(queries), QUERIES_AT_ONCE):
                 own = queries["query_id"].to_numpy()[at:at + QUERIES_AT_ONCE]
                 asked = np.stack(queries["vector"][at:at + QUERIES_AT_ONCE]).astype(np.float64)
-                rough = asked @ vectors.T
-                least = np.partition(rough, len(vectors) - few, axis=1)[:, len(vectors) - few] - 1e-9
-                query, member = np.nonzero(rough >= least[:, None])
-                scores = np.einsum("ij,ij->i", asked[query], vectors[member])
-                found.extend((own[q], i, s) for q, m, s in zip(query, member, scores, strict=True) for i in ids[m] if i != own[q])
-        best = pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
-        best = best.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-        return best.groupby("query_id").head(neighbours)
+                rough = (asked @ vectors.T)[:, member]
+                best = np.maximum.reduceat(rough, firsts, axis=1) if len(ids) < len(owned) else rough
+                least = np.partition(best, len(ids) - few, axis=1)[:, len(ids) - few]
+                enough = np.maximum(best, least[:, None]) - 1e-9
+                query, pair = np.nonzero(rough >= (np.repeat(enough, sizes, axis=1) if len(ids) < len(owned) else enough))
+                scores = np.einsum("ij,ij->i", asked[query], vectors[member[pair]])
+                found.append(pd.DataFrame({"query_id": own[query], "vec_id": owned[pair], "score": scores}))
+        best = pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        best = best.astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
+        best = best[best["query_id"] != best["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return best.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(neighbours)
 
     return rank
 
@@ -173,7 +183,7 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, sample_r
     kind = rows.schema["vector"].dataType.simpleString()
     members = distinct.mapInPandas(place, f"vector {kind}, ids array<long>, tree long, leaf long").withColumn(
         "part", F.pmod(F.xxhash64("vector"), F.lit(parts)))
-    queries = rows.filter("asks").select(F.col("id").alias("query_id"), "vector").mapInPandas(
+    queries = rows.filter("asks").select(F.col("id").alias("query_id"), "vector").distinct().mapInPandas(
         ask, f"query_id long, vector {kind}, tree long, leaf long").withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     group = ["tree", "leaf", "part"]

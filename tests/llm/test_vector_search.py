@@ -37,6 +37,9 @@ def test_small_tables_are_exact_and_odd_vectors_left_out(spark):
            (280, [float("inf")] * 8, ""), (300, [1.0], ""), (320, [], ""), (None, rows[0][1], "")]
     table = spark.createDataFrame(rows + odd, SCHEMA)
     assert found(nearest(table, F.col("vec_id") % 20 == 0)) == brute_force(rows, 20)
+    assert found(nearest(table.unionAll(table), F.col("vec_id") % 20 == 0)) == brute_force(rows, 20)
+    repeated = spark.createDataFrame(rows + [rows[3]] * 30 + [rows[60]] * 30, SCHEMA)
+    assert found(nearest(repeated, F.col("vec_id") % 20 == 0)) == brute_force(rows, 20)
     assert {len(v) for v in found(nearest(table.filter("vec_id < 5"), F.col("vec_id") % 20 == 0)).values()} == {4}
     assert nearest(table.limit(0), F.lit(True)).count() == 0
 
@@ -49,3 +52,12 @@ def test_recall_over_vectors_without_structure(spark):
     want = brute_force(rows, 100)
     assert all(len(own) == 20 for own in got.values())
     assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in want]) >= 0.9
+
+
+def test_an_id_with_many_vectors_is_one_neighbour(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=8).astype(np.float32).tolist(), "") for i in range(1, 60)]
+    near = [(99, (np.ones(8) * (5 + i)).astype(np.float32).tolist(), "") for i in range(40)]
+    query = (0, [1.0] * 8, "")
+    got = found(nearest(spark.createDataFrame([query, *rows, *near], SCHEMA), F.col("vec_id") == 0))
+    assert got == {0: [99, *brute_force([query, *rows], 100)[0][:19]]}
