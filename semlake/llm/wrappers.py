@@ -7,7 +7,8 @@ that only one side has becomes an optional one. Pages with the same outline are
 
 The wrapper's slots then tell text from template. The main text is what fills the slots of the article (or of
 the main element, or else of the whole body), apart from slots in menus, footers, adverts and the like. Without
-an article or main element, slots that hold the same text on all of the host's pages are template as well.
+an article or main element, slots that hold the same text on nearly all of the host's pages are template as well;
+copies of a page count once there.
 """
 
 from __future__ import annotations
@@ -47,8 +48,8 @@ TEMPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu nav navbar navigation newsletter notice notices popup promo promoted promotion related replies "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-#: Pages of a host from which on equal text in a slot counts as template.
-FEWEST_PAGES = 3
+#: Different pages of a host, and their share, from which on equal text in a slot counts as template.
+FEWEST_PAGES, NEARLY_ALL = 3, 0.9
 #: A sequence of up to 32 parts that follows itself, with a character for each part.
 REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
 
@@ -167,7 +168,7 @@ def _region(path: Sequence[str]) -> int | None:
 
 
 def main_slots(slots: set[str], fixed: set[str]) -> list[str]:
-    """Slots that can hold main text, as paths joined by blanks. ``fixed`` hold the same text on all pages."""
+    """Slots that can hold main text, as paths joined by blanks. ``fixed`` hold the same text on nearly all pages."""
     chosen = []
     for slot in slots:
         path = slot.split()
@@ -191,7 +192,7 @@ def main_text(html: str, slots: set[str]) -> str:
 
 
 def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The folded tag stream of each page, and fingerprints of the texts outside of articles."""
+    """A fingerprint of each page that has text, its folded tag stream, and fingerprints of the texts outside of articles."""
     for pages in batches:
         rows = []
         for host, html in zip(pages["host"], pages["html"], strict=True):
@@ -202,8 +203,8 @@ def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     path = " ".join(block.path)
                     texts[path] = texts.get(path, "") + "\n" + block.text
             prints = [{"path": path, "print": xxh64_hexdigest(text)} for path, text in texts.items()]
-            rows.append((host, repr(folded(stream)), prints))
-        yield pd.DataFrame(rows, columns=["host", "outline", "prints"])
+            rows.append((host, xxh64_hexdigest(html) if found else None, repr(folded(stream)), prints))
+        yield pd.DataFrame(rows, columns=["host", "page", "outline", "prints"])
 
 
 def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -222,13 +223,15 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     ``pages`` needs ``host`` and ``html``, neither null. Every page takes part.
     """
     outlines = written(pages.select("host", "html").mapInPandas(
-        _outlines, "host string, outline string, prints array<struct<path string, print string>>"), "page_outlines")
+        _outlines, "host string, page string, outline string, prints array<struct<path string, print string>>"), "page_outlines")
     kind = "host string, outline string"
     some = outlines.select("host", "outline").distinct().mapInPandas(_merged, kind)
     whole = some.groupBy("host").applyInPandas(lambda parts: next(_merged(iter([parts]))), kind)
-    fixed = (outlines.select("host", F.explode("prints").alias("slot")).groupBy("host", "slot.path")
-             .agg(F.count("*").alias("n"), F.min("slot.print").alias("a"), F.max("slot.print").alias("b"))
-             .filter((F.col("n") >= FEWEST_PAGES) & (F.col("a") == F.col("b")))
+    different = outlines.filter("page IS NOT NULL").groupBy("host", "page").agg(F.first("prints").alias("prints"))
+    sizes = outlines.groupBy("host").agg(F.count_distinct("page").alias("pages"))
+    fixed = (different.select("host", F.explode("prints").alias("slot")).groupBy("host", "slot.path", "slot.print")
+             .agg(F.count("*").alias("n")).filter(F.col("n") >= FEWEST_PAGES)
+             .join(sizes, "host").filter(F.col("n") >= NEARLY_ALL * F.col("pages"))
              .groupBy("host").agg(F.collect_list("path").alias("fixed")))
 
     @F.pandas_udf("array<string>")

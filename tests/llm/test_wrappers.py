@@ -39,3 +39,12 @@ def test_main_text_of_odd_pages(spark):
     assert {i: r["text"] for i, r in rows.items()} == {i: t for i, (_, _, t) in table.items()}
     assert all(r["n_chars"] == len(r["text"]) for r in rows.values())
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_copies_and_rare_slots_are_no_template(spark):
+    """Three copies of a page without an article, and a heading that only three of a host's pages have."""
+    pages = [(i, "http://copies.example/", "<body><h1>Title</h1><p>Story</p></body>", "Title\n\nStory") for i in range(3)]
+    pages += [(i, "http://rare.example/", f"<body>{'<h2>News</h2>' * (i < 13)}<p>Story {i}</p></body>",
+               "News\n\n" * (i < 13) + f"Story {i}") for i in range(10, 20)]
+    rows = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string, wanted string")).collect()
+    assert {r["page_id"]: r["text"] for r in rows} == {i: text for i, _, _, text in pages}
