@@ -8,15 +8,17 @@ that only one side has becomes an optional one. Pages with the same outline are
 The wrapper's slots then tell text from template. The main text is what fills the slots of the article (or of
 the main element, or else of the whole body), apart from slots in menus, footers, adverts and the like. Without
 an article or main element, slots that hold the same text on nearly all of the host's pages are template as well;
-copies of a page count once there.
+copies of a page count once there. Class names and forms around the main text itself don't make it template.
 """
 
 from __future__ import annotations
 
 import re
 from ast import literal_eval
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -34,6 +36,7 @@ TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[a-z/!?][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAME = re.compile(r"[a-z]+(?:-+[a-z]+)*")
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub "
                    "sup time tt u var wbr img br".split())
@@ -43,11 +46,16 @@ ENDED_BY_BLOCK = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that end an open one of the same kind.
 ENDED_BY_LIKE = frozenset(("li", "dt", "dd", "tr", "td", "th", "option"))
 
-TEMPLATE_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
-TEMPLATE_WORDS = frozenset(
+TEMPLATE_TAGS = frozenset("head nav footer aside button select dialog menu".split())
+#: Whole names in class, id or role, without a number at their end.
+TEMPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer masthead menu nav navbar navigation newsletter notice notices popup promo promoted promotion related replies "
-    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "share sharing sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comments-area comments-section cookie-banner cookie-bar "
+    "cookie-consent cookie-notice disqus-thread footer-menu footer-nav main-menu main-nav main-navigation nav-bar nav-menu "
+    "newsletter-signup page-footer related-articles related-posts share-buttons side-bar sidebar-left sidebar-right site-footer "
+    "site-nav site-navigation social-links social-share top-bar top-menu top-nav widget-area".split())
 #: Different pages of a host, and their share, from which on equal text in a slot counts as template.
 FEWEST_PAGES, NEARLY_ALL = 3, 0.9
 #: A sequence of up to 32 parts that follows itself, with a character for each part.
@@ -55,16 +63,21 @@ REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
 
 
 class Block(NamedTuple):
-    """Text between two block tags, and where it stands: its open elements from the outside in."""
+    """Text between two block tags, and where it stands: its open elements from the outside in.
+
+    ``elements`` numbers them within the page.
+    """
 
     path: tuple[str, ...]
+    elements: tuple[int, ...]
     text: str
 
 
 def _label(name: str, attributes: str) -> str:
-    """An element's name with the words of its class, id and role."""
+    """An element's name with the whole names in its class, id and role, without numbers at their end."""
     marks = [value for match in MARKS.finditer(attributes) for value in match.groups()[1:] if value] if attributes else []
-    return ".".join([name, *sorted(set(re.findall(r"[a-z]+", " ".join(marks).lower())))])
+    names = (mark.rstrip("-0123456789") for mark in " ".join(marks).lower().replace("_", "-").split())
+    return ".".join([name, *sorted({mark for mark in names if NAME.fullmatch(mark)})])
 
 
 def blocks(html: str) -> tuple[list[Block], list[str]]:
@@ -72,20 +85,20 @@ def blocks(html: str) -> tuple[list[Block], list[str]]:
 
     A slot is ``#`` and the elements that are open there.
     """
-    found, stream, open_, names, text = [], [], [], [], []
-    at = 0
+    found, stream, open_, names, numbers, text = [], [], [], [], [], []
+    at = opened = 0
 
     def end_block() -> None:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
         if joined:
-            found.append(Block(tuple(open_), joined))
+            found.append(Block(tuple(open_), tuple(numbers), joined))
             stream.append("#" + " ".join(open_))
 
     def close(index: int) -> None:
         for label in reversed(open_[index:]):
             stream.append("/" + label)
-        del open_[index:], names[index:]
+        del open_[index:], names[index:], numbers[index:]
 
     for match in TOKEN.finditer(html):
         text.append(html[at:match.start()])
@@ -106,6 +119,8 @@ def blocks(html: str) -> tuple[list[Block], list[str]]:
         if name not in EMPTY:
             open_.append(label)
             names.append(name)
+            numbers.append(opened)
+            opened += 1
     text.append(html[at:])
     end_block()
     close(0)
@@ -153,9 +168,10 @@ def text_slots(parts: list | tuple) -> set[str]:
     return found
 
 
-def _is_template(label: str) -> bool:
+@lru_cache(10_000)
+def _is_template(label: str, around_main_text: bool) -> bool:
     name, *marks = label.split(".")
-    return name in TEMPLATE_TAGS or not TEMPLATE_WORDS.isdisjoint(marks)
+    return name in TEMPLATE_TAGS or not around_main_text and (name == "form" or not TEMPLATE_NAMES.isdisjoint(marks))
 
 
 def _region(path: Sequence[str]) -> int | None:
@@ -169,26 +185,42 @@ def _region(path: Sequence[str]) -> int | None:
 
 def main_slots(slots: set[str], fixed: set[str]) -> list[str]:
     """Slots that can hold main text, as paths joined by blanks. ``fixed`` hold the same text on nearly all pages."""
-    chosen = []
-    for slot in slots:
-        path = slot.split()
-        at = _region(path)
+    return sorted(slot for slot in slots if slot not in fixed or _region(slot.split()) is not None)
+
+
+def _around_main_text(found: list[Block], regions: list[int | None]) -> set[int]:
+    """Elements around the longest article or main element, or else those that hold most of the page's text."""
+    sizes: Counter[int] = Counter()
+    outside: dict[int, tuple[int, ...]] = {}
+    for block, at in zip(found, regions, strict=True):
         if at is not None:
-            outside = path[:at] + path[at + 1:]
-        elif slot not in fixed:
-            outside = ["nav" if label.partition(".")[0] == "header" else label for label in path]
-        else:
-            continue
-        if not any(map(_is_template, outside)):
-            chosen.append(slot)
-    return sorted(chosen)
+            sizes[block.elements[at]] += len(block.text)
+            outside[block.elements[at]] = block.elements[:at]
+    if sizes:
+        return set(outside[max(sizes, key=sizes.__getitem__)])
+    for block in found:
+        for element in block.elements:
+            sizes[element] += len(block.text)
+    total = sum(len(block.text) for block in found)
+    return {element for element, size in sizes.items() if 2 * size > total}
 
 
 def main_text(html: str, slots: set[str]) -> str:
-    """Texts of the page's blocks that stand in ``slots``; those in an article or main element, if there are any."""
-    found = [block for block in blocks(html)[0] if " ".join(block.path) in slots]
-    inside = [block for block in found if _region(block.path) is not None]
-    return "\n\n".join(block.text for block in inside or found)
+    """Texts of the page's blocks that stand in ``slots`` and not in template elements.
+
+    If some of them are in an article or main element, only those.
+    """
+    found = blocks(html)[0]
+    regions = [_region(block.path) for block in found]
+    around = _around_main_text(found, regions)
+    inside, others = [], []
+    for block, at in zip(found, regions, strict=True):
+        if " ".join(block.path) not in slots or any(
+                _is_template("nav" if at is None and label.partition(".")[0] == "header" else label, element in around)
+                for index, (label, element) in enumerate(zip(block.path, block.elements, strict=True)) if index != at):
+            continue
+        (others if at is None else inside).append(block.text)
+    return "\n\n".join(inside or others)
 
 
 def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from semlake.llm.wrappers import aligned, extract_main_text, folded, text_slots
+from semlake.llm.wrappers import aligned, blocks, extract_main_text, folded, main_text, text_slots
 
 PAGE = """<!DOCTYPE html><html><head><title>Not this</title><style>p{margin:0}</style><script>var t="</p>";</script></head>
 <body><header>Site name</header><nav><ul><li><a href="/a">Menu</a></li><li><a href="/b">More</a></li></ul></nav><!-- ad 1 -->
@@ -48,3 +48,18 @@ def test_copies_and_rare_slots_are_no_template(spark):
                "News\n\n" * (i < 13) + f"Story {i}") for i in range(10, 20)]
     rows = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string, wanted string")).collect()
     assert {r["page_id"]: r["text"] for r in rows} == {i: text for i, _, _, text in pages}
+
+
+def test_names_and_forms_around_the_main_text_keep_it():
+    article = '<article><p>Story</p><div class="comments">First!</div></article>'
+    plain = '<div><p>A long story</p></div><div class="ad">Buy</div>'
+    beside = '<div class="related"><article>More</article></div>'
+    for text, pages in {
+        "Story": [f'<body class="has-sidebar">{article}</body>', f'<div class="content no-comments">{article}</div>',
+                  f'<body class="sidebar"><form>{article}</form>{beside}</body>'],
+        "A long story": [f"<body><form>{plain}</form></body>", f'<body class="sidebar">{plain}</body>'],
+    }.items():
+        for page in pages:
+            assert main_text(page, {" ".join(block.path) for block in blocks(page)[0]}) == text
+    page = '<body><p class="no-comments">One</p><p>Two and more</p></body>'
+    assert main_text(page, {" ".join(block.path) for block in blocks(page)[0]}) == "One\n\nTwo and more"
