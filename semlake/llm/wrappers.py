@@ -5,10 +5,11 @@ share, text slots, optional groups and repeated groups. It grows page by page. T
 stream is aligned with the wrapper so far, a part that follows itself becomes a repeated group, and a part
 that only one side has becomes an optional one. Pages with the same outline are aligned once.
 
-The wrapper's slots then tell text from template. The main text is what fills the slots of the article (or of
-the main element, or else of the whole body), apart from slots in menus, footers, adverts and the like. Without
-an article or main element, slots that hold the same text on nearly all of the host's pages are template as well;
-copies of a page count once there. Class names and forms around the main text itself don't make it template.
+The wrapper lists where a host's pages have text; names of elements and equal texts tell template from text. The
+main text is what fills the slots of the article (or of the main element, or else of the whole body), apart from
+slots in menus, footers, adverts and the like. Without an article or main element, slots that hold the same text on
+nearly all of the host's pages are template as well; copies of a page count once there. Class names and forms around
+the main text itself don't make it template.
 """
 
 from __future__ import annotations
