@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semlake.llm import byte_bpe, mixing, passages, quality, repetition, sharding, simhash, vector_search, wrappers
+from semlake.llm import byte_bpe, line_index, mixing, passages, quality, repetition, sharding, simhash, vector_search, wrappers
 from semlake.llm.intermediate import use_document_batches
 from semlake.sources.tables import read_table
 
@@ -69,3 +69,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_texts(spark, tables_dir, "documents"))
+
+
+def lines_kept_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the lines that an earlier document has."""
+    left = line_index.drop_shared_lines(_texts(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
