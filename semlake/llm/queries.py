@@ -10,8 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semlake.llm import byte_bpe, line_index, mixing, passages, quality, repetition, sharding, simhash, vector_search, wrappers
-from semlake.llm.intermediate import use_document_batches
+from semlake.llm import (
+    byte_bpe,
+    conversation_repair,
+    conversation_trie,
+    line_index,
+    mixing,
+    passages,
+    quality,
+    repetition,
+    sharding,
+    simhash,
+    vector_search,
+    wrappers,
+)
+from semlake.llm.intermediate import use_document_batches, written
 from semlake.sources.tables import read_table
 
 
@@ -75,3 +88,19 @@ def lines_kept_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the lines that an earlier document has."""
     left = line_index.drop_shared_lines(_texts(spark, tables_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The tree of beginnings that conversations share, with a digest of the conversations that end at each node."""
+    strings = written(conversation_trie.turn_strings(turns, conversations), "turn_strings")
+    nodes = conversation_trie.prefix_nodes(strings).join(conversation_trie.end_digests(strings), "node", "left")
+    none = F.sha2(F.lit(""), 256)
+    return nodes.select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                        "saved_tokens", F.coalesce("ends_sha256", none).alias("ends_sha256"))
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Faults and cheapest repairs of conversations, with a digest of each repaired one."""
+    repaired = conversation_repair.repair_conversations(turns, conversations)
+    lines = F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    return repaired.withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("repaired")
