@@ -5,11 +5,11 @@ An item definition row holds ``definition.parts``: a list of
 The main part is ``report.json`` for reports and ``model.bim`` for semantic
 models (the first such part in list order when several exist).
 
-Choosing the current definition is one aggregation on ``item_id``: the
-smallest struct of an ordering key and the row (newest fetch, then smallest
-main payload, a missing part last). It combines map-side, so an item fetched
-very many times is reduced before the shuffle rather than sent to one task.
-Decoding comes after it.
+Choosing the current definition takes two steps. The newest ``fetched_at`` per
+item comes from two narrow columns and is joined back to the scan, so payloads of
+older fetches aren't moved. Among fetches of the same time, an aggregation on ``item_id``
+picks the smallest main payload, a missing part last. It combines map-side, so an
+item listed very many times is reduced before the shuffle. Decoding comes after it.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ def current_definitions(defs: DataFrame, keep_definition: bool = False, decode:
     ``keep_definition``; ``decoded`` and ``error`` when ``decode``). Exact
     repeats collapse to one row. Only the chosen fetch of each item is decoded.
     """
-    rows = with_main_part(defs.select("item_id", *FETCH_COLUMNS[:4], "definition"))
+    newest = defs.groupBy("item_id").agg(F.max("fetched_at").alias("fetched_at"))
+    rows = with_main_part(defs.select("item_id", *FETCH_COLUMNS[:4], "definition").join(newest, ["item_id", "fetched_at"]))
     columns = [*FETCH_COLUMNS, *(["definition"] if keep_definition else [])]
     current = (rows.groupBy("item_id").agg(latest_fetch(columns).alias("r"))
                .select("item_id", *[f"r.{name}" for name in columns]))

@@ -40,6 +40,14 @@ def test_model_filter_reaches_the_scan(spark, data_root):
     assert "EqualTo(item_type,SemanticModel)" in plan
 
 
+def test_payloads_of_older_fetches_are_not_shuffled(spark, data_root):
+    plan = _plan(jobs.list_models(spark, str(data_root / "sf0.001")))
+    # From the top: the exchange, the partial aggregation with the payload, and below it the join that leaves only newest fetches.
+    above, below = plan.split("partial_min(", 1)
+    assert "Join" not in above and "BroadcastHashJoin [item_id" in below
+    assert "ReadSchema: struct<item_id:bigint,item_type:string,fetched_at:timestamp>" in below.split("BroadcastExchange")[1]
+
+
 def test_aggregations_combine_map_side_before_shuffling(spark, data_root):
     d = str(data_root / "sf0.001")
     # Current fetch per item: a partial min_by runs before the shuffle on item_id.
