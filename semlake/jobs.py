@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from semlake.operators import catalog, diagnostics, estate, references, refresh, semantic, storage
+from semlake.operators import catalog, diagnostics, estate, measures, references, refresh, semantic, storage
 from semlake.operators import reports as reports_op
 from semlake.plans import changes, maintenance, model_refresh, retry
 from semlake.session import run_dir
@@ -29,6 +29,14 @@ def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return definitions.current_reports(read_table(spark, tables_dir, "item_definitions"))
 
 
+def _decoded_once(models_or_reports: DataFrame, job: str) -> DataFrame:
+    """Documents written to the shared folder, for jobs that go through them several times."""
+    spark = models_or_reports.sparkSession
+    path = run_dir(spark, job)
+    models_or_reports.drop("script").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- definitions
 
 def decode_definitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,6 +277,12 @@ def model_memory_by_capacity(spark, tables_dir):
 
 # ---------------------------------------------------------------- model diagnostics
 
+def evaluate_model_measures(spark, tables_dir):
+    """The value of every stored measure over its model's lakehouse rows, or the reason why it has none."""
+    models = _decoded_once(_models(spark, tables_dir), "evaluate_model_measures")
+    return measures.evaluate_stored_measures(models, read_table(spark, tables_dir, "lakehouse_rows"))
+
+
 def lake_mode_models(spark, tables_dir):
     """Whether each model reads lake tables directly (any DirectLake partition)."""
     return diagnostics.lake_mode_models(_models(spark, tables_dir))

@@ -61,14 +61,20 @@ def load_rows(partitions: DataFrame, lakehouse_rows: DataFrame) -> DataFrame:
 
     Absent cells are NULL, and cells that the model has no column for are left out.
     """
-    found = lakehouse_rows.join(partitions, ["model_id", "partition_name", "source_table"]).withColumn(
-        "texts", F.map_from_entries("cells"))
-    typed = found.withColumn("cells", F.map_from_entries(F.transform("columns", lambda c: F.struct(
-        c["name"], _typed(F.col("texts")[c["name"]], c["dataType"])))))
-    wrong = F.filter("columns", lambda c: F.col("texts")[c["name"]].isNotNull() & F.col("cells")[c["name"]].isNull())
-    reasons = F.transform(wrong, lambda c: F.concat(c["name"], F.lit(": "), F.col("texts")[c["name"]], F.lit(" is no "), c["dataType"]))
-    return typed.select("model_id", "table_name", "partition_name", "cells",
-                        F.when(F.size(reasons) > 0, F.array_join(reasons, "; ")).alias("reason"))
+    found = lakehouse_rows.join(partitions, ["model_id", "partition_name", "source_table"])
+    # Spark can't foresee the condition, so it doesn't copy these steps into every place that uses them.
+    once = lambda value: F.when(F.spark_partition_id() >= 0, value)
+    texts = found.withColumn("texts", once(F.map_from_entries("cells")))
+    declared = F.transform("columns", lambda c: F.struct(c["name"].alias("name"), c["dataType"].alias("type"),
+                                                         F.col("texts")[c["name"]].alias("text")))
+    typed = texts.withColumn("typed", once(F.transform(declared, lambda c: F.struct(
+        c["name"].alias("name"), _typed(c["text"], c["type"]).alias("value"), c["text"].alias("text"), c["type"].alias("type")))))
+    wrong = F.filter("typed", lambda c: c["text"].isNotNull() & c["value"].isNull())
+    reasons = F.transform(wrong, lambda c: F.concat(c["name"], F.lit(": "), c["text"], F.lit(" is no "), c["type"]))
+    return (typed.withColumn("reasons", once(reasons))
+            .select("model_id", "table_name", "partition_name",
+                    F.map_from_entries(F.transform("typed", lambda c: F.struct(c["name"], c["value"]))).alias("cells"),
+                    F.when(F.size("reasons") > 0, F.array_join("reasons", "; ")).alias("reason")))
 
 
 def log_requests(targets: DataFrame, store: str, refresh_id: str, status: str, message: str | None = None) -> None:
