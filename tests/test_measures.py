@@ -90,7 +90,7 @@ def test_formulas(spark):
         "DIVIDE(1, COUNTROWS(Plain) - 2)": "division by zero", "MIN(Plain[day])": "2026-01-02 00:00:00",
         "MIN(Plain[day]) + 0": 46024.0, "COUNT(Plain[late])": "no values in 'Plain'[late]", "SUM(Plain[late])": "no values in 'Plain'[late]",
         "COUNTROWS(Empty)": "no rows in Empty", "SUM(Plain[none])": "'Plain'[none] isn't in the model", "CALCULATE(SUM(Plain[late]), 1)": "'CALCULATE' isn't known",
-        "DISTINCTCOUNT(Plain[late])": 1.0, "SUM(Plain[day]": "'SUM' isn't known", "1 +": "'the end' isn't known", '"text"': "can't read '\"text\"'", None: "no expression",
+        "DISTINCTCOUNT(Plain[late])": 1.0, "SUM(Plain[day]": "can't read '[day]'", "1 +": "'the end' isn't known", '"text"': "can't read '\"text\"'", None: "no expression",
     }
     table = lambda name, columns, **more: {"name": name, "columns": [{"name": c, "dataType": t} for c, t in columns.items()],
                                            "partitions": [{"name": "p", "query": f"SELECT * FROM dbo.{name.replace(' ', '_')}"}], **more}
