@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from semlake.operators import catalog, diagnostics, estate, measures, references, refresh, semantic, storage
+from semlake.operators import catalog, diagnostics, estate, measures, model_checks, references, refresh, semantic, storage
 from semlake.operators import reports as reports_op
 from semlake.plans import changes, maintenance, model_refresh, retry
 from semlake.session import run_dir
@@ -631,3 +631,27 @@ def retry_failed_refreshes(spark, tables_dir, store=None):
     """Reload what failed refreshes left stale, in one request per model; ``store`` holds the rows (by default a new folder)."""
     return retry.reload(spark, retry.stale_scopes(refresh_request_status(spark, tables_dir)),
                         read_table(spark, tables_dir, "lakehouse_rows"), store or run_dir(spark, "retry_failed_refreshes"))
+
+
+def rebind_impact(spark, tables_dir):
+    """Which fields the target model of each possible rebind lacks, and how many visuals would break."""
+    rebinds = changes.rebind_outcomes(read_table(spark, tables_dir, "change_requests"), read_table(spark, tables_dir, "catalog_items"))
+    return reports_op.rebind_impact(rebinds.filter("outcome = 'rebound'").select("request_id", "report_id", "target_model_id"),
+                                    _reports(spark, tables_dir), _models(spark, tables_dir))
+
+
+def lakehouse_schema_drift(spark, tables_dir):
+    """Where lakehouse tables no longer match the models that read them."""
+    models = _decoded_once(_models(spark, tables_dir), "lakehouse_schema_drift")
+    return model_checks.lakehouse_schema_drift(models, read_table(spark, tables_dir, "lakehouse_rows"))
+
+
+def overlapping_visuals(spark, tables_dir):
+    """Visuals that cover each other on a report page, with the shared area."""
+    return reports_op.overlapping_visuals(_decoded_once(_reports(spark, tables_dir), "overlapping_visuals"))
+
+
+def peak_refresh_load(spark, tables_dir):
+    """Per capacity, the most refreshes that ran at the same time, and when."""
+    return refresh.peak_refresh_load(refresh_request_status(spark, tables_dir), read_table(spark, tables_dir, "catalog_items"),
+                                     workspace_capacities(spark, tables_dir).select("workspace_id", "capacity_id"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from semlake.functions.events import running_total, with_latest
 from semlake.functions.expressions import utc_wall_clock
 
 # Status values in tie-break order, lowest first.
@@ -134,3 +135,50 @@ def arrival_lag(log: DataFrame, late_after_seconds: int = 3600, accuracy: int =
                  F.count(F.when(F.col("lag") > late_after_seconds, 1)).alias("late_events"))
             .select("model_id", "events", F.get(F.col("p"), 0).alias("p50_lag_seconds"),
                     F.get(F.col("p"), 1).alias("p95_lag_seconds"), "max_lag_seconds", "late_events"))
+
+
+def fallback_after_refresh(fallback: DataFrame, status: DataFrame, framing_reasons: list[int]) -> DataFrame:
+    """For every fallback capture, the refresh that came before it, and whether it helped.
+
+    A refresh of a whole model covers all of its tables. ``helped`` is NULL unless the table needed framing just before the refresh.
+    """
+    captures = (fallback.groupBy("model_id", "table_name", "captured_at").agg(F.max("fallback_reason_id").alias("fallback_reason_id"))
+                .withColumn("needs_framing", F.coalesce(F.col("fallback_reason_id").isin(framing_reasons), F.lit(False))))
+    done = status.filter((F.col("status") == "Completed") & F.col("refresh_type").isin("full", "automatic", "dataOnly")
+                         & F.col("partition_name").isNull())
+
+    def facts(keys: list[str]) -> DataFrame:
+        ends = done.filter(F.col("table_name").isNotNull() if "table_name" in keys else F.col("table_name").isNull())
+        return (ends.groupBy(*keys, F.col("last_status_at").alias("at")).agg(F.min("request_id").alias("request_id"))
+                .select(*keys, F.struct("at", "request_id").alias("fact")))
+
+    table = ["model_id", "table_name"]
+    found = with_latest(captures, "captured_at", facts(["model_id"]), ["model_id"], "_model")
+    found = with_latest(found, "captured_at", facts(table), table, "_table")
+    last = F.greatest("_model.at", "_table.at")
+    request = F.least(*[F.when(F.col(f"{side}.at") == last, F.col(f"{side}.request_id")) for side in ("_model", "_table")])
+    found = found.select(*captures.columns, request.alias("request_id"), last.alias("refreshed_at"),
+                         F.timestamp_micros(F.unix_micros(last) - 1).alias("_before"))
+    states = captures.select(*table, F.struct(F.col("captured_at").alias("at"), "needs_framing").alias("fact"))
+    found = with_latest(found, "_before", states, table, "_state")
+    helped = F.when(F.col("_before").isNotNull() & F.col("_state.needs_framing"), ~F.col("needs_framing"))
+    return found.withColumn("helped", helped).drop("_before", "_state")
+
+
+def peak_refresh_load(status: DataFrame, items: DataFrame, capacities: DataFrame) -> DataFrame:
+    """Per capacity, the most requests that ran at the same time, the first such moment, and how many models they were for.
+
+    ``capacities`` names the capacity of each workspace. A request runs up to, but not including, its last status.
+    """
+    models = items.filter("item_type = 'SemanticModel'").select(F.col("item_id").alias("model_id"), "workspace_id").distinct()
+    requests = (status.filter("first_status_at < last_status_at").join(models, "model_id").join(capacities, "workspace_id")
+                .select("capacity_id", "model_id", F.col("first_status_at").alias("start"), F.col("last_status_at").alias("end")))
+    changes = requests.select("capacity_id", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))))
+    running = running_total(changes, "at", "change", ["capacity_id"], "running")
+    peaks = (running.groupBy("capacity_id").agg(F.max(F.struct("running", (-F.unix_micros("at")).alias("earliest"))).alias("peak"))
+             .select("capacity_id", F.col("peak.running").alias("peak_refreshes"), F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at")))
+    then = (F.col("start") <= F.col("peak_at")) & (F.col("end") > F.col("peak_at"))
+    return (requests.join(peaks, "capacity_id").groupBy("capacity_id", "peak_refreshes", "peak_at")
+            .agg(F.count("*").alias("request_count"), F.count_distinct(F.when(then, F.col("model_id"))).alias("peak_models"))
+            .select("capacity_id", "request_count", "peak_refreshes", "peak_at", "peak_models"))

@@ -44,7 +44,7 @@ def pages(reports: DataFrame) -> DataFrame:
 def visuals(reports: DataFrame) -> DataFrame:
     """One row per visual container: page columns plus vc (container) and vcfg (parsed config)."""
     return (pages(reports)
-            .select("report_id", "custom_visuals", F.col("s.name").alias("page_id"),
+            .select("report_id", "custom_visuals", "page_ordinal", F.col("s.name").alias("page_id"),
                     F.col("s.displayName").alias("page_name"),
                     F.posexplode("s.visualContainers").alias("visual_ordinal", "vc"))
             .withColumn("vcfg", parse_json("vc.config", schemas.VISUAL_CONFIG)))
@@ -123,8 +123,11 @@ def _visual_title() -> Column:
     return strip_outer(lit)
 
 
-def report_visuals(reports: DataFrame) -> DataFrame:
-    """Per visual container: type, title, position, flags, field count, alt text, slicer type."""
+def report_visuals(reports: DataFrame, ordinals: bool = False) -> DataFrame:
+    """Per visual container: type, title, position, flags, field count, alt text, slicer type.
+
+    With ``ordinals`` also the places of the page in the report and of the container in the page, from 0.
+    """
     sv = F.col("vcfg.singleVisual")
     vtype = _visual_type()
     hidden = F.coalesce(F.col("vcfg.singleVisualGroup.isHidden"),
@@ -157,9 +160,47 @@ def report_visuals(reports: DataFrame) -> DataFrame:
         coalesce_false(F.get(sv.getField("showAllRoles"), 0) == "Values").alias("show_items_with_no_data"),
         strip_outer(alt).alias("alt_text"),
         slicer.alias("slicer_type"),
+        *(["page_ordinal", "visual_ordinal"] if ordinals else []),
     )
 
 
+def overlapping_visuals(reports: DataFrame, smallest_area: float = 0.00001) -> DataFrame:
+    """Pairs of visible visuals of a page that share more than ``smallest_area``.
+
+    Visuals meet through grids. A visual lies in at most four cells of the grid whose cells are as large as it is; a smaller one
+    looks for it in that grid. So visuals that are far apart never meet, whatever their sizes.
+    """
+    x, y, width, height = (F.col(name).cast("double") for name in ("x", "y", "width", "height"))
+    boxes = (report_visuals(reports, ordinals=True).filter(~F.col("hidden") & ~F.col("is_group") & (width > 0) & (height > 0))
+             .select("report_id", "page_ordinal", "page_id", "visual_id", F.col("visual_ordinal").alias("position"), x.alias("left"),
+                     y.alias("top"), (x + width).alias("right"), (y + height).alias("bottom"),
+                     F.ceil(F.log2(F.greatest(width, height))).cast("int").alias("level"))
+             .filter("left IS NOT NULL AND top IS NOT NULL"))
+    page = ["report_id", "page_ordinal"]
+
+    def cells(level: Column) -> Column:
+        side = F.pow(F.lit(2.0), level)
+        steps = lambda low, high: F.sequence(F.floor(F.col(low) / side), F.floor(F.col(high) / side))
+        return F.flatten(F.transform(steps("left", "right"), lambda i: F.transform(
+            steps("top", "bottom"), lambda j: F.struct(level.alias("grid"), i.alias("column"), j.alias("row")))))
+
+    large = boxes.withColumn("cell", F.explode(cells(F.col("level"))))
+    levels = boxes.groupBy(page).agg(F.collect_set("level").alias("levels"))
+    small = boxes.join(levels, page).withColumn("cell", F.explode(F.flatten(F.transform(
+        F.filter("levels", lambda level: level >= F.col("level")), cells))))
+    a, b = (side.select(*page, "cell", F.struct("position", "visual_id", "left", "top", "right", "bottom", "level").alias(name))
+            for side, name in ((small, "a"), (large.select(*boxes.columns, "cell"), "b")))
+    pairs = a.join(b, [*page, "cell"]).filter("a.level < b.level OR (a.level = b.level AND a.position < b.position)")
+    across = F.least("a.right", "b.right") - F.greatest("a.left", "b.left")
+    down = F.least("a.bottom", "b.bottom") - F.greatest("a.top", "b.top")
+    names = boxes.select(*page, "page_id").distinct()
+    found = (pairs.filter((across > 0) & (down > 0)).withColumn("overlap_area", across * down).filter(F.col("overlap_area") > smallest_area)
+             .select(*page, F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"), "overlap_area").distinct())
+    return found.join(names, page).select(
+        "report_id", "page_id", F.col("first.position").alias("first_position"), F.col("second.position").alias("second_position"),
+        F.col("first.visual_id").alias("first_visual_id"), F.col("second.visual_id").alias("second_visual_id"), "overlap_area")
+
+
 def report_filters(reports: DataFrame) -> DataFrame:
     """Report-level filters; a malformed element keeps its row with NULL fields."""
     return (reports.select("report_id", F.explode(_filter_list(F.col("doc.filters"))).alias("f"))
@@ -440,3 +481,25 @@ def unused_model_objects(models: DataFrame, uses: DataFrame, items: DataFrame) -
             .join(counts, "model_id", "left")
             .select("model_id", "table_name", "object_name", "object_type",
                     F.coalesce(F.col("bound_report_count"), F.lit(0)).cast("long").alias("bound_report_count")))
+
+
+def rebind_impact(rebinds: DataFrame, reports: DataFrame, models: DataFrame) -> DataFrame:
+    """What each rebind (request_id, report_id, target_model_id) would break: fields the target lacks, and visuals that use them.
+
+    Counts are NULL where the report's or the target's definition can't be read.
+    """
+    field = ["table_name", "object_name", "object_type"]
+    uses = visual_objects(reports).select("report_id", "page_id", "visual_id", *field).distinct()
+    found = model_fields(models).select(F.col("model_id").alias("target_model_id"), *field, F.lit(True).alias("found"))
+    missing = F.col("found").isNull()
+    used = rebinds.join(uses, "report_id").join(found, ["target_model_id", *field], "left")
+    counts = used.groupBy("request_id").agg(
+        F.count_distinct(F.struct(field)).alias("fields"), F.count_distinct(F.when(missing, F.struct(field))).alias("missing"),
+        F.count_distinct(F.when(missing, F.struct("page_id", "visual_id"))).alias("broken"))
+    known_reports = reports.select("report_id", F.lit(True).alias("report_known"))
+    known_models = models.select(F.col("model_id").alias("target_model_id"), F.lit(True).alias("model_known"))
+    joined = (rebinds.join(counts, "request_id", "left").join(known_reports, "report_id", "left").join(known_models, "target_model_id", "left"))
+    both = F.col("report_known") & F.col("model_known")
+    count = lambda known, name: F.when(known, F.coalesce(name, F.lit(0)))
+    return joined.select("request_id", "report_id", "target_model_id", count(F.col("report_known"), "fields").alias("field_count"),
+                         count(both, "missing").alias("missing_count"), count(both, "broken").alias("broken_visuals"))

@@ -39,7 +39,7 @@ def lakehouse_table(table_name: Column) -> Column:
     return F.concat(F.lit("dbo."), F.replace(table_name, F.lit(" "), F.lit("_")))
 
 
-def _typed(value: Column, data_type: Column) -> Column:
+def typed_cell(value: Column, data_type: Column) -> Column:
     """A cell's text as a value of the declared type; NULL when it doesn't fit."""
     typed = F
     for name, (pattern, stored) in CELL_TYPES.items():
@@ -68,7 +68,7 @@ def load_rows(partitions: DataFrame, lakehouse_rows: DataFrame) -> DataFrame:
     declared = F.transform("columns", lambda c: F.struct(c["name"].alias("name"), c["dataType"].alias("type"),
                                                          F.col("texts")[c["name"]].alias("text")))
     typed = texts.withColumn("typed", once(F.transform(declared, lambda c: F.struct(
-        c["name"].alias("name"), _typed(c["text"], c["type"]).alias("value"), c["text"].alias("text"), c["type"].alias("type")))))
+        c["name"].alias("name"), typed_cell(c["text"], c["type"]).alias("value"), c["text"].alias("text"), c["type"].alias("type")))))
     wrong = F.filter("typed", lambda c: c["text"].isNotNull() & c["value"].isNull())
     reasons = F.transform(wrong, lambda c: F.concat(c["name"], F.lit(": "), c["text"], F.lit(" is no "), c["type"]))
     return (typed.withColumn("reasons", once(reasons))
