@@ -77,12 +77,21 @@ def load_rows(partitions: DataFrame, lakehouse_rows: DataFrame) -> DataFrame:
                     F.when(F.size("reasons") > 0, F.array_join("reasons", "; ")).alias("reason")))
 
 
-def log_requests(targets: DataFrame, store: str, refresh_id: str, status: str, message: str | None = None) -> None:
-    """One status event for the request of each model."""
-    events = targets.select("model_id").distinct().withColumns({
+def unusable_tables(partitions: DataFrame) -> DataFrame:
+    """Tables that can't be loaded as they declare a column twice or without a name: ``model_id`` and the ``problem``."""
+    names = F.col("columns.name")
+    repeated = F.filter(F.array_distinct(names), lambda name: F.size(F.filter(names, lambda other: other == name)) > 1)
+    problem = (F.when(F.exists(names, lambda name: name.isNull()), F.concat(F.col("table_name"), F.lit(" has a column without a name")))
+               .when(F.size(F.array_distinct(names)) < F.size(names), F.concat(F.col("table_name"), F.lit(" declares twice: "), F.array_join(repeated, ", "))))
+    return partitions.select("model_id", problem.alias("problem")).filter("problem IS NOT NULL")
+
+
+def log_requests(targets: DataFrame, store: str, refresh_id: str, status: str, message: str | Column | None = None) -> None:
+    """One status event for the request of each model; ``message`` may come from a column of ``targets``."""
+    events = targets.groupBy("model_id").agg(F.min(F.lit(message).cast("string")).alias("message")).withColumns({
         "request_id": F.concat(F.lit(refresh_id + "-"), F.col("model_id")), "status_at": F.current_timestamp(),
         "logged_at": F.current_timestamp(), "table_name": F.lit(None), "partition_name": F.lit(None),
-        "refresh_type": F.lit("full"), "status": F.lit(status), "message": F.lit(message)})
+        "refresh_type": F.lit("full"), "status": F.lit(status)})
     events.select([F.col(f.name).cast(f.dataType) for f in REFRESH_LOG_SCHEMA]).write.mode("append").parquet(f"{store}/refresh_log")
 
 
@@ -92,7 +101,8 @@ def refresh_models(spark: SparkSession, models: DataFrame, lakehouse_rows: DataF
 
     Each model with a table to load has a request of its own in the log. Returned are ``model_id``, ``table_name``,
     ``partition_name``, ``loaded_rows`` and ``rejected_rows``, also for partitions without rows. A failure is logged
-    and raised as ``RefreshFailed``; the tables then keep their content.
+    and raised as ``RefreshFailed``; the tables then keep their content. A model with a table that can't be loaded (a
+    column declared twice or without a name) is logged as failed and left as it is, while the others load.
     """
     refresh_id = str(uuid.uuid4())
     shared_dir(spark)
@@ -100,7 +110,10 @@ def refresh_models(spark: SparkSession, models: DataFrame, lakehouse_rows: DataF
     if only is not None:
         partitions = partitions.join(only, ["model_id", "table_name"], "left_semi")
     partitions = partitions.checkpoint()
-    targets = partitions if only is None else only
+    unusable = unusable_tables(partitions)
+    targets = (partitions if only is None else only).join(unusable, "model_id", "left_anti")
+    log_requests(unusable, store, refresh_id, "Failed", F.col("problem"))
+    partitions = partitions.join(unusable, "model_id", "left_anti")
     log_requests(targets, store, refresh_id, "InProgress")
     try:
         (load_rows(partitions, lakehouse_rows)
@@ -143,14 +156,17 @@ def model_table(spark: SparkSession, models: DataFrame, store: str, model_id: in
 def warm_columns(spark: SparkSession, columns: DataFrame, store: str) -> DataFrame:
     """Read the listed columns (model_id, table_name, column_name) of each table once and keep them in memory.
 
-    One job reads them; each of its tasks goes through its rows table by table. Returned are the
-    kept rows; unpersist them to release the memory.
+    One job reads them; each of its tasks goes through its rows table by table. Returned are the kept rows. They are
+    also the view ``warmed_columns``, until the next call: ``spark.catalog.uncacheTable("warmed_columns")`` releases the memory.
     """
+    if spark.catalog.tableExists("warmed_columns"):
+        spark.catalog.uncacheTable("warmed_columns")
     listed = columns.groupBy("model_id", "table_name").agg(F.collect_set("column_name").alias("names"))
     kept = (current_rows(spark, store).join(listed, ["model_id", "table_name"])
             .select("model_id", "table_name", F.map_filter("cells", lambda name, _: F.array_contains("names", name)).alias("cells"))
             .sortWithinPartitions("model_id", "table_name").persist())
     kept.count()
+    kept.createOrReplaceTempView("warmed_columns")
     return kept
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semlake.operators.refresh import LOADING_TYPES
@@ -53,13 +53,14 @@ def stale_scopes(status: DataFrame) -> DataFrame:
     return widest.groupBy(SCOPE).agg(F.sum("open_requests").alias("open_requests"), F.max("last_failed_at").alias("last_failed_at"))
 
 
-def _covers(scope: str, row: str) -> Column:
-    """Whether a scope holds a source row; both are aliases of DataFrames."""
-    wanted = F.col(f"{scope}.table_name")
-    partition = F.col(f"{scope}.partition_name")
-    return ((F.col(f"{scope}.model_id") == F.col(f"{row}.model_id"))
-            & (wanted.isNull() | (lakehouse_table(wanted) == F.col(f"{row}.source_table")))
-            & (partition.isNull() | (partition == F.col(f"{row}.partition_name"))))
+#: How wide a scope is, and what a source row must have in common with it.
+WIDTHS = [("table_name IS NULL", ["model_id"]), ("table_name IS NOT NULL AND partition_name IS NULL", ["model_id", "source_table"]),
+          ("table_name IS NOT NULL AND partition_name IS NOT NULL", ["model_id", "source_table", "partition_name"])]
+
+
+def _by_width(scopes: DataFrame) -> list[tuple[DataFrame, list[str]]]:
+    """Whole models, whole tables and single partitions apart, each with the columns to join source rows on."""
+    return [(scopes.filter(which).withColumn("source_table", lakehouse_table(F.col("table_name"))), keys) for which, keys in WIDTHS]
 
 
 def reload(spark: SparkSession, scopes: DataFrame, source_rows: DataFrame, store: str) -> DataFrame:
@@ -73,10 +74,11 @@ def reload(spark: SparkSession, scopes: DataFrame, source_rows: DataFrame, store
     scopes = spark.read.parquet(f"{store}/requests/{refresh_id}")
     log_requests(scopes, store, refresh_id, "InProgress")
     try:
-        found = source_rows.alias("r").join(scopes.alias("s"), _covers("s", "r"))
-        (found.select("r.model_id", "r.source_table", "r.partition_name", "r.cells", F.lit(refresh_id).alias("refresh_id"),
-                      F.struct(*[F.col(f"s.{name}") for name in SCOPE]).alias("scope"))
-         .write.mode("append").parquet(f"{store}/rows"))
+        for some, keys in _by_width(scopes):
+            # No scope lies inside another, so no row is found twice.
+            wanted = some.select(*keys, F.struct(SCOPE).alias("scope"))
+            (source_rows.join(wanted, keys).select("model_id", "source_table", "partition_name", "cells", F.lit(refresh_id).alias("refresh_id"), "scope")
+             .write.mode("append").parquet(f"{store}/rows"))
         counts = (spark.read.parquet(f"{store}/rows").filter(F.col("refresh_id") == refresh_id)
                   .groupBy("scope").agg(F.count("*").alias("n")))
         same = F.lit(True)
@@ -97,6 +99,7 @@ def current_rows(spark: SparkSession, store: str) -> DataFrame:
     loads = spark.read.parquet(f"{store}/loads")
     times = loads.select("refresh_id", "loaded_at").distinct()
     rows = spark.read.parquet(f"{store}/rows").join(times, "refresh_id")
-    replaced = _covers("l", "r") & (F.col("l.loaded_at") > F.col("r.loaded_at"))
-    return rows.alias("r").join(loads.alias("l"), replaced, "left_anti").select(
-        "model_id", "source_table", "partition_name", "cells")
+    for i, (some, keys) in enumerate(_by_width(loads)):
+        rows = rows.join(some.groupBy(keys).agg(F.max("loaded_at").alias(f"latest_{i}")), keys, "left")
+    latest = F.greatest(*[f"latest_{i}" for i in range(len(WIDTHS))])
+    return rows.filter(~F.coalesce(latest > F.col("loaded_at"), F.lit(False))).select("model_id", "source_table", "partition_name", "cells")

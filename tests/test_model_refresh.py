@@ -70,13 +70,26 @@ def test_failed_refresh_raises_and_keeps_the_tables(spark, models, scratch_dir):
     assert {r.model_id for r in failed.collect()} == {1, 2}
 
 
+def test_a_bad_model_does_not_stop_the_others(spark, models, scratch_dir):
+    one = lambda *columns: (([("A", list(columns), [("A-1", "SELECT * FROM dbo.A")])],),)
+    bad = spark.createDataFrame([(7, one(("n", "int64"), ("n", "string"))), (8, one((None, "string"), ("n", "string")))], models.schema)
+    source = _rows(spark, *[(i, "dbo.A", "A-1", [("n", "1")]) for i in (1, 7, 8)])
+    found = model_refresh.refresh_models(spark, models.unionByName(bad), source, scratch_dir).collect()
+    assert {r.model_id for r in found} == {1, 2} and sum(r.loaded_rows for r in found) == 1
+    log = spark.read.parquet(f"{scratch_dir}/refresh_log").filter("status = 'Failed'").select("model_id", "message").collect()
+    assert {tuple(r) for r in log} == {(7, "A declares twice: n"), (8, "A has a column without a name")}
+
+
 def test_warming_keeps_only_listed_columns(spark, models, scratch_dir):
     model_refresh.refresh_models(spark, models, _rows(spark, (1, "dbo.A", "A-1", FULL), (1, "dbo.B", "B-1", FULL)), scratch_dir)
     columns = spark.createDataFrame([(1, "A", "n"), (1, "A", "s"), (1, "A", "gone")], "model_id long, table_name string, column_name string")
     kept = model_refresh.warm_columns(spark, columns, scratch_dir)
     assert kept.is_cached
     assert [(r.table_name, r.names) for r in kept.select("table_name", F.array_sort(F.map_keys("cells")).alias("names")).collect()] == [("A", ["n", "s"])]
-    kept.unpersist()
+    again = model_refresh.warm_columns(spark, columns.limit(1), scratch_dir)
+    assert again.is_cached and not kept.is_cached
+    spark.catalog.uncacheTable("warmed_columns")
+    assert not again.is_cached
 
 
 @pytest.mark.parametrize("job", [jobs.frame_fallback_tables, jobs.warm_resident_columns, jobs.warm_perspective_columns])
