@@ -1,6 +1,6 @@
 """Mixing sources to target weights, in whole documents.
 
-Every document gets a random key from a hash of its id, so the order inside a source is random and
+Every document gets a random key from a hash of its id and text, so the order inside a source is random and
 yet the same in each run. A source that has to give more than it holds is taken as a whole as often as
 that fits; the remainder is the beginning of the order, up to the exact budget.
 
@@ -100,7 +100,7 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 
 def _key() -> Column:
-    return F.xxhash64(F.lit("mix"), "doc_id")
+    return F.xxhash64(F.lit("mix"), "doc_id", "text")
 
 
 def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -108,7 +108,8 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``. Returned are ``doc_id``, ``size`` in words,
     ``source_size``, ``target`` and ``taken``. Each source gives its target to within half a document. Null is
-    a source of its own, the last. Null and empty texts have no words. Rows with equal ids are taken alike.
+    a source of its own, the last. Null and empty texts have no words. Only rows with
+    the same id and text are taken alike; ids may repeat or be missing.
     """
     sized = _sized(docs)
     return _copies(sized, _plan(sized, weights)).select(

@@ -1,33 +1,26 @@
 """The main text of web pages, by wrappers inferred for each host.
 
-A wrapper is a regular expression without unions over the tags of a host's pages: tags that all pages
-share, text slots, optional groups and repeated groups. It grows page by page. The page's tag
-stream is aligned with the wrapper so far, a part that follows itself becomes a repeated group, and a part
-that only one side has becomes an optional one. Pages with the same outline are aligned once.
-
-The wrapper lists where a host's pages have text; names of elements and equal texts tell template from text. The
-main text is what fills the slots of the article (or of the main element, or else of the whole body), apart from
-slots in menus, footers, adverts and the like. Without an article or main element, slots that hold the same text on
-nearly all of the host's pages are template as well; copies of a page count once there. Class names and forms around
-the main text itself don't make it template.
+A wrapper says where a host's pages have text, as a regular expression without unions does: in slots that all pages share, in
+optional ones and in repeated ones. Streams of tags are aligned by the way that leads to each tag from the root, so pages can be added in
+any order, in many tasks at once. A slot that one side lacks becomes optional, one that a page has several times becomes repeated.
+A slot whose text is the same wherever it is aligned is part of the template; where texts differ, it is content.
+
+The main text is what fills the slots of the article (or of the main element, or else of the whole body), apart from template
+slots and from menus, footers, adverts, reader comments and the like, which differ from page to page and are known by their names. Names and forms
+around the main text itself don't make it template, nor does equal text inside an article.
 """
 
 from __future__ import annotations
 
 import re
-from ast import literal_eval
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
+from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
-from typing import NamedTuple
 
 import pandas as pd
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_hexdigest
+from xxhash import xxh64_hexdigest, xxh64_intdigest
 
 from semlake.llm.intermediate import written
 
@@ -50,28 +43,122 @@ ENDED_BY_LIKE = frozenset(("li", "dt", "dd", "tr", "td", "th", "option"))
 TEMPLATE_TAGS = frozenset("head nav footer aside button select dialog menu".split())
 #: Whole names in class, id or role, without a number at their end.
 TEMPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disqus footer masthead menu nav navbar navigation newsletter notice notices popup promo promoted promotion related replies "
-    "share sharing sidebar social sponsor sponsored subscribe toolbar widget "
-    "ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comments-area comments-section cookie-banner cookie-bar "
-    "cookie-consent cookie-notice disqus-thread footer-menu footer-nav main-menu main-nav main-navigation nav-bar nav-menu "
-    "newsletter-signup page-footer related-articles related-posts share-buttons side-bar sidebar-left sidebar-right site-footer "
-    "site-nav site-navigation social-links social-share top-bar top-menu top-nav widget-area".split())
+    "banner breadcrumb breadcrumbs consent footer masthead menu nav navbar navigation popup promotion related replies "
+    "share sharing social sponsor subscribe toolbar adsbygoogle "
+    "footer-menu footer-nav main-menu main-nav main-navigation nav-bar nav-menu page-footer related-articles related-posts "
+    "share-buttons side-bar site-footer site-nav site-navigation social-links social-share top-bar top-menu top-nav".split())
+#: Words that also tell as a part of a longer name, unless one of ``NOT_HERE`` stands before them.
+TEMPLATE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising comment comments cookie cookies disqus newsletter notice notices "
+    "promo promoted sidebar sponsored".split())
+NOT_HERE = frozenset("no not without has have with".split())
+#: Names of boxes that hold anything; outside of an article it's hardly ever the main text.
+BOXES = frozenset(("widget", "widgets", "widget-area"))
 #: Different pages of a host, and their share, from which on equal text in a slot counts as template.
 FEWEST_PAGES, NEARLY_ALL = 3, 0.9
-#: A sequence of up to 32 parts that follows itself, with a character for each part.
-REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
 
 
-class Block(NamedTuple):
-    """Text between two block tags, and where it stands: its open elements from the outside in.
+class Page:
+    """A page's elements, each with its parent before it, and its text blocks in order.
 
-    ``elements`` numbers them within the page.
+    ``slots`` holds, for each element, a hash of the labels from the root to it. ``regions`` holds the outermost article around an
+    element, or else the outermost main element, or -1. Element 0 is the page itself.
     """
 
-    path: tuple[str, ...]
-    elements: tuple[int, ...]
-    text: str
+    def __init__(self, html: str) -> None:
+        self.labels, self.parents, self.slots, self.regions = [""], [-1], [0], [-1]
+        self.blocks: list[tuple[int, str]] = []
+        self._read(html)
+
+    def _read(self, html: str) -> None:
+        open_, text, at = [0], [], 0
+        counts: dict[str, int] = {}
+        names = [""]
+
+        def end_block() -> None:
+            joined = " ".join(unescape("".join(text)).split())
+            text.clear()
+            if joined:
+                self.blocks.append((open_[-1], joined))
+
+        def close() -> None:
+            open_.pop()
+            counts[names.pop()] -= 1
+
+        for match in TOKEN.finditer(html):
+            text.append(html[at:match.start()])
+            at = match.end()
+            name = (match["name"] or "").lower()
+            if name in INLINE or not name:
+                text.append(" " * (name == "br"))
+                continue
+            end_block()
+            if match["close"]:
+                if counts.get(name):
+                    while names[-1] != name:
+                        close()
+                    close()
+                continue
+            if names[-1] in ENDED_BY_BLOCK or names[-1] == name and name in ENDED_BY_LIKE:
+                close()
+            if name not in EMPTY:
+                self._add(open_[-1], name, match["attributes"])
+                open_.append(len(self.labels) - 1)
+                names.append(name)
+                counts[name] = counts.get(name, 0) + 1
+        text.append(html[at:])
+        end_block()
+
+    def _add(self, parent: int, name: str, attributes: str) -> None:
+        label, region = _label(name, attributes), self.regions[parent]
+        if name == "article" and (region < 0 or self.labels[region].partition(".")[0] == "main") or name == "main" and region < 0:
+            region = len(self.labels)
+        self.labels.append(label)
+        self.parents.append(parent)
+        self.slots.append(xxh64_intdigest(label, self.slots[parent]))
+        self.regions.append(region)
+
+    def around_main_text(self) -> tuple[int, set[int]]:
+        """The article (or main element) with most text, and the elements around it; -1 and the elements with most of the text if there is none."""
+        sizes = [0] * len(self.labels)
+        for element, text in self.blocks:
+            sizes[self.regions[element]] += len(text) if self.regions[element] >= 0 else 0
+        main = max(range(len(sizes)), key=sizes.__getitem__)
+        if sizes[main]:
+            around, element = set(), self.parents[main]
+            while element >= 0:
+                around.add(element)
+                element = self.parents[element]
+            return main, around
+        for element, text in self.blocks:
+            sizes[element] += len(text)
+        for element in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[element]] += sizes[element]
+        return -1, {element for element, size in enumerate(sizes) if 2 * size > sizes[0]}
+
+    def main_text(self, template: set[int]) -> str:
+        """The main text, without slots that are ``template`` on this host unless they are in an article."""
+        main, around = self.around_main_text()
+        left_out = [False] * len(self.labels)
+        for element in range(1, len(self.labels)):
+            left_out[element] = left_out[self.parents[element]] or (
+                element != main and _is_template(self.labels[element], element in around, self.regions[element] >= 0))
+        inside, others = [], []
+        for element, text in self.blocks:
+            if not left_out[element]:
+                if self.regions[element] >= 0:
+                    inside.append(text)
+                elif self.slots[element] not in template:
+                    others.append(text)
+        return "\n\n".join(inside or others)
+
+    def outer_slots(self) -> list[dict]:
+        """Text slots outside of articles, with a hash of all text in them and how often the page has them."""
+        texts: dict[int, list[str]] = {}
+        for element, text in self.blocks:
+            if self.regions[element] < 0:
+                texts.setdefault(self.slots[element], []).append(text)
+        return [{"slot": f"{slot:016x}", "text": xxh64_hexdigest("\n".join(found)), "times": len(found)} for slot, found in texts.items()]
 
 
 def _label(name: str, attributes: str) -> str:
@@ -81,198 +168,50 @@ def _label(name: str, attributes: str) -> str:
     return ".".join([name, *sorted({mark for mark in names if NAME.fullmatch(mark)})])
 
 
-def blocks(html: str) -> tuple[list[Block], list[str]]:
-    """A page's text blocks in order, and its stream of block tags and text slots.
-
-    A slot is ``#`` and the elements that are open there.
-    """
-    found, stream, open_, names, numbers, text = [], [], [], [], [], []
-    at = opened = 0
-
-    def end_block() -> None:
-        joined = " ".join(unescape("".join(text)).split())
-        text.clear()
-        if joined:
-            found.append(Block(tuple(open_), tuple(numbers), joined))
-            stream.append("#" + " ".join(open_))
-
-    def close(index: int) -> None:
-        for label in reversed(open_[index:]):
-            stream.append("/" + label)
-        del open_[index:], names[index:], numbers[index:]
-
-    for match in TOKEN.finditer(html):
-        text.append(html[at:match.start()])
-        at = match.end()
-        name = (match["name"] or "").lower()
-        if name in INLINE or not name:
-            text.append(" " * (name == "br"))
-            continue
-        end_block()
-        if match["close"]:
-            if name in names:
-                close(len(names) - 1 - names[::-1].index(name))
-            continue
-        if names and (names[-1] in ENDED_BY_BLOCK or names[-1] == name and name in ENDED_BY_LIKE):
-            close(len(names) - 1)
-        label = _label(name, match["attributes"])
-        stream.append(label)
-        if name not in EMPTY:
-            open_.append(label)
-            names.append(name)
-            numbers.append(opened)
-            opened += 1
-    text.append(html[at:])
-    end_block()
-    close(0)
-    return found, stream
-
-
-def folded(parts: list) -> list:
-    """``parts`` with each run of parts that follow themselves as one repeated group."""
-    codes = {part: chr(number) for number, part in enumerate(dict.fromkeys(parts))}
-    stream = "".join(map(codes.__getitem__, parts))
-    result, at = [], 0
-    for run in REPEAT.finditer(stream):
-        start, end = run.span(1)
-        result += [*parts[at:start], ("+", *parts[start:end])]
-        at = run.end()
-    return result + parts[at:]
-
-
-def aligned(wrapper: list, page: list) -> list:
-    """The wrapper changed to match the page as well: what one side lacks becomes optional."""
-    if wrapper == page:
-        return wrapper
-    core = lambda part: part[1:] if isinstance(part, tuple) else (part,)
-    merged: list = []
-    matcher = SequenceMatcher(None, [core(p) for p in wrapper], [core(p) for p in page], autojunk=False)
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind == "equal":  # but for being a group: the more general part stays
-            merged.extend(max(both, key=lambda part: isinstance(part, tuple)) for both in zip(wrapper[a:b], page[c:d], strict=True))
-            continue
-        for parts in (wrapper[a:b], page[c:d]):
-            if parts:
-                optional = len(parts) == 1 and isinstance(parts[0], tuple) and parts[0][0] == "?"
-                merged.append(parts[0] if optional else ("?", *parts))
-    return folded(merged)
-
-
-def text_slots(parts: list | tuple) -> set[str]:
-    """Where the wrapper has text: the open elements of each slot, joined by blanks."""
-    found: set[str] = set()
-    for part in parts:
-        if isinstance(part, tuple):
-            found |= text_slots(part[1:])
-        elif part.startswith("#"):
-            found.add(part[1:])
-    return found
-
-
 @lru_cache(10_000)
-def _is_template(label: str, around_main_text: bool) -> bool:
+def _is_template(label: str, around_main_text: bool, in_region: bool) -> bool:
     name, *marks = label.split(".")
-    return name in TEMPLATE_TAGS or not around_main_text and (name == "form" or not TEMPLATE_NAMES.isdisjoint(marks))
-
-
-def _region(path: Sequence[str]) -> int | None:
-    """Index of the article or main element that the path leads through."""
-    for wanted in ("article", "main"):
-        for index, label in enumerate(path):
-            if label.partition(".")[0] == wanted:
-                return index
-    return None
-
+    if name in TEMPLATE_TAGS or name == "header" and not in_region:
+        return True
+    if around_main_text:
+        return False
+    words = {word for mark in marks if NOT_HERE.isdisjoint(parts := mark.split("-")) for word in parts}
+    return (name == "form" or not TEMPLATE_NAMES.isdisjoint(marks) or not TEMPLATE_WORDS.isdisjoint(words)
+            or not in_region and not BOXES.isdisjoint(marks))
 
-def main_slots(slots: set[str], fixed: set[str]) -> list[str]:
-    """Slots that can hold main text, as paths joined by blanks. ``fixed`` hold the same text on nearly all pages."""
-    return sorted(slot for slot in slots if slot not in fixed or _region(slot.split()) is not None)
 
-
-def _around_main_text(found: list[Block], regions: list[int | None]) -> set[int]:
-    """Elements around the longest article or main element, or else those that hold most of the page's text."""
-    sizes: Counter[int] = Counter()
-    outside: dict[int, tuple[int, ...]] = {}
-    for block, at in zip(found, regions, strict=True):
-        if at is not None:
-            sizes[block.elements[at]] += len(block.text)
-            outside[block.elements[at]] = block.elements[:at]
-    if sizes:
-        return set(outside[max(sizes, key=sizes.__getitem__)])
-    for block in found:
-        for element in block.elements:
-            sizes[element] += len(block.text)
-    total = sum(len(block.text) for block in found)
-    return {element for element, size in sizes.items() if 2 * size > total}
-
-
-def main_text(html: str, slots: set[str]) -> str:
-    """Texts of the page's blocks that stand in ``slots`` and not in template elements.
-
-    If some of them are in an article or main element, only those.
-    """
-    found = blocks(html)[0]
-    regions = [_region(block.path) for block in found]
-    around = _around_main_text(found, regions)
-    inside, others = [], []
-    for block, at in zip(found, regions, strict=True):
-        if " ".join(block.path) not in slots or any(
-                _is_template("nav" if at is None and label.partition(".")[0] == "header" else label, element in around)
-                for index, (label, element) in enumerate(zip(block.path, block.elements, strict=True)) if index != at):
-            continue
-        (others if at is None else inside).append(block.text)
-    return "\n\n".join(inside or others)
-
-
-def _outlines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A fingerprint of each page that has text, its folded tag stream, and fingerprints of the texts outside of articles."""
+def _page_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A fingerprint of each page that has text, and its text slots outside of articles."""
     for pages in batches:
         rows = []
         for host, html in zip(pages["host"], pages["html"], strict=True):
-            found, stream = blocks(html)
-            texts: dict[str, str] = {}
-            for block in found:
-                if _region(block.path) is None:
-                    path = " ".join(block.path)
-                    texts[path] = texts.get(path, "") + "\n" + block.text
-            prints = [{"path": path, "print": xxh64_hexdigest(text)} for path, text in texts.items()]
-            rows.append((host, xxh64_hexdigest(html) if found else None, repr(folded(stream)), prints))
-        yield pd.DataFrame(rows, columns=["host", "page", "outline", "prints"])
-
-
-def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One wrapper per host for all outlines of a task."""
-    wrappers: dict[str, list] = {}
-    for batch in batches:
-        for host, outline in zip(batch["host"], batch["outline"], strict=True):
-            page = literal_eval(outline)
-            wrappers[host] = aligned(wrappers[host], page) if host in wrappers else page
-    yield pd.DataFrame([(host, repr(parts)) for host, parts in wrappers.items()], columns=["host", "outline"])
+            page = Page(html)
+            if page.blocks:
+                rows.append((host, xxh64_hexdigest(html), page.outer_slots()))
+        yield pd.DataFrame(rows, columns=["host", "page", "slots"])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Per host: its ``wrapper``, and the ``slots`` of main text.
+    """The wrapper of each host: one row for each ``slot`` outside of articles, with ``optional``, ``repeated`` and ``template``.
 
-    ``pages`` needs ``host`` and ``html``, neither null. Every page takes part.
+    ``pages`` needs ``host`` and ``html``, neither null. Every page takes part; copies of a page count once. ``template``
+    slots hold the same text on nearly all of the host's pages, so there are no more of them than a page has.
     """
-    outlines = written(pages.select("host", "html").mapInPandas(
-        _outlines, "host string, page string, outline string, prints array<struct<path string, print string>>"), "page_outlines")
-    kind = "host string, outline string"
-    some = outlines.select("host", "outline").distinct().mapInPandas(_merged, kind)
-    whole = some.groupBy("host").applyInPandas(lambda parts: next(_merged(iter([parts]))), kind)
-    different = outlines.filter("page IS NOT NULL").groupBy("host", "page").agg(F.first("prints").alias("prints"))
-    sizes = outlines.groupBy("host").agg(F.count_distinct("page").alias("pages"))
-    fixed = (different.select("host", F.explode("prints").alias("slot")).groupBy("host", "slot.path", "slot.print")
-             .agg(F.count("*").alias("n")).filter(F.col("n") >= FEWEST_PAGES)
-             .join(sizes, "host").filter(F.col("n") >= NEARLY_ALL * F.col("pages"))
-             .groupBy("host").agg(F.collect_list("path").alias("fixed")))
-
-    @F.pandas_udf("array<string>")
-    def choose(wrappers: pd.Series, known: pd.Series) -> pd.Series:
-        return pd.Series([main_slots(text_slots(literal_eval(w)), set(() if k is None else k))
-                          for w, k in zip(wrappers, known, strict=True)], dtype=object)
-
-    return whole.join(fixed, "host", "left").select("host", F.col("outline").alias("wrapper"), choose("outline", "fixed").alias("slots"))
+    found = written(pages.select("host", "html").mapInPandas(
+        _page_slots, "host string, page string, slots array<struct<slot string, text string, times int>>"), "page_slots")
+    different = found.groupBy("host", "page").agg(F.first("slots").alias("slots"))
+    sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
+    texts = (different.select("host", F.inline("slots")).groupBy("host", "slot", "text")
+             .agg(F.count("*").alias("n"), F.max("times").alias("times")))
+    slots = texts.groupBy("host", "slot").agg(F.sum("n").alias("with_slot"), F.max("n").alias("equal"), F.max("times").alias("times"))
+    return slots.join(sizes, "host").select(
+        "host", "slot", (F.col("with_slot") < F.col("pages")).alias("optional"), (F.col("times") > 1).alias("repeated"),
+        ((F.col("equal") >= FEWEST_PAGES) & (F.col("equal") >= NEARLY_ALL * F.col("pages"))).alias("template"))
+
+
+def _main_texts(pages: pd.Series, templates: pd.Series) -> pd.Series:
+    return pd.Series([Page(html).main_text({int(slot, 16) for slot in (() if slots is None else slots)})
+                      for html, slots in zip(pages, templates, strict=True)], dtype=object)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -282,18 +221,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     becomes one blank, and blocks are joined by an empty line. Null and empty pages have an empty text. Pages
     without a host in their URL form one host. Repeated rows are extracted alike.
     """
-    @F.pandas_udf("binary")
-    def pack(html: pd.Series) -> pd.Series:
-        compress = zstandard.ZstdCompressor().compress
-        return html.map(lambda page: compress(page.encode()))
-
-    @F.pandas_udf("string")
-    def extract(packed: pd.Series, slots: pd.Series) -> pd.Series:
-        unpack = zstandard.ZstdDecompressor().decompress
-        return pd.Series([main_text(unpack(page).decode(), set(own)) for page, own in zip(packed, slots, strict=True)], dtype=object)
-
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][^:/?#]*://([^/?#]*)", 1))
     rows = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    packed = rows.select("page_id", "url", "host", pack("html").alias("packed"))
-    return packed.join(infer_wrappers(rows).select("host", "slots"), "host").select(
-        "page_id", "url", extract("packed", "slots").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+    # Written, so that Spark knows how small it is before it would move any page.
+    template = written(infer_wrappers(rows).filter("template").groupBy("host").agg(F.collect_list("slot").alias("slots")), "template_slots")
+    extract = F.pandas_udf(_main_texts, "string")
+    return rows.join(template, "host", "left").select("page_id", "url", extract("html", "slots").alias("text")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))

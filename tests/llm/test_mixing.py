@@ -40,3 +40,13 @@ def test_sources_meet_their_targets(spark):
     copies = Counter(r["doc_id"] for r in mixed.collect())
     assert all(copies[r["doc_id"]] * r["size"] == r["taken"] for r in result)
     assert mixture(docs.limit(0)).count() == 0
+
+
+def test_repeated_and_missing_ids_meet_the_targets(spark):
+    rng = random.Random(2)
+    rows = [(rng.choice([None, 1, i]), rng.choice("ab"), f"{i} " + "w " * rng.randint(0, 40), None) for i in range(2000)]
+    got = mixture(spark.createDataFrame(rows, SCHEMA)).collect()
+    taken = Counter()
+    for r in got:
+        taken[r["target"]] += r["taken"]
+    assert len(got) == 2000 and all(abs(words - target) <= 21 for target, words in taken.items())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from semlake.llm.wrappers import aligned, blocks, extract_main_text, folded, main_text, text_slots
+import random
+
+from semlake.llm.wrappers import Page, extract_main_text, infer_wrappers
 
 PAGE = """<!DOCTYPE html><html><head><title>Not this</title><style>p{margin:0}</style><script>var t="</p>";</script></head>
 <body><header>Site name</header><nav><ul><li><a href="/a">Menu</a></li><li><a href="/b">More</a></li></ul></nav><!-- ad 1 -->
@@ -12,13 +14,25 @@ PAGE = """<!DOCTYPE html><html><head><title>Not this</title><style>p{margin:0}</
 PLAIN = """<body><div class="cookie-notice">We use cookies</div><div id="x">Same on all pages</div><div><p>Story %d</p></div></body>"""
 
 
-def test_repeats_fold_and_mismatches_become_optional():
-    assert folded(list("abababc")) == [("+", "a", "b"), "c"]
-    assert folded(list("xppp")) == ["x", ("+", "p")]
-    wrapper = aligned(["x", "p", "y"], ["x", ("+", "p"), "z", "y"])
-    assert wrapper == ["x", ("+", "p"), ("?", "z"), "y"]
-    assert aligned(wrapper, ["x", "p", "y"]) == ["x", ("+", "p"), ("?", "z"), "y"]
-    assert text_slots(["a", ("+", "#a p", ("?", "#a ul li"))]) == {"a p", "a ul li"}
+def test_wrapper_of_a_host(spark):
+    page = "<body><h1>Site</h1><ul>{}</ul>{}<div>Story {}</div><article>In here</article></body>"
+    pages = [page.format("<li>x" * (i + 1), "<p>Now and then</p>" * (i % 2), i) for i in range(4)]
+    rows = [("a", html) for html in pages + pages] + [("b", pages[0])]
+    found = infer_wrappers(spark.createDataFrame(rows, "host string, html string")).collect()
+    slot = {text: f"{Page(pages[1]).slots[element]:016x}" for element, text in Page(pages[1]).blocks}
+    got = {r["slot"]: (r["optional"], r["repeated"], r["template"]) for r in found if r["host"] == "a"}
+    assert got == {slot["Site"]: (False, False, True), slot["x"]: (False, True, False), slot["Now and then"]: (True, False, False),
+                   slot["Story 1"]: (False, False, False)}
+
+
+def test_many_layouts_and_deep_pages(spark):
+    rng = random.Random(3)
+    layout = lambda i: "".join(f"<{tag}>part {i}" + f"</{tag}>" * rng.randrange(2) for tag in rng.choices(["div", "section", "ul", "li", "p", "table"], k=25))
+    rows = [(i, "http://many.example/", f"<body>{layout(i)}<p>Site</p></body>") for i in range(5000)]
+    rows.append((5000, "http://deep.example/", "<div>" * 30_000 + "<p>Deep</p>" + "</section></div>" * 40_000 + "<div>word" * 30_000))
+    texts = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(texts) == 5001 and all(texts[i].count(f"part {i}") == 25 for i in range(5000))
+    assert texts[5000] == "Deep" + "\n\nword" * 30_000
 
 
 def test_main_text_of_odd_pages(spark):
@@ -60,6 +74,15 @@ def test_names_and_forms_around_the_main_text_keep_it():
         "A long story": [f"<body><form>{plain}</form></body>", f'<body class="sidebar">{plain}</body>'],
     }.items():
         for page in pages:
-            assert main_text(page, {" ".join(block.path) for block in blocks(page)[0]}) == text
+            assert Page(page).main_text(set()) == text
     page = '<body><p class="no-comments">One</p><p>Two and more</p></body>'
-    assert main_text(page, {" ".join(block.path) for block in blocks(page)[0]}) == "One\n\nTwo and more"
+    assert Page(page).main_text(set()) == "One\n\nTwo and more"
+
+
+def test_comments_and_adverts_go_and_boxes_in_the_article_stay():
+    names = ["comment", "ad", "reader-comments", "user-comments", "comment-section", "post-comments", "adsbygoogle", "article-sidebar",
+             "disclaimer-notice", "top_ad_2"]
+    for name in names:
+        assert Page(f'<article><p>Story</p><div class="{name}">Out</div></article>').main_text(set()) == "Story"
+        assert Page(f'<article><p>A story</p></article><article class="{name}">Out</article>').main_text(set()) == "A story"
+    assert Page('<article><p>Story</p><div class="widget"><p>goes on</p></div></article>').main_text(set()) == "Story\n\ngoes on"
