@@ -84,12 +84,12 @@ def test_warming_keeps_only_listed_columns(spark, models, scratch_dir):
     model_refresh.refresh_models(spark, models, _rows(spark, (1, "dbo.A", "A-1", FULL), (1, "dbo.B", "B-1", FULL)), scratch_dir)
     columns = spark.createDataFrame([(1, "A", "n"), (1, "A", "s"), (1, "A", "gone")], "model_id long, table_name string, column_name string")
     kept = model_refresh.warm_columns(spark, columns, scratch_dir)
-    assert kept.is_cached
+    assert kept.storageLevel.useMemory
     assert [(r.table_name, r.names) for r in kept.select("table_name", F.array_sort(F.map_keys("cells")).alias("names")).collect()] == [("A", ["n", "s"])]
     again = model_refresh.warm_columns(spark, columns.limit(1), scratch_dir)
-    assert again.is_cached and not kept.is_cached
+    assert again.storageLevel.useMemory and not kept.storageLevel.useMemory
     spark.catalog.uncacheTable("warmed_columns")
-    assert not again.is_cached
+    assert not again.storageLevel.useMemory
 
 
 @pytest.mark.parametrize("job", [jobs.frame_fallback_tables, jobs.warm_resident_columns, jobs.warm_perspective_columns])
