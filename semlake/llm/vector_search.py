@@ -2,8 +2,11 @@
 
 Each tree halves a sample of the vectors again and again, by the difference of two of them. A query
 searches all trees at once: one priority queue holds branches of every tree, and the one least far on the
-other side of a split comes next, until enough leaves are open. All vectors in those leaves are then
-ranked by their exact inner product.
+other side of a split comes next. All vectors in the opened leaves are then ranked by their exact inner product.
+
+With one more component, which makes all vectors equally long, the largest inner product is the smallest distance. How
+many leaves a query opens follows from the sample: the query's nearest vectors there are known, and it goes on until all of them lie in
+open leaves. The true neighbours are nearer still. So a few leaves are enough where vectors form clusters, and more are opened where they don't.
 
 The trees are fitted on a bounded sample where the job starts; every vector is put into its leaves by
 Spark, and leaves are searched as groups. Vectors that occur many times count once.
@@ -24,8 +27,8 @@ from semlake.llm.intermediate import written
 
 #: Vectors that the trees are fitted on, at most.
 SAMPLE_ROWS = 20_000
-#: Trees, their depth, and the leaves that a query opens over all of them.
-TREES, DEPTH, OPEN_LEAVES = 6, 7, 144
+#: Trees, the vectors that a leaf should hold, and the most times that a tree halves its sample.
+TREES, LEAF_ROWS, DEEPEST = 6, 400, 10
 #: Vectors of one leaf that a task holds; a larger leaf is searched in parts.
 TASK_ROWS = 50_000
 #: Queries scored at once.
@@ -70,14 +73,30 @@ def leaves(tree: Tree, vectors: np.ndarray) -> np.ndarray:
     return node - len(tree.offsets)
 
 
-def open_leaves(forest: list[Tree], queries: np.ndarray, number: int) -> Iterator[list[tuple[int, int]]]:
-    """For each query, the (tree, leaf) pairs that come first in the queue shared by all trees."""
+def lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """The vectors with one more component, which makes each as long as the longest of all."""
+    return np.column_stack([vectors, np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))])
+
+
+def nearest_of(sample: np.ndarray, queries: np.ndarray, number: int) -> np.ndarray:
+    """For each query, which vectors of the sample have the largest inner product."""
+    number = min(number, len(sample))
+    return np.concatenate([np.argpartition(-(queries[at:at + QUERIES_AT_ONCE] @ sample.T), number - 1, axis=1)[:, :number]
+                           for at in range(0, len(queries), QUERIES_AT_ONCE)])
+
+
+def open_leaves(forest: list[Tree], queries: np.ndarray, wanted: np.ndarray) -> Iterator[list[tuple[int, int]]]:
+    """For each query, the (tree, leaf) pairs that come first in the queue shared by all trees.
+
+    ``wanted`` has, per query, vector and tree, the leaf of a vector to be found. The query stops once it has them all.
+    """
     inner = len(forest[0].offsets)
-    for sides in zip(*(tree.sides(queries).tolist() for tree in forest), strict=True):
+    for own, *sides in zip(wanted, *(tree.sides(queries).tolist() for tree in forest), strict=True):
         queue = [(0.0, tree, 0) for tree in range(len(forest))]
         heapify(queue)
         found: list[tuple[int, int]] = []
-        while queue and len(found) < number:
+        missing = np.ones(len(own), bool)
+        while queue and missing.any():
             beyond, tree, node = heappop(queue)
             while node < inner:
                 side = sides[tree][node]
@@ -85,6 +104,7 @@ def open_leaves(forest: list[Tree], queries: np.ndarray, number: int) -> Iterato
                 heappush(queue, (max(beyond, abs(side)), tree, 4 * node + 3 - near))
                 node = near
             found.append((tree, node - inner))
+            missing &= own[:, tree] != node - inner
         yield found
 
 
@@ -158,26 +178,31 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, sample_r
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.filter(F.size("vector") == length["n"])
     distinct = written(_distinct(rows, neighbours + 1), "vectors")
-    total = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("vector")).limit(sample_rows).select("vector").toPandas()["vector"]
+    square = F.aggregate("vector", F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") * x)
+    total, longest = distinct.agg(F.count("*"), F.sqrt(F.max(square))).first()
+    sample = distinct.orderBy(F.xxhash64("vector")).limit(sample_rows).select("vector", F.col("ids")[0].alias("id")).toPandas()
+    points = np.stack(sample["vector"]).astype(np.float64)
+    depth = min(DEEPEST, max(1, int(np.log2(max(1, total / LEAF_ROWS)))))
     rng = np.random.default_rng(0)
-    forest = [fit_tree(np.stack(sample).astype(np.float64), DEPTH, rng) for _ in range(TREES)]
-    everything = total <= 2**DEPTH * neighbours  # leaves would hold too few: compare with all
-    parts = total // (TASK_ROWS if everything else TASK_ROWS * 2**DEPTH) + 1
+    forest = [fit_tree(lengthened(points, longest), depth, rng) for _ in range(TREES)]
+    known = points[~sample["id"].duplicated()]  # several vectors of one id are one neighbour
+    places = np.column_stack([leaves(tree, lengthened(known, longest)) for tree in forest])
+    parts = total // (TASK_ROWS * 2**depth) + 1
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            points = np.stack(batch["vector"]).astype(np.float64)
-            for number, tree in enumerate(forest[:1] if everything else forest):
-                leaf = np.zeros(len(batch), np.int64) if everything else leaves(tree, points)
-                yield batch.assign(tree=number, leaf=leaf)
+            own = lengthened(np.stack(batch["vector"]).astype(np.float64), longest)
+            for number, tree in enumerate(forest):
+                yield batch.assign(tree=number, leaf=leaves(tree, own))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            points = np.stack(batch["vector"]).astype(np.float64)
-            opened = [[(0, 0)]] * len(batch) if everything else list(open_leaves(forest, points, OPEN_LEAVES))
-            index = np.repeat(np.arange(len(batch)), [len(own) for own in opened])
-            pairs = np.array([pair for own in opened for pair in own])
+            own = np.stack(batch["vector"]).astype(np.float64)
+            # One more, as the query may be in the sample itself.
+            wanted = places[nearest_of(known, own, neighbours + 1)]
+            opened = list(open_leaves(forest, np.column_stack([own, np.zeros(len(own))]), wanted))
+            index = np.repeat(np.arange(len(batch)), [len(pairs) for pairs in opened])
+            pairs = np.array([pair for pairs in opened for pair in pairs])
             yield batch.iloc[index].assign(tree=pairs[:, 0], leaf=pairs[:, 1])
 
     kind = rows.schema["vector"].dataType.simpleString()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from semlake.llm.vector_search import nearest
+from semlake.llm.vector_search import fit_tree, leaves, lengthened, nearest, nearest_of, open_leaves
 
 SCHEMA = "vec_id long, embedding array<float>, query_id string"
 
@@ -61,3 +61,23 @@ def test_an_id_with_many_vectors_is_one_neighbour(spark):
     query = (0, [1.0] * 8, "")
     got = found(nearest(spark.createDataFrame([query, *rows, *near], SCHEMA), F.col("vec_id") == 0))
     assert got == {0: [99, *brute_force([query, *rows], 100)[0][:19]]}
+
+
+def test_clusters_keep_most_leaves_closed():
+    """Also where vectors differ in length."""
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(150, 16)) * 3
+    points = (centres[:, None] + rng.normal(size=(150, 60, 16)) * 0.1).reshape(-1, 16)
+    longest = np.linalg.norm(points, axis=1).max()
+    placed = lengthened(points, longest)
+    assert np.allclose((placed**2).sum(1), longest**2)
+    forest = [fit_tree(placed, 6, rng) for _ in range(2)]
+    where = np.column_stack([leaves(tree, placed) for tree in forest])
+    asked = points[::300]
+    shares = []
+    wanted = where[nearest_of(points, asked, 20)]
+    for query, pairs in zip(asked, open_leaves(forest, np.column_stack([asked, np.zeros(len(asked))]), wanted), strict=True):
+        seen = np.any([where[:, tree] == leaf for tree, leaf in pairs], axis=0)
+        assert seen[np.argsort(-(points @ query))[:20]].all()
+        shares.append(seen.mean())
+    assert np.mean(shares) < 0.25
