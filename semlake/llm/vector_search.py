@@ -131,7 +131,7 @@ def _distinct(rows: DataFrame, most_ids: int) -> DataFrame:
 def _rank(neighbours: int):
     """The nearest ids of one part of a leaf, for every query that opened it.
 
-    An id can have several vectors; the nearest of them counts.
+    An id can have several vectors; the nearest of them counts. What scores below the query's ``least`` can't be among its neighbours.
     """
     def rank(members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -152,7 +152,8 @@ def _rank(neighbours: int):
                 enough = np.maximum(best, least[:, None]) - 1e-9
                 query, pair = np.nonzero(rough >= (np.repeat(enough, sizes, axis=1) if len(ids) < len(owned) else enough))
                 scores = np.einsum("ij,ij->i", asked[query], vectors[member[pair]])
-                found.append(pd.DataFrame({"query_id": own[query], "vec_id": owned[pair], "score": scores}))
+                good = scores >= queries["least"].to_numpy()[at:at + QUERIES_AT_ONCE][query]
+                found.append(pd.DataFrame({"query_id": own[query[good]], "vec_id": owned[pair[good]], "score": scores[good]}))
         best = pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         best = best.astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
         best = best[best["query_id"] != best["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
@@ -199,17 +200,22 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20, sample_r
         for batch in batches:
             own = np.stack(batch["vector"]).astype(np.float64)
             # One more, as the query may be in the sample itself.
-            wanted = places[nearest_of(known, own, neighbours + 1)]
-            opened = list(open_leaves(forest, np.column_stack([own, np.zeros(len(own))]), wanted))
+            best = nearest_of(known, own, neighbours + 1)
+            opened = list(open_leaves(forest, np.column_stack([own, np.zeros(len(own))]), places[best]))
+            scores = np.array([(known[near] @ query).min() for near, query in zip(best, own, strict=True)])
+            # Slightly less, as sums differ in their last digits.
+            least = scores - 1e-9 * (1 + longest * np.linalg.norm(own, axis=1)) if len(known) > neighbours else np.full(len(own), -np.inf)
             index = np.repeat(np.arange(len(batch)), [len(pairs) for pairs in opened])
             pairs = np.array([pair for pairs in opened for pair in pairs])
-            yield batch.iloc[index].assign(tree=pairs[:, 0], leaf=pairs[:, 1])
+            yield batch.assign(least=least).iloc[index].assign(tree=pairs[:, 0], leaf=pairs[:, 1])
 
     kind = rows.schema["vector"].dataType.simpleString()
     members = distinct.mapInPandas(place, f"vector {kind}, ids array<long>, tree long, leaf long").withColumn(
         "part", F.pmod(F.xxhash64("vector"), F.lit(parts)))
-    queries = rows.filter("asks").select(F.col("id").alias("query_id"), "vector").distinct().mapInPandas(
-        ask, f"query_id long, vector {kind}, tree long, leaf long").withColumn(
+    # Few rows, but each takes long: as a number is given, Spark leaves them in so many tasks.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asking = rows.filter("asks").select(F.col("id").alias("query_id"), "vector").repartition(tasks, "query_id", "vector").distinct()
+    queries = asking.mapInPandas(ask, f"query_id long, vector {kind}, least double, tree long, leaf long").withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     group = ["tree", "leaf", "part"]
     found = members.groupBy(group).cogroup(queries.groupBy(group)).applyInPandas(_rank(neighbours), result)
