@@ -618,8 +618,9 @@ def guardrail_headroom(spark, tables_dir):
 
 def removable_columns(spark, tables_dir):
     """Columns that neither reports nor their own model need, with the storage that dropping them frees."""
-    return references.removable_columns(unused_model_objects(spark, tables_dir), _models(spark, tables_dir),
-                                        _column_sizes(spark, tables_dir))
+    models = _decoded_once(_models(spark, tables_dir), "removable_columns")
+    unused = reports_op.unused_model_objects(models, reports_op.field_uses(_reports(spark, tables_dir)), read_table(spark, tables_dir, "catalog_items"))
+    return references.removable_columns(unused, models, _column_sizes(spark, tables_dir))
 
 
 def warm_columns_report(spark, tables_dir):

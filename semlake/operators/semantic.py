@@ -216,16 +216,16 @@ def read_preview(df: DataFrame, order: list[str], n: int = 100) -> DataFrame:
 def column_statistics(tables: dict[str, DataFrame]) -> DataFrame:
     """Cardinality (distinct non-NULL values) and NULL count of every column of every table.
 
-    One aggregation per table computes all of its columns at once (Spark
-    expands the distinct counts and pre-aggregates them map-side).
+    Each column is counted by itself: its values are grouped, map-side first, and the groups counted. So a table's rows
+    are never copied, and only one narrow column is read and moved at a time.
     """
     parts = []
     for table, df in tables.items():
-        aggs = [F.struct(F.lit(name).alias("column_name"), F.count_distinct(F.col(name)).alias("cardinality"),
-                         F.count_if(F.col(name).isNull()).alias("null_count"))
-                for name in df.columns]
-        parts.append(df.agg(F.array(*aggs).alias("cols")).select(F.lit(table).alias("table_name"),
-                                                                  F.inline("cols")))
+        for name in df.columns:
+            values = df.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+            parts.append(values.agg(F.count("value").alias("cardinality"),
+                                    F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"))
+                         .select(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), "cardinality", "null_count"))
     return _union(parts).orderBy(F.col("cardinality").desc(), "table_name", "column_name")
 
 

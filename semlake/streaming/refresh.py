@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semlake.operators.refresh import EVENT_COLUMNS, event_order_key
-from semlake.session import session_conf
+from semlake.session import run_dir, session_conf
 
 STATUS_COLUMNS = ["request_id", "model_id", "refresh_type", "table_name", "partition_name", "status", "message",
                   "first_status_at", "last_status_at", "event_count"]
@@ -83,14 +83,40 @@ def run_status_stream(spark: SparkSession, source_dir: str, schema, table_dir: s
     return start_query(spark, writer, available_now, state_partitions)
 
 
+def _last_compaction(spark: SparkSession, table_dir: str):
+    """The last batch that is compacted and the folder of its rows, or None."""
+    done = f"{table_dir.rstrip('/')}_compacted/done"
+    return spark.read.parquet(done).orderBy(F.desc("upto")).first() if _path_exists(spark, done) else None
+
+
 def current_status(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current-status table: the newest row per request over all written batches."""
-    updates = spark.read.parquet(table_dir)
+    """The current-status table: the newest row per request over all written batches.
+
+    Batches that are compacted are read from there; their own folders may be gone.
+    """
+    updates, compacted = spark.read.parquet(table_dir), _last_compaction(spark, table_dir)
+    if compacted:
+        updates = updates.filter(F.col("batch") > compacted["upto"]).unionByName(spark.read.parquet(compacted["folder"]))
     row = F.struct(*STATUS_COLUMNS[1:])
     return (updates.groupBy("request_id").agg(F.max_by(row, "batch").alias("r"))
             .select("request_id", "r.*"))
 
 
+def compact_status(spark: SparkSession, table_dir: str) -> int:
+    """Put the newest row per request of all batches so far into one folder; returns the last batch it covers.
+
+    The result of ``current_status`` stays the same. It no longer reads the folders ``batch=<id>`` up to that batch, so all of them but the
+    latest can be deleted. What a compaction wrote counts once it is complete.
+    """
+    last, compacted = spark.read.parquet(table_dir).agg(F.max("batch")).first()[0], _last_compaction(spark, table_dir)
+    if compacted is None or last > compacted["upto"]:
+        folder = run_dir(spark, "rows", f"{table_dir.rstrip('/')}_compacted")
+        current_status(spark, table_dir).withColumn("batch", F.lit(last)).write.parquet(folder)
+        (spark.createDataFrame([(last, folder)], "upto int, folder string").coalesce(1)
+         .write.mode("append").parquet(f"{table_dir.rstrip('/')}_compacted/done"))
+    return last
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

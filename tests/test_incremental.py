@@ -10,6 +10,7 @@ import pytest
 
 from semlake.plans import incremental
 from semlake.streaming import overdue
+from semlake.streaming import refresh as status
 from tests.builders import T0
 
 ROWS = "model_id long, source_table string, partition_name string, cells array<struct<name:string,value:string>>"
@@ -78,3 +79,19 @@ def test_overdue_alerts_in_any_order(spark, scratch_dir):
     events = spark.createDataFrame([e for batch in batches[::-1] for e in batch[::-1]], schema)
     judged = overdue.judged_requests(overdue.request_times(events)).filter("state IS NOT NULL")
     assert {r["request_id"] for r in judged.collect()} == {"never", "late"}
+
+
+def test_compacted_status_stays_the_same(spark, scratch_dir):
+    table = f"{scratch_dir}/status"
+    kind = ("request_id string, model_id long, refresh_type string, table_name string, partition_name string, status string, message string, "
+            "first_status_at timestamp, last_status_at timestamp, event_count long")
+    row = lambda request, state: (request, 1, "full", None, None, state, None, T0, T0, 1)
+    batches = [[row("a", "InProgress"), row("b", "Failed")], [row("a", "Completed")], [row("c", "InProgress"), row("b", "Completed")]]
+    for number, rows in enumerate(batches):
+        spark.createDataFrame(rows, kind).coalesce(1).write.parquet(f"{table}/batch={number}")
+        before = sorted(map(str, status.current_status(spark, table).collect()))
+        assert status.compact_status(spark, table) == status.compact_status(spark, table) == number
+        after = status.current_status(spark, table)
+        assert sorted(map(str, after.collect())) == before
+    assert "(batch#" in (plan := after._jdf.queryExecution().executedPlan().toString()) and "> 2)]" in plan.split("PartitionFilters")[1]
+    assert {(r["request_id"], r["status"]) for r in after.collect()} == {("a", "Completed"), ("b", "Completed"), ("c", "InProgress")}

@@ -40,6 +40,10 @@ def test_model_filter_reaches_the_scan(spark, data_root):
     assert "EqualTo(item_type,SemanticModel)" in plan
 
 
+def test_exact_statistics_copy_no_rows(spark, data_root):
+    assert "Expand" not in _plan(jobs.column_statistics(spark, str(data_root / "sf0.001")))
+
+
 def test_payloads_of_older_fetches_are_not_shuffled(spark, data_root):
     plan = _plan(jobs.list_models(spark, str(data_root / "sf0.001")))
     # From the top: the exchange, the partial aggregation with the payload, and below it the join that leaves only newest fetches.
