@@ -117,10 +117,13 @@ def _measured(docs: DataFrame, *others: str) -> DataFrame:
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Forest:
-    """Fit on at most ``sample_rows`` of ``labels`` (doc_id and label 0 or 1), chosen by a hash of the id."""
+    """Fit on at most ``sample_rows`` of ``labels`` (doc_id and label 0 or 1), chosen by a hash of the id.
+
+    If several documents have the same id, the first text by its characters counts.
+    """
     chosen = (labels.filter(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     rows = _measured(texts, "doc_id", "label").toPandas().sort_values(["doc_id", "label"])
     return fit(np.array(rows["statistics"].tolist()).reshape(-1, len(STATISTICS)), rows["label"].to_numpy(np.float64))
 
