@@ -6,8 +6,9 @@ thus belongs to one trigger, and equal passages belong to equal triggers.
 
 The phrases form a dictionary. A phrase whose trigger occurs once holds no repeated passage, and
 one that occurs again as a whole holds only repeated ones; both are settled by counting. What is
-left are the phrases at the edges of repeats. Their suffixes are ordered by fingerprint within
-the dictionary, and a suffix that stands beside an equal one, to the passage's length, is repeated.
+left are the phrases at the edges of repeats. Each task sorts the suffixes of its part of this dictionary
+by their bytes, and a suffix that stands beside an equal one, to the passage's length, is repeated.
+A phrase reaches to the end of its last passage, so no order depends on the phrase that follows in the text.
 
 Only phrases and places are shuffled for this, about one for seventy bytes. Texts move twice, packed:
 to cut out the phrases at edges, and to apply the result.
@@ -36,7 +37,7 @@ PIECE = 1 << 20
 #: Phrases that the parser hands on together.
 PHRASES_AT_ONCE = 200_000
 #: Phrases whose suffixes one task compares.
-TASK_PHRASES = 40_000
+TASK_PHRASES = 10_000
 #: Multiplier of the rolling hash, and the one that spreads its bits.
 BASE, SPREAD = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 
@@ -120,33 +121,45 @@ def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(cut, columns=["task", "crowded", "row", "first", "bytes"])
 
 
-def _suffixes(phrases_: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprints of all passages that start in the phrases, with the phrase and the start of each."""
-    hashes, owners, starts = [], [], []
-    sizes = phrases_["bytes"].str.len().to_numpy()
-    begin = 0
-    while begin < len(sizes):
-        end = begin + max(1, int(np.searchsorted(sizes[begin:].cumsum(), PIECE, "right")))
-        counts = sizes[begin:end] - PASSAGE + 1
-        owner = np.repeat(np.arange(end - begin), counts)
-        start = np.arange(len(owner)) - np.repeat(counts.cumsum() - counts, counts)
-        at = start + (sizes[begin:end].cumsum() - sizes[begin:end])[owner]
-        hashes.append(_hashes(_sums(np.frombuffer(b"".join(phrases_["bytes"][begin:end]), np.uint8)), at, at + PASSAGE))
-        owners.append(owner + begin)
-        starts.append(start)
-        begin = end
-    owner = np.concatenate(owners)
-    return np.concatenate(hashes), owner, np.concatenate(starts) + phrases_["first"].to_numpy()[owner]
+def _starts(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All passages in phrases of these sizes: the phrase, the start in it, and the start in all phrases joined."""
+    counts = sizes - PASSAGE + 1
+    owner = np.repeat(np.arange(len(sizes)), counts)
+    start = np.arange(len(owner)) - np.repeat(counts.cumsum() - counts, counts)
+    return owner, start, start + (sizes.cumsum() - sizes)[owner]
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct ones."""
+    order = keys.argsort()
+    ordered = keys[order]
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.append(0, (ordered[1:] != ordered[:-1]).cumsum())
+    return ranks
+
+
+def _suffix_order(text: bytes, starts: np.ndarray) -> np.ndarray:
+    """Keys that are ordered like the passages at ``starts``, and equal where their bytes are.
+
+    All suffixes of the text are put in order by their first 8 bytes, then by twice as many, and so on.
+    """
+    reach = 8
+    ranks = _ranks(np.ndarray(len(text) - reach + 1, ">u8", text, strides=(1,)).astype(np.uint64))
+    while 2 * reach <= PASSAGE:
+        ranks = _ranks(ranks[:-reach] << 32 | ranks[reach:])
+        reach *= 2
+    return ranks[starts] << 32 | ranks[starts + PASSAGE - reach]
 
 
 def _compare(phrases_: pd.DataFrame) -> pd.DataFrame:
     """Passage starts whose suffix has an equal neighbour in the order of all suffixes of the task."""
-    hashes, owner, start = _suffixes(phrases_)
-    order = hashes.argsort()
-    equal = hashes[order[1:]] == hashes[order[:-1]]
-    repeated = np.zeros(len(hashes), bool)
+    owner, start, at = _starts(phrases_["bytes"].str.len().to_numpy())
+    keys = _suffix_order(b"".join(phrases_["bytes"]), at)
+    order = keys.argsort()
+    equal = keys[order[1:]] == keys[order[:-1]]
+    repeated = np.zeros(len(keys), bool)
     repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
-    return _runs(phrases_["row"].to_numpy()[owner[repeated]], start[repeated])
+    return _runs(phrases_["row"].to_numpy()[owner[repeated]], (start + phrases_["first"].to_numpy()[owner])[repeated])
 
 
 def _runs(rows: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
@@ -158,10 +171,14 @@ def _runs(rows: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
 
 
 def _each_suffix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A fingerprint of each passage."""
     for batch in batches:
-        if len(batch):
-            hashes, owner, start = _suffixes(batch)
-            yield pd.DataFrame({"row": batch["row"].to_numpy()[owner], "first": start, "suffix": hashes.view(np.int64)})
+        for begin in range(0, len(batch), 1000):
+            some = batch[begin:begin + 1000]
+            owner, start, at = _starts(some["bytes"].str.len().to_numpy())
+            hashes = _hashes(_sums(np.frombuffer(b"".join(some["bytes"]), np.uint8)), at, at + PASSAGE)
+            yield pd.DataFrame({"row": some["row"].to_numpy()[owner], "first": start + some["first"].to_numpy()[owner],
+                                "suffix": hashes.view(np.int64)})
 
 
 def _row_id() -> Column:

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,14 @@ def test_removals_equal_brute_force(spark, monkeypatch, task_phrases, piece):
     assert {r["doc_id"]: tuple(r)[1:] for r in rows} == expected(texts)
 
 
+def test_suffixes_are_in_the_order_of_their_bytes():
+    text = bytes(random.Random(1).choices(b"ab\xff", k=900)) * 2 + b"a" * 500
+    passages_ = [text[i:i + 200] for i in range(len(text) - 199)]
+    places = {passage: place for place, passage in enumerate(sorted(set(passages_)))}
+    keys = passages._suffix_order(text, np.arange(len(passages_)))
+    assert np.unique(keys, return_inverse=True)[1].tolist() == [places[passage] for passage in passages_]
+
+
 def test_texts_keep_what_is_unique(spark):
     unique = ["é" + "".join(random.Random(i).choices("abcdefgh ", k=150)) for i in range(3)]
     passage = "".join(random.Random(9).choices("klmnop ", k=400))
