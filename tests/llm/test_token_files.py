@@ -7,7 +7,8 @@ import random
 import numpy as np
 import pytest
 
-from semlake.llm.token_files import _scan, document_token_counts, write_token_files
+from semlake.llm.token_files import document_token_counts, write_token_files
+from semlake.session import session_conf
 
 SEPARATOR = 50_256
 
@@ -33,8 +34,33 @@ def test_documents_across_blocks_and_without_an_end(spark, scratch_dir):
     assert [tuple(r)[1:] for r in found] == [(0, 0, 0), (1, 1, 4), (2, 6, 2_499_994), (3, 2_500_001, 999_999)]
 
 
-def test_half_a_token_is_an_error():
-    import pandas as pd
+@pytest.mark.parametrize(("width", "separator"), [(2, SEPARATOR), (2, 0), (2, 0x0101), (2, 0xBBEF), (4, 0), (4, 0x50), (4, SEPARATOR), (1, 80)])
+def test_one_file_is_read_by_several_tasks(spark, scratch_dir, width, separator):
+    """Splits of a few bytes cut through tokens and separators; some files begin with a byte order mark."""
+    rng = random.Random(separator)
+    expected = set()
+    for file in range(4):
+        ids = [rng.choice([separator, separator, 0, 1, 0x50, 80, 0x7F, 0xC4]) for _ in range(rng.randint(1, 120))]
+        content = np.array(ids, f"<u{width}").tobytes()
+        if file % 2:
+            content = b"\xef\xbb\xbf\0"[:4 if width > 1 else 3] + content
+        with open(f"{scratch_dir}/{file}.bin", "wb") as out:
+            out.write(content)
+        start = number = 0
+        tokens = np.frombuffer(content, f"<u{width}").tolist()
+        for place, token in enumerate([*tokens, separator]):
+            if token == separator and (place < len(tokens) or start < place):
+                expected.add((f"{file}.bin", number, start, place - start))
+                start, number = place + 1, number + 1
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "13", "spark.sql.files.openCostInBytes": "0",
+                              "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = document_token_counts(spark, scratch_dir, separator, width)
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
 
-    with pytest.raises(ValueError, match="within a token"):
-        list(_scan(SEPARATOR, 2)(iter([pd.DataFrame({"file": ["x"], "content": [b"abc"]})])))
+
+def test_half_a_token_is_an_error(spark, scratch_dir):
+    with open(f"{scratch_dir}/odd.bin", "wb") as out:
+        out.write(b"abc")
+    with pytest.raises(Exception, match="within a token"):
+        document_token_counts(spark, scratch_dir, SEPARATOR)
