@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from semlake.plans.model_refresh import partition_sources, typed_cell
+from semlake.plans.model_refresh import CELL_TYPES, partition_sources, stored_cell
 
 PATHS = "array<struct<from_table: string, to_table: string, path_count: long, circular: boolean>>"
 
@@ -99,32 +99,34 @@ def lakehouse_schema_drift(models: DataFrame, lakehouse_rows: DataFrame) -> Data
     """Columns that a model table and its lakehouse rows don't agree on, with the number of rows concerned.
 
     ``problem`` is 'not_in_source', 'not_in_model' or 'wrong_type'. Tables without rows aren't listed.
+
+    The rows are read once and counted per partition and cell name, with the misfits for every type. Only these counts meet
+    the models, which say which type is the declared one.
     """
+    key, table = ["model_id", "partition_name", "source_table"], ["model_id", "table_name"]
+    value = F.col("cell.value")
+    misfits = [F.count_if(value.isNotNull() & stored_cell(value, name).isNull()).alias(name) for name in CELL_TYPES]
+    # A row counts at its first cell, or at the empty entry that stands for none.
+    counts = (lakehouse_rows.select(*key, F.posexplode_outer("cells").alias("place", "cell")).groupBy(*key, F.col("cell.name").alias("name"))
+              .agg(F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("table_rows"), F.count("place").alias("cells"), *misfits))
+
     partitions = partition_sources(models).select(
-        "model_id", "table_name", "partition_name", "source_table",
-        F.transform("columns", lambda c: F.struct(c["name"].alias("name"), c["dataType"].alias("type"))).alias("columns"))
-    rows = lakehouse_rows.join(partitions, ["model_id", "partition_name", "source_table"])
-
-    def with_column(cell):
-        return F.struct(cell["name"].alias("name"), cell["value"].alias("value"),
-                        F.get(F.filter("columns", lambda c: c["name"] == cell["name"]), F.lit(0)).alias("column"))
-
-    def judged(cell):
-        fits = cell["column"].isNull() | cell["value"].isNull() | typed_cell(cell["value"], cell["column"]["type"]).isNotNull()
-        return F.struct(cell["name"].alias("column_name"), cell["column"].isNotNull().alias("declared"), (~fits).alias("wrong"))
-
-    # One more entry without a name counts the row itself.
-    row = F.array(F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(True).alias("declared"), F.lit(False).alias("wrong")))
-    seen = (rows.select("model_id", "table_name", F.inline(F.concat(row, F.transform(F.transform("cells", with_column), judged))))
-            .groupBy("model_id", "table_name", "column_name", "declared")
-            .agg(F.count("*").alias("rows"), F.count_if("wrong").alias("wrong")))
-    table = ["model_id", "table_name"]
-    found = seen.filter("column_name IS NOT NULL").select(*table, "column_name", F.inline(F.filter(F.array(
-        F.struct(F.when(~F.col("declared"), "not_in_model").alias("problem"), F.col("rows").alias("row_count")),
-        F.struct(F.when(F.col("wrong") > 0, "wrong_type").alias("problem"), F.col("wrong").alias("row_count"))),
-        lambda p: p["problem"].isNotNull())))
-    declared = partitions.select(*table, F.explode("columns.name").alias("column_name")).distinct()
-    absent = (declared.join(seen.filter("column_name IS NULL").select(*table, F.col("rows").alias("row_count")), table)
-              .join(seen.select(*table, "column_name"), [*table, "column_name"], "left_anti")
-              .select(*table, "column_name", F.lit("not_in_source").alias("problem"), "row_count"))
-    return found.unionByName(absent)
+        *key, "table_name", F.transform("columns", lambda c: F.struct(c["name"].alias("name"), c["dataType"].alias("type"))).alias("columns"))
+    column = F.get(F.filter("columns", lambda c: c["name"] == F.col("name")), F.lit(0))
+    wrong = F.coalesce(*[F.when(F.col("column.type") == name, F.col(name)) for name in CELL_TYPES])
+    cells = F.when(F.col("name").isNotNull(), F.col("cells"))
+    found = counts.join(partitions, key).withColumn("column", column).select(
+        *table, F.col("name").alias("column_name"), "table_rows", cells.alias("cells"),
+        F.when(F.col("column").isNull(), cells).alias("unknown"), wrong.alias("wrong"))
+    declared = partitions.select(*table, F.explode("columns.name").alias("column_name"), F.lit(True).alias("declared"))
+    columns = found.unionByName(declared, allowMissingColumns=True).groupBy(*table, "column_name").agg(
+        *[F.sum(name).alias(name) for name in ("table_rows", "cells", "unknown", "wrong")], F.max("declared").alias("declared"))
+
+    def problem(name, condition, row_count):
+        return F.struct(F.when(condition, name).alias("problem"), F.col(row_count).alias("row_count"))
+
+    return (columns.withColumn("table_rows", F.sum("table_rows").over(Window.partitionBy(table))).filter("table_rows IS NOT NULL")
+            .select(*table, "column_name", F.inline(F.array(
+                problem("not_in_model", F.col("unknown") > 0, "unknown"), problem("wrong_type", F.col("wrong") > 0, "wrong"),
+                problem("not_in_source", F.col("declared") & F.col("cells").isNull(), "table_rows"))))
+            .filter("problem IS NOT NULL"))

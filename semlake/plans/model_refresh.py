@@ -39,11 +39,17 @@ def lakehouse_table(table_name: Column) -> Column:
     return F.concat(F.lit("dbo."), F.replace(table_name, F.lit(" "), F.lit("_")))
 
 
+def stored_cell(value: Column, data_type: str) -> Column:
+    """A cell's text in the type that ``data_type`` of ``CELL_TYPES`` is stored as; NULL when it doesn't fit."""
+    pattern, stored = CELL_TYPES[data_type]
+    return F.when(value.rlike(pattern), value).try_cast(stored)
+
+
 def typed_cell(value: Column, data_type: Column) -> Column:
     """A cell's text as a value of the declared type; NULL when it doesn't fit."""
     typed = F
-    for name, (pattern, stored) in CELL_TYPES.items():
-        typed = typed.when(data_type == name, F.when(value.rlike(pattern), value).try_cast(stored).cast("variant"))
+    for name in CELL_TYPES:
+        typed = typed.when(data_type == name, stored_cell(value, name).cast("variant"))
     return typed.otherwise(value.cast("variant"))
 
 

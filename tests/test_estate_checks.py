@@ -151,6 +151,22 @@ def test_schema_drift_agrees_with_refreshes(spark, data_root):
     assert {row for row in drift if row[3] != "wrong_type"} == want
 
 
+def test_schema_drift_reads_the_rows_once(spark):
+    tables = [("T", [("a", "int64"), ("b", "boolean"), ("c", "string")], [("p", "SELECT * FROM dbo.T"), ("q", "SELECT * FROM dbo.T")]),
+              ("No rows", [("a", "int64")], [("r", "SELECT * FROM dbo.No_rows")])]
+    models = spark.createDataFrame([(1, (((tables,),)))], "model_id long, doc struct<model: struct<tables: array<struct<name: string, "
+                                   "columns: array<struct<name: string, dataType: string>>, partitions: array<struct<name: string, query: string>>>>>>")
+    rows = [("p", [("a", "1"), ("b", "yes")]), ("p", [("a", "99999999999999999999"), ("b", None)]), ("q", [("a", "x"), ("d", "1")]),
+            ("q", []), ("q", [(None, "1"), ("d", None)]), ("elsewhere", [("a", "x")])]
+    lakehouse_rows = spark.createDataFrame([(1, "dbo.T", *row) for row in rows], "model_id long, source_table string, partition_name string, "
+                                           "cells array<struct<name: string, value: string>>")
+    drift = model_checks.lakehouse_schema_drift(models, lakehouse_rows)
+    assert sorted(tuple(r) for r in drift.collect()) == [
+        (1, "T", "a", "wrong_type", 2), (1, "T", "b", "wrong_type", 1), (1, "T", "c", "not_in_source", 5), (1, "T", "d", "not_in_model", 2)]
+    plan = drift._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("LogicalRDD" in line and "cells#" in line for line in plan) == 1
+
+
 def test_rebind_impact(spark, data_root):
     folder = str(data_root / "sf0.01")
     got = {r["request_id"]: tuple(r) for r in jobs.rebind_impact(spark, folder).collect()}
