@@ -259,6 +259,17 @@ def test_status_stream_restarts_without_loss_or_double_count(spark, data_root, s
     assert _multiset(got) == _multiset(refresh.request_status(log).select(got.columns))
 
 
+def test_status_stream_keeps_its_state_on_disk(spark, scratch_dir):
+    events = spark.range(20).selectExpr(
+        "concat('R', id % 5) AS request_id", "1L AS model_id", "timestamp_seconds(id) AS status_at", "timestamp_seconds(id) AS logged_at",
+        "'T' AS table_name", "'p' AS partition_name", "'full' AS refresh_type", "'InProgress' AS status", "'' AS message")
+    events.write.parquet(f"{scratch_dir}/src/0")
+    query = refresh_stream.run_status_stream(spark, f"{scratch_dir}/src/*", events.schema, f"{scratch_dir}/t", f"{scratch_dir}/ck", state_partitions=2)
+    states = [state for progress in query.recentProgress for state in progress["stateOperators"]]
+    assert states and all("rocksdbPutCount" in state["customMetrics"] for state in states)
+    assert [r["event_count"] for r in refresh_stream.current_status(spark, f"{scratch_dir}/t").collect()] == [4] * 5
+
+
 def test_alert_stream_emits_once_per_failed_request(spark, data_root, scratch_dir):
     log = _log_rows(spark, data_root)
     _write_chunks(log.union(log.filter("status = 'Failed'")), f"{scratch_dir}/src", "logged_at", 3)
