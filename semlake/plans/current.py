@@ -12,15 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semlake.sources.definitions import current_definitions, latest_fetch
+from semlake.sources.definitions import latest_fetch, with_main_part
 from semlake.streaming.refresh import read_log_stream, start_query
 
 CURRENT_COLUMNS = ["item_id", "workspace_id", "display_name", "item_type", "fetched_at", "main_payload"]
 
 
 def merged_definitions(defs: DataFrame) -> DataFrame:
-    """Per item, the best fetch among ``defs``."""
-    return current_definitions(defs).select(CURRENT_COLUMNS)
+    """Per item, the best fetch among ``defs``.
+
+    One aggregation by item, so each payload moves at most once and is spread by item, however few files ``defs`` comes from.
+    Rows without an item or a time are no fetches.
+    """
+    return _best_fetch(with_main_part(defs.dropna(subset=["item_id", "fetched_at"])))
+
+
+def _best_fetch(fetches: DataFrame) -> DataFrame:
+    return (fetches.groupBy("item_id").agg(latest_fetch(CURRENT_COLUMNS[1:]).alias("r"))
+            .select("item_id", *[f"r.{name}" for name in CURRENT_COLUMNS[1:]]))
 
 
 def run_definition_merge(spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str,
@@ -39,5 +48,4 @@ def run_definition_merge(spark: SparkSession, source_dir: str, schema, table_dir
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-definitions table: the best fetch of each item over all batches."""
-    return (spark.read.parquet(table_dir).groupBy("item_id").agg(latest_fetch(CURRENT_COLUMNS[1:]).alias("r"))
-            .select("item_id", *[f"r.{name}" for name in CURRENT_COLUMNS[1:]]))
+    return _best_fetch(spark.read.parquet(table_dir))

@@ -302,6 +302,17 @@ def test_definition_merge_is_order_and_split_independent(spark, data_root, scrat
     assert _multiset(current.current_table(spark, f"{scratch_dir}/a_t")) == expected
 
 
+def test_definition_merge_moves_payloads_once(spark):
+    later = T0 + dt.timedelta(hours=1)
+    defs = defs_df(spark, [envelope(1, "Report", "{}", "old"), envelope(1, "Report", "{}", "new", fetched_at=later),
+                           envelope(1, "Report", "{}", "no time", fetched_at=None), envelope(None, "Report", "{}", "no item")])
+    # Without broadcasts, as for a large table.
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = current.merged_definitions(defs)
+        assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.item_id, r.display_name, r.fetched_at) for r in merged.collect()] == [(1, "new", later)]
+
+
 # ---------------------------------------------------------------- building blocks
 
 def test_row_number_by_group_matches_window_with_a_hot_group(spark):
